@@ -453,17 +453,17 @@ ABOVE_DEPT_AVERAGE_AGE_SQL = _UNIQUE + """
 , g AS (SELECT dept_id, avg(age) AS dept_avg FROM e WHERE dept_id IS NOT NULL GROUP BY dept_id)
 SELECT e.emp_id, e.name, e.dept_id, e.age, g.dept_avg FROM e JOIN g ON e.dept_id = g.dept_id
 WHERE e.age > g.dept_avg"""
-MANAGEMENT_CHAIN_DEPTH_SQL = _UNIQUE + """
+MANAGEMENT_CHAIN_DEPTH_SQL = _UNIQUE.replace("WITH", "WITH RECURSIVE") + """
 , n AS (SELECT e.emp_id, CASE WHEN m.emp_id IS NOT NULL THEN e.manager_id END AS parent
         FROM e LEFT JOIN (SELECT emp_id FROM e) m ON e.manager_id = m.emp_id),
 walk AS (
-  SELECT emp_id, parent AS cur, 0 AS depth, emp_id AS at FROM n
+  SELECT emp_id, parent AS cur, 0 AS depth, emp_id AS node FROM n
   UNION ALL
   SELECT w.emp_id, n.parent, w.depth + 1, n.emp_id FROM walk w JOIN n ON w.cur = n.emp_id
   WHERE w.cur IS NOT NULL AND w.depth <= (SELECT count(*) FROM n)
 )
-SELECT n.emp_id, CAST(t.depth AS INTEGER) AS depth, t.at AS top_id
-FROM n LEFT JOIN (SELECT emp_id, depth, at FROM walk WHERE cur IS NULL) t ON n.emp_id = t.emp_id"""
+SELECT n.emp_id, CAST(t.depth AS INTEGER) AS depth, t.node AS top_id
+FROM n LEFT JOIN (SELECT emp_id, depth, node FROM walk WHERE cur IS NULL) t ON n.emp_id = t.emp_id"""
 STACK_RAGGED_TABLES_SQL = """
 SELECT emp_id, name, email, mobile, city, salary, age, dept_id, manager_id, hire_date, skills,
        NULL::BIGINT AS customer_id, NULL::VARCHAR AS segment FROM employees
