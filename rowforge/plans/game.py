@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from rowforge.functions.ratios import rounded_ratio
 from rowforge.operators.aggregates import approx_distinct_per_group
 from rowforge.operators.dedup import ascending_nulls_last
-from rowforge.operators.keys import join_back
 from rowforge.operators.relations import returned_after
 from rowforge.operators.sequences import daily_running_total, with_first_seen
 from rowforge.sources.tables import read_table

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.functions.dates import parse_date
@@ -21,7 +21,7 @@ from rowforge.functions.masking import mask_email as mask_email_expr
 from rowforge.functions.masking import mask_middle
 from rowforge.functions.text import collapse_whitespace
 from rowforge.operators.aggregates import count_by_month, count_distinct_both, duplicate_keys, with_group_count
-from rowforge.operators.dedup import ascending_nulls_last, keep_first, surplus_rows
+from rowforge.operators.dedup import keep_first, surplus_rows
 from rowforge.operators.hierarchy import chain_depth
 from rowforge.operators.keys import join_back
 from rowforge.operators.ordered import with_group_positions, with_positions
@@ -244,8 +244,7 @@ def nth_highest_salary_rows(spark: SparkSession, tables_dir: str, n: int = 2, by
     people = _valued(spark, tables_dir).select("emp_id", "name", "salary", "dept_id")
     keys = ["dept_id"] if by_dept else []
     values = people.select(*keys, "salary").distinct()
-    ranked = values.withColumn("__r", F.dense_rank().over(
-        Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("salary").desc()))) if keys else \
+    ranked = with_group_positions(values, keys, [F.col("salary").desc()], "__r") if keys else \
         with_positions(values, [F.col("salary").desc()], "__r")
     wanted = ranked.filter(F.col("__r") == n).drop("__r")
     return join_back(people, wanted, [*keys, "salary"], "left_semi").select("emp_id", "name", "salary")
@@ -282,15 +281,19 @@ def top_salary_per_dept(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_salaries_per_dept(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """In each department (NULL excluded), everyone earning one of its ``n`` highest distinct salaries.
 
-    The cut-off salary of each department comes from its distinct salaries (bounded by the salary scale),
-    and the rows are compared with it after a join on one row per department.
+    The cut-off salary of each department is its n-th highest distinct salary (the lowest when it has
+    fewer): the maximum for ``n = 1``, otherwise found by numbering the distinct (department, salary) pairs
+    in order -- exact positions that stay balanced however many salaries one department has.  Rows are
+    compared with the cut-off after a join on one row per department.
     """
     people = _valued(spark, tables_dir).filter(F.col("dept_id").isNotNull()) \
         .select("dept_id", "emp_id", "name", "salary")
-    values = people.select("dept_id", "salary").distinct()
-    ranked = values.withColumn("__r", F.dense_rank().over(
-        Window.partitionBy("dept_id").orderBy(F.col("salary").desc())))
-    cutoff = ranked.filter(F.col("__r") <= n).groupBy("dept_id").agg(F.min("salary").alias("__cutoff"))
+    if n == 1:
+        cutoff = people.groupBy("dept_id").agg(F.max("salary").alias("__cutoff"))
+    else:
+        values = people.select("dept_id", "salary").distinct()
+        ranked = with_group_positions(values, ["dept_id"], [F.col("salary").desc()], "__r")
+        cutoff = ranked.filter(F.col("__r") <= n).groupBy("dept_id").agg(F.min("salary").alias("__cutoff"))
     chosen = people.join(cutoff, "dept_id").filter(F.col("salary") >= F.col("__cutoff"))
     names = departments(spark, tables_dir).select("dept_id", "dept_name")
     return chosen.join(names, "dept_id", "left").select("dept_id", "dept_name", "emp_id", "name", "salary")
