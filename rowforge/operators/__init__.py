@@ -25,6 +25,18 @@ from rowforge.operators.dedup import (
 from rowforge.operators.hierarchy import chain_depth
 from rowforge.operators.keys import join_back, semi_join
 from rowforge.operators.ordered import consecutive_values, with_group_positions, with_positions, with_previous
+from rowforge.operators.ranking import (
+    dense_ranked,
+    distinct_value_ranks,
+    first_and_last,
+    median_rows,
+    nth_highest,
+    nth_largest_value,
+    nth_row,
+    second_highest_value,
+    top_k,
+    top_per_group,
+)
 from rowforge.operators.quality import (
     check_table,
     count_nulls,

@@ -24,7 +24,16 @@ from rowforge.operators.aggregates import count_by_month, count_distinct_both, d
 from rowforge.operators.dedup import keep_first, surplus_rows
 from rowforge.operators.hierarchy import chain_depth
 from rowforge.operators.keys import join_back
-from rowforge.operators.ordered import with_group_positions, with_positions
+from rowforge.operators.ordered import with_positions
+from rowforge.operators.ranking import (
+    dense_ranked,
+    median_rows,
+    nth_highest,
+    nth_largest_value,
+    nth_row,
+    second_highest_value,
+    top_per_group,
+)
 from rowforge.operators.quality import check_table, count_nulls as count_nulls_op, null_profile as null_profile_op
 from rowforge.operators.relations import above_group_average, exceeds_parent, referenced_parents
 from rowforge.operators.sets import stack_by_name
@@ -228,49 +237,37 @@ def _valued(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_dense_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dense rank by salary, highest first.
+    """Dense rank by salary, highest first (employees without a salary left out).
 
     The distinct salaries are numbered in order (exact positions without a single-partition window) and
-    the rank is joined back by salary; the distinct-salary table is bounded by the salary scale.
+    the rank is joined back by salary.
     """
     people = _valued(spark, tables_dir).select("emp_id", "salary")
-    ranks = with_positions(people.select("salary").distinct(), [F.col("salary").desc()], "salary_rank")
-    return people.join(ranks, "salary").select("emp_id", "salary", "salary_rank")
+    return dense_ranked(people, "salary", name="salary_rank").select("emp_id", "salary", "salary_rank")
 
 
 def nth_highest_salary_rows(spark: SparkSession, tables_dir: str, n: int = 2, by_dept: bool = False) -> DataFrame:
-    """Employees paid the n-th highest distinct salary (per department when ``by_dept``); none where a
-    group has fewer than ``n`` distinct salaries."""
+    """Employees paid the n-th highest distinct salary (per department when ``by_dept``, NULL a group);
+    none where a group has fewer than ``n`` distinct salaries."""
     people = _valued(spark, tables_dir).select("emp_id", "name", "salary", "dept_id")
-    keys = ["dept_id"] if by_dept else []
-    values = people.select(*keys, "salary").distinct()
-    ranked = with_group_positions(values, keys, [F.col("salary").desc()], "__r") if keys else \
-        with_positions(values, [F.col("salary").desc()], "__r")
-    wanted = ranked.filter(F.col("__r") == n).drop("__r")
-    return join_back(people, wanted, [*keys, "salary"], "left_semi").select("emp_id", "name", "salary")
+    return nth_highest(people, "salary", n, ["dept_id"] if by_dept else []).select("emp_id", "name", "salary")
 
 
 def nth_largest_salary_value(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """The smallest of the ``n`` highest distinct salaries (the minimum when there are fewer); one row,
     NULL with no salaries.  A top-``n`` that keeps ``n`` values per partition, not a full sort."""
-    top = employees(spark, tables_dir).select("salary").filter(F.col("salary").isNotNull()).distinct() \
-        .orderBy(F.col("salary").desc()).limit(n)
-    return top.agg(F.min("salary").alias("salary"))
+    return nth_largest_value(employees(spark, tables_dir), "salary", n)
 
 
 def nth_row_by_salary(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """The employee at position ``n`` by salary (highest first, NULLs last), ties broken by ``emp_id``."""
     people = unique_employees(spark, tables_dir).select("emp_id", "salary")
-    return people.orderBy(F.col("salary").desc_nulls_last(), F.col("emp_id")).offset(n - 1).limit(1)
+    return nth_row(people, [F.col("salary").desc_nulls_last(), F.col("emp_id")], n)
 
 
 def second_highest_salary_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: the largest salary strictly below the maximum; NULL when there is none.  The maximum is a
-    one-row aggregate broadcast to the filter."""
-    salaries = employees(spark, tables_dir).select("salary").filter(F.col("salary").isNotNull())
-    top = salaries.agg(F.max("salary").alias("__max"))
-    below = salaries.crossJoin(F.broadcast(top)).filter(F.col("salary") < F.col("__max"))
-    return below.agg(F.max("salary").alias("second_highest_salary"))
+    """One row: the largest salary strictly below the maximum; NULL when there is none."""
+    return second_highest_value(employees(spark, tables_dir), "salary", "second_highest_salary")
 
 
 def top_salary_per_dept(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,20 +278,13 @@ def top_salary_per_dept(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_salaries_per_dept(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """In each department (NULL excluded), everyone earning one of its ``n`` highest distinct salaries.
 
-    The cut-off salary of each department is its n-th highest distinct salary (the lowest when it has
-    fewer): the maximum for ``n = 1``, otherwise found by numbering the distinct (department, salary) pairs
-    in order -- exact positions that stay balanced however many salaries one department has.  Rows are
-    compared with the cut-off after a join on one row per department.
+    The cut-off of each department is its maximum for ``n = 1``, otherwise its n-th distinct salary found
+    by numbering the distinct (department, salary) pairs -- exact positions that stay balanced however
+    many salaries one department has.  Rows meet the cut-off through a join on one row per department.
     """
     people = _valued(spark, tables_dir).filter(F.col("dept_id").isNotNull()) \
         .select("dept_id", "emp_id", "name", "salary")
-    if n == 1:
-        cutoff = people.groupBy("dept_id").agg(F.max("salary").alias("__cutoff"))
-    else:
-        values = people.select("dept_id", "salary").distinct()
-        ranked = with_group_positions(values, ["dept_id"], [F.col("salary").desc()], "__r")
-        cutoff = ranked.filter(F.col("__r") <= n).groupBy("dept_id").agg(F.min("salary").alias("__cutoff"))
-    chosen = people.join(cutoff, "dept_id").filter(F.col("salary") >= F.col("__cutoff"))
+    chosen = top_per_group(people, ["dept_id"], "salary", n)
     names = departments(spark, tables_dir).select("dept_id", "dept_name")
     return chosen.join(names, "dept_id", "left").select("dept_id", "dept_name", "emp_id", "name", "salary")
 
@@ -306,9 +296,7 @@ def top3_salaries_per_dept(spark: SparkSession, tables_dir: str, n: int = 3) ->
 def median_salary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The middle row (odd count) or middle two (even count) of each department by salary, then emp_id."""
     people = _valued(spark, tables_dir).select("dept_id", "emp_id", "salary")
-    placed = with_group_positions(people, ["dept_id"], [F.col("salary"), F.col("emp_id")], "__pos", "__n")
-    middle = (F.col("__pos") * 2 >= F.col("__n")) & (F.col("__pos") * 2 <= F.col("__n") + 2)
-    return placed.filter(middle).select("dept_id", "emp_id", "salary")
+    return median_rows(people, ["dept_id"], "salary", "emp_id").select("dept_id", "emp_id", "salary")
 
 
 def longest_tenure_employee(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowforge.operators.aggregates import count_by_month
 from rowforge.operators.keys import semi_join
+from rowforge.operators.ranking import first_and_last
 from rowforge.operators.sequences import running_total, with_group_total
 from rowforge.sources.tables import read_table
 
@@ -40,11 +41,8 @@ def _latest_key():
 def first_and_last_order_per_shopper(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shopper's earliest and latest order (one row when they coincide); NULL shopper is one group."""
     orders = purchases(spark, tables_dir)
-    row = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    picked = orders.groupBy("customer_id").agg(
-        F.min_by(row, _earliest_key()).alias("first"), F.max_by(row, _latest_key()).alias("last"))
-    both = picked.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("o"))
-    return both.select(*[F.col(f"o.{c}").alias(c) for c in ["customer_id", "order_id", "order_date", "order_amount"]])
+    return first_and_last(orders, ["customer_id"], _earliest_key(), _latest_key()) \
+        .select("customer_id", "order_id", "order_date", "order_amount")
 
 
 def latest_order_per_shopper(spark: SparkSession, tables_dir: str) -> DataFrame:

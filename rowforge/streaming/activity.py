@@ -1,82 +1,105 @@
 """Structured Streaming jobs over the activity feed.
 
-* :func:`dedup_feed` drops re-delivered records: a record is emitted unless the same record was emitted at
-  most ``within`` earlier (by arrival time).  The per-record state is the time of its last emitted copy,
-  kept in the state store (RocksDB when configured) and expired by an event-time timer once ``within`` has
-  passed, so state stays bounded by the records of one window.
-* :class:`DailyActivityRollup` keeps daily active players, records and games up to date through
-  ``foreachBatch``: each micro-batch writes the distinct (day, player) pairs it sees for the first time and
-  its per-day deltas under its own batch id.  A replayed batch overwrites exactly its own output, so
-  restarts never double count; late rows simply add to their day's deltas.
+Both jobs run their per-batch work as ordinary Spark joins and aggregations inside ``foreachBatch`` and key
+everything they write by the micro-batch id: a batch that is replayed after a failure or restart
+overwrites exactly its own output, so results never double count and nothing runs row by row in Python.
+
+* :class:`FeedDeduplicator` drops re-delivered records.  A row is emitted unless the same record was
+  emitted at most ``within`` earlier by arrival time; rows equal in record and arrival time are emitted
+  once.  The emitted rows are the output table, partitioned by batch and arrival day, and double as the
+  job's state: each batch reads back only the days that can still suppress its rows.
+* :class:`DailyActivityRollup` keeps daily active players, records and games up to date: each batch writes
+  the distinct (day, player) pairs it sees for the first time and its per-day deltas.  Late rows simply
+  add to their day's deltas.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import datetime as dt
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
+from rowforge.operators.keys import join_back, semi_join
 
-def dedup_feed(stream: DataFrame, record: Sequence[str], time_col: str, within_hours: float = 72.0,
-               lateness: str = "0 seconds") -> DataFrame:
-    """Drop repeated deliveries of a streaming feed, keeping each record's first arrival.
 
-    ``record`` columns identify a record (NULL equals NULL); ``time_col`` is the arrival timestamp.  Rows
-    must arrive roughly in ``time_col`` order: ``lateness`` is the watermark delay.
+class FeedDeduplicator:
+    """``foreachBatch`` handler appending the de-duplicated feed to the Parquet table ``target``.
+
+    ``record`` columns identify a record (NULL equals NULL); ``time_col`` is the arrival time
+    (``timestamp_ntz``, compared without any time zone).
     """
-    window_us = int(within_hours * 3600 * 1_000_000)
-    columns = stream.columns
-
-    # Nested so the function travels to the Python workers with the job.
-    def _emit_times(times_us: np.ndarray, last_us: int | None, window_us: int) -> np.ndarray:
-        """Indices (into sorted ``times_us``) of the copies to emit: the first copy, then each copy more than
-        ``window_us`` after the previously emitted one.  Jumps by binary search, so the work is proportional to
-        the copies emitted, not to all copies."""
-        picked = []
-        start = 0
-        if last_us is not None:
-            start = int(np.searchsorted(times_us, last_us + window_us, side="right"))
-        while start < len(times_us):
-            picked.append(start)
-            start = int(np.searchsorted(times_us, times_us[start] + window_us, side="right"))
-        return np.asarray(picked, dtype=np.int64)
-
-    state_schema = StructType([StructField("last_emitted_us", LongType())])
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        times = rows[time_col].astype("datetime64[us]")
-        order = np.argsort(times.values.astype("int64"), kind="stable")
-        rows = rows.iloc[order].reset_index(drop=True)
-        times_us = times.values.astype("int64")[order]
-        last = state.get[0] if state.exists else None
-        picked = _emit_times(times_us, last, window_us)
-        if len(picked):
-            newest = int(times_us[picked[-1]])
-            state.update((newest,))
-            state.setTimeoutTimestamp(newest // 1000 + window_us // 1000 + 1)
-            yield rows.iloc[picked][columns]
-
-    # Watermarks need a zoned timestamp; the session zone only relabels the arrival time, order is kept.
-    timed = stream.withColumn("__arrival", F.col(time_col).cast("timestamp"))
-    return timed.withWatermark("__arrival", lateness).groupBy(*record).applyInPandasWithState(
-        step, stream.schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+
+    def __init__(self, target: str, record: Sequence[str], time_col: str, within_hours: float = 72.0):
+        self.target = target.rstrip("/")
+        self.record = list(record)
+        self.time_col = time_col
+        self.within = dt.timedelta(hours=within_hours)
+        self.window = F.expr(f"INTERVAL {int(self.within.total_seconds())} SECONDS")
+
+    def _emitted(self, spark: SparkSession, schema) -> DataFrame | None:
+        full = schema.add("arrival_day", "date").add("batch_id", "long")
+        try:
+            return spark.read.schema(full).parquet(self.target)
+        except Exception:
+            return None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.persist()
+        try:
+            lo, hi = rows.agg(F.min(self.time_col), F.max(self.time_col)).first()
+            if lo is None:
+                return
+            t = F.col(self.time_col)
+            earlier = self._emitted(spark, rows.schema)
+            if earlier is not None:
+                earlier = earlier.filter((F.col("batch_id") < batch_id)
+                                         & F.col("arrival_day").between((lo - self.within).date(), hi.date()))
+                last = earlier.groupBy(*self.record).agg(F.max(self.time_col).alias("__last"))
+                rows_with_last = join_back(rows, last, self.record, "left")
+                candidates = rows_with_last.filter(F.col("__last").isNull() | (t > F.col("__last") + self.window)) \
+                    .drop("__last")
+            else:
+                candidates = rows
+            candidates = candidates.select(*self.record, self.time_col)
+            picked = []
+            while True:
+                first = candidates.groupBy(*self.record).agg(F.min(self.time_col).alias("__t")).persist()
+                if first.isEmpty():
+                    first.unpersist()
+                    break
+                picked.append(first)
+                candidates = join_back(candidates, first, self.record) \
+                    .filter(t > F.col("__t") + self.window).drop("__t")
+            if not picked:
+                return
+            chosen = picked[0]
+            for more in picked[1:]:
+                chosen = chosen.unionByName(more)
+            chosen = chosen.withColumnRenamed("__t", self.time_col)
+            pairs = {c: c for c in [*self.record, self.time_col]}
+            emitted = semi_join(rows, chosen, pairs, null_safe=True).dropDuplicates([*self.record, self.time_col])
+            emitted.withColumn("arrival_day", F.to_date(t)).write.mode("overwrite").partitionBy("arrival_day") \
+                .parquet(f"{self.target}/batch_id={batch_id}")
+            for frame in picked:
+                frame.unpersist()
+        finally:
+            rows.unpersist()
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The de-duplicated rows written so far, in the feed's columns."""
+        written = spark.read.parquet(self.target)
+        return written.drop("arrival_day", "batch_id")
 
 
 def run_dedup_to_table(stream: DataFrame, record: Sequence[str], time_col: str, target: str, checkpoint: str,
                        within_hours: float = 72.0, available_now: bool = True):
-    """Append the de-duplicated feed to the Parquet table ``target``; progress lives in ``checkpoint`` so
-    a restart resumes without emitting a record twice (the file sink commits exactly once per batch)."""
-    writer = dedup_feed(stream, record, time_col, within_hours).writeStream.format("parquet") \
-        .option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
+    """Append the de-duplicated feed to ``target``; progress lives in ``checkpoint`` so a restart resumes
+    without emitting a record twice."""
+    handler = FeedDeduplicator(target, record, time_col, within_hours)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -8,7 +8,12 @@ import time
 
 from pyspark.sql import functions as F
 
-from rowforge.streaming.activity import DailyActivityRollup, run_daily_activity, run_dedup_to_table
+from rowforge.streaming.activity import (
+    DailyActivityRollup,
+    FeedDeduplicator,
+    run_daily_activity,
+    run_dedup_to_table,
+)
 from rowforge.streaming.landing import run_landing_ingest
 
 SCHEMA = "player_id long, device_id long, event_date date, games_played long, ingested_at timestamp_ntz"
@@ -55,7 +60,8 @@ def test_dedup_feed_survives_restart(spark, scratch):
     run_dedup_to_table(_stream(spark, incoming), RECORD, "ingested_at", target, checkpoint).awaitTermination()
     _stage(spark, incoming, BATCHES[2])
     run_dedup_to_table(_stream(spark, incoming), RECORD, "ingested_at", target, checkpoint).awaitTermination()
-    got = sorted((tuple(r) for r in spark.read.parquet(target).collect()), key=str)
+    got = sorted((tuple(r) for r in FeedDeduplicator(target, RECORD, "ingested_at").table(spark)
+                  .select(*RECORD, "ingested_at").collect()), key=str)
     assert got == _brute_force_dedup([r for b in BATCHES for r in b])
 
 
