@@ -124,36 +124,42 @@ class DailyActivityRollup:
     def deltas_path(self) -> str:
         return f"{self.store}/deltas"
 
-    def _seen_pairs(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def _seen_pairs(self, spark: SparkSession, batch_id: int, lo, hi) -> DataFrame | None:
+        schema = f"{self.player_col} long, batch_id long, {self.day_col} date"
         try:
-            seen = spark.read.parquet(self.pairs_path)
+            seen = spark.read.schema(schema).parquet(self.pairs_path)
         except Exception:
             return None
-        return seen.filter(F.col("batch_id") < batch_id).select(self.day_col, self.player_col)
+        return seen.filter((F.col("batch_id") < batch_id) & F.col(self.day_col).between(lo, hi)) \
+            .select(self.day_col, self.player_col)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(self.day_col, self.player_col, self.games_col).persist()
         try:
+            lo, hi = rows.agg(F.min(self.day_col), F.max(self.day_col)).first()
+            if lo is None:
+                return
             pairs = rows.select(self.day_col, self.player_col).distinct()
-            seen = self._seen_pairs(spark, batch_id)
+            seen = self._seen_pairs(spark, batch_id, lo, hi)
             fresh = pairs if seen is None else pairs.join(seen, [self.day_col, self.player_col], "left_anti")
             fresh = fresh.persist()
-            fresh.write.mode("overwrite").partitionBy(self.day_col) \
+            fresh.repartition(self.day_col).write.mode("overwrite").partitionBy(self.day_col) \
                 .parquet(f"{self.pairs_path}/batch_id={batch_id}")
             players = fresh.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("new_players"))
             days = rows.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("records"),
                                                   F.sum(self.games_col).alias("games"))
             delta = days.join(players, self.day_col, "left").select(
                 self.day_col, F.coalesce("new_players", F.lit(0)).alias("new_players"), "records", "games")
-            delta.write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
+            delta.coalesce(1).write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
             fresh.unpersist()
         finally:
             rows.unpersist()
 
     def daily(self, spark: SparkSession) -> DataFrame:
         """The current per-day rollup: ``event_date, active_players, records, games``."""
-        deltas = spark.read.parquet(self.deltas_path)
+        schema = f"{self.day_col} date, new_players long, records long, games long, batch_id long"
+        deltas = spark.read.schema(schema).parquet(self.deltas_path)
         return deltas.groupBy(self.day_col).agg(
             F.sum("new_players").cast("long").alias("active_players"),
             F.sum("records").cast("long").alias("records"),
