@@ -63,6 +63,13 @@ def null_report_catalog(spark: SparkSession, tables_dir: str, report_path: str |
     return null_report(spark, open_tables(spark, tables_dir, names), report_path, wide)
 
 
+def null_report_wide(spark: SparkSession, tables_dir: str, report_path: str | None = None,
+                     names: Sequence[str] = PROJECT_TABLES) -> DataFrame:
+    """The catalog NULL report in wide form: ``table_name``, ``total_rows`` and one ``<column>_nulls``
+    count per distinct column name of the catalog, 0 where a table lacks the column; written as CSV."""
+    return null_report_catalog(spark, tables_dir, report_path, names, wide=True)
+
+
 def string_width_profile(spark: SparkSession, tables_dir: str,
                          names: Sequence[str] = ("employees", "landing_lines")) -> DataFrame:
     """Longest value and the SQL type it calls for, per string column of each listed table."""

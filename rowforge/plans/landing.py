@@ -106,6 +106,12 @@ def read_delimited_text(spark: SparkSession, tables_dir: str, ragged_report: str
     return delimited_cells(lines, files)
 
 
+def ragged_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines whose field count differs from their header's (``file_path, line_no, fields,
+    header_fields``): short rows that loaders pad with NULL and long rows that make a file fail."""
+    return ragged_lines(landing_lines(spark, tables_dir))
+
+
 def clean_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data cell cleaned: trim, drop a final comma, drop all commas, null the markers."""
     cells = delimited_cells(landing_lines(spark, tables_dir))

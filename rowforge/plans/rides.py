@@ -43,6 +43,29 @@ def cancellation_rate(spark: SparkSession, tables_dir: str, start: str = DEFAULT
                              F.col("status").startswith("cancelled"), 2, "cancellation_rate")
 
 
+CANCELLATION_RATE_SPARK_SQL = """
+WITH allowed AS (SELECT users_id FROM {users} WHERE banned = 'No'),
+eligible AS (
+  SELECT r.request_at AS day, r.status
+  FROM {rides} r
+  LEFT SEMI JOIN allowed c ON r.client_id = c.users_id
+  LEFT SEMI JOIN allowed d ON r.driver_id = d.users_id
+  WHERE r.request_at BETWEEN CAST(:start AS DATE) AND CAST(:end AS DATE)),
+counted AS (
+  SELECT day, count_if(status LIKE 'cancelled%') AS cancelled, count(*) AS total FROM eligible GROUP BY day)
+SELECT day, CAST(floor((200 * cancelled + total) / (2 * total)) AS DOUBLE) / 100 AS cancellation_rate
+FROM counted"""
+
+
+def cancellation_rate_sql(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
+                          end: str = DEFAULT_END) -> DataFrame:
+    """:func:`cancellation_rate` written as Spark SQL with common table expressions over the two tables
+    (passed as DataFrame arguments, so no session-wide view names are claimed).  Catalyst plans it like
+    the DataFrame form: the date range reaches the scan and both eligibility checks are semi-joins."""
+    return spark.sql(CANCELLATION_RATE_SPARK_SQL, args={"start": start, "end": end},
+                     rides=rides(spark, tables_dir), users=read_table(spark, tables_dir, "ride_users"))
+
+
 def driver_cancellation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver: ride count and the share they cancelled themselves, to two places (bans ignored)."""
     return conditional_ratio(rides(spark, tables_dir).select("driver_id", "status"), ["driver_id"],

@@ -19,6 +19,8 @@ def _pairs():
                 name = constant[: -len("_SQL")].lower()
                 if hasattr(module, name):
                     pairs.append(pytest.param(module, name, getattr(module, constant), id=name))
+    # The Spark SQL form of the cancellation rate answers the same question as the DataFrame form.
+    pairs.append(pytest.param(rides, "cancellation_rate_sql", rides.CANCELLATION_RATE_SQL, id="cancellation_rate_sql"))
     return pairs
 
 

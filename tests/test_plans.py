@@ -61,3 +61,17 @@ def test_positions_never_window_the_whole_input(spark):
 def test_top_k_does_not_sort_everything(spark, sf001):
     plan = _plan(hr.longest_tenure_employee(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_wide_null_report_matches_long_form(spark, sf001):
+    from rowforge.plans import catalog
+
+    names = ("departments", "employees", "shoppers")
+    long = {(r["table_name"], r["column_name"]): r["null_count"]
+            for r in catalog.null_report_catalog(spark, sf001, names=names).collect()}
+    wide = catalog.null_report_wide(spark, sf001, names=names).collect()
+    columns = {c for (_, c) in long}
+    assert len(wide) == len(names)
+    for row in wide:
+        for c in columns:
+            assert row[f"{c}_nulls"] == long.get((row["table_name"], c), 0)
