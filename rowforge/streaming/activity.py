@@ -24,6 +24,25 @@ from pyspark.sql import functions as F
 from rowforge.operators.keys import join_back, semi_join
 
 
+def read_day_partitions(spark: SparkSession, root: str, column: str, first: dt.date, last: dt.date,
+                        schema) -> DataFrame | None:
+    """Read only the ``<column>=<day>`` partitions of ``root`` from ``first`` to ``last`` (inclusive), so
+    the listing grows with the days asked for, not with the table's history.  None when none exist."""
+    days = [(first + dt.timedelta(days=d)).isoformat() for d in range((last - first).days + 1)]
+    pattern = f"{root}/{column}={{{','.join(days)}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(pattern)
+    except Exception:
+        return None
+
+
+def write_batch_partitions(df: DataFrame, root: str, day_column: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``<day>/batch_id=<id>`` partitions, replacing only the partitions
+    this batch writes: a replayed batch overwrites its own output and nothing else."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(day_column).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(day_column, "batch_id").parquet(root)
+
+
 class FeedDeduplicator:
     """``foreachBatch`` handler appending the de-duplicated feed to the Parquet table ``target``.
 
@@ -38,12 +57,9 @@ class FeedDeduplicator:
         self.within = dt.timedelta(hours=within_hours)
         self.window = F.expr(f"INTERVAL {int(self.within.total_seconds())} SECONDS")
 
-    def _emitted(self, spark: SparkSession, schema) -> DataFrame | None:
+    def _emitted(self, spark: SparkSession, schema, first: dt.date, last: dt.date) -> DataFrame | None:
         full = schema.add("arrival_day", "date").add("batch_id", "long")
-        try:
-            return spark.read.schema(full).parquet(self.target)
-        except Exception:
-            return None
+        return read_day_partitions(spark, self.target, "arrival_day", first, last, full)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -53,10 +69,9 @@ class FeedDeduplicator:
             if lo is None:
                 return
             t = F.col(self.time_col)
-            earlier = self._emitted(spark, rows.schema)
+            earlier = self._emitted(spark, rows.schema, (lo - self.within).date(), hi.date())
             if earlier is not None:
-                earlier = earlier.filter((F.col("batch_id") < batch_id)
-                                         & F.col("arrival_day").between((lo - self.within).date(), hi.date()))
+                earlier = earlier.filter(F.col("batch_id") < batch_id)
                 last = earlier.groupBy(*self.record).agg(F.max(self.time_col).alias("__last"))
                 rows_with_last = join_back(rows, last, self.record, "left")
                 candidates = rows_with_last.filter(F.col("__last").isNull() | (t > F.col("__last") + self.window)) \
@@ -81,8 +96,8 @@ class FeedDeduplicator:
             chosen = chosen.withColumnRenamed("__t", self.time_col)
             pairs = {c: c for c in [*self.record, self.time_col]}
             emitted = semi_join(rows, chosen, pairs, null_safe=True).dropDuplicates([*self.record, self.time_col])
-            emitted.withColumn("arrival_day", F.to_date(t)).write.mode("overwrite").partitionBy("arrival_day") \
-                .parquet(f"{self.target}/batch_id={batch_id}")
+            write_batch_partitions(emitted.withColumn("arrival_day", F.to_date(t)), self.target, "arrival_day",
+                                   batch_id)
             for frame in picked:
                 frame.unpersist()
         finally:
@@ -125,13 +140,11 @@ class DailyActivityRollup:
         return f"{self.store}/deltas"
 
     def _seen_pairs(self, spark: SparkSession, batch_id: int, lo, hi) -> DataFrame | None:
-        schema = f"{self.player_col} long, batch_id long, {self.day_col} date"
-        try:
-            seen = spark.read.schema(schema).parquet(self.pairs_path)
-        except Exception:
+        schema = f"{self.player_col} long, {self.day_col} date, batch_id long"
+        seen = read_day_partitions(spark, self.pairs_path, self.day_col, lo, hi, schema)
+        if seen is None:
             return None
-        return seen.filter((F.col("batch_id") < batch_id) & F.col(self.day_col).between(lo, hi)) \
-            .select(self.day_col, self.player_col)
+        return seen.filter(F.col("batch_id") < batch_id).select(self.day_col, self.player_col)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -144,8 +157,7 @@ class DailyActivityRollup:
             seen = self._seen_pairs(spark, batch_id, lo, hi)
             fresh = pairs if seen is None else pairs.join(seen, [self.day_col, self.player_col], "left_anti")
             fresh = fresh.persist()
-            fresh.repartition(self.day_col).write.mode("overwrite").partitionBy(self.day_col) \
-                .parquet(f"{self.pairs_path}/batch_id={batch_id}")
+            write_batch_partitions(fresh, self.pairs_path, self.day_col, batch_id)
             players = fresh.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("new_players"))
             days = rows.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("records"),
                                                   F.sum(self.games_col).alias("games"))
