@@ -16,7 +16,7 @@ Quoted fields never span lines in this layout; files whose cells hold newlines n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowforge.functions.text import clean_table_name
@@ -136,17 +136,63 @@ def padded(fields: Column, width: Column) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
-def read_landing_folder(spark: SparkSession, folder: str, path_root: str | None = None) -> DataFrame:
-    """Read every file under ``folder`` (recursively, empty files included) as ``(file_path, line_no,
-    line)`` rows.
+def _relative(uri: Column, root: str) -> Column:
+    root_path = root.split(":", 1)[1] if root.startswith("file:") else root
+    path = F.regexp_replace(uri, r"^file:(//)?", "")
+    return F.when(path.startswith(root_path), path.substr(F.lit(len(root_path) + 1), F.lit(1 << 30))).otherwise(path)
+
+
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """``(path, size)`` of every file under ``folder``, recursively, from the file system's listing
+    (metadata only; zero-byte files included, which Spark's file readers skip)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found, it = [], fs.listFiles(path, True)
+    while it.hasNext():
+        status = it.next()
+        found.append((status.getPath().toString(), status.getLen()))
+    return found
 
-    Each file is read whole and split on newlines, so a file must fit in one task; ``file_path`` is the
-    path relative to ``path_root`` (default: the parent of ``folder``) with a leading slash.
+
+def read_landing_folder(spark: SparkSession, folder: str, path_root: str | None = None) -> DataFrame:
+    """Read every file under ``folder`` (recursively) as ``(file_path, line_no, line)`` rows.
+
+    Files are read by Spark's splittable text reader, so one huge file is read by many tasks.  Line
+    numbers are rebuilt exactly: each split's lines are numbered in read order, and a small table with one
+    row per split -- its line count, cumulated over the earlier splits of the same file -- supplies the
+    offset.  The numbered lines are checkpointed so the numbering is computed once.  A zero-byte file is
+    one empty line.  ``file_path`` is the path relative to ``path_root`` (default: the parent of
+    ``folder``) with a leading slash.
     """
+    from rowforge.session import shared_dir
+
     root = (path_root if path_root is not None else folder.rstrip("/").rsplit("/", 1)[0]).rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return lines_from_texts(files.select(F.col("path").alias("__uri"), F.col("content").cast("string").alias("value")),
-                            root)
+    schema = "file_path string, line_no long, line string"
+    listed = list_files(spark, folder)
+    if not listed:
+        return spark.createDataFrame([], schema)
+    shared_dir(spark)
+    raw = spark.read.option("recursiveFileLookup", True).text(folder)
+    # The metadata path is a URI: percent-decode it (keeping a literal '+') to get the file's name back.
+    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    tagged = raw.select(uri.alias("__uri"), F.col("_metadata.file_block_start")
+                        .alias("__block"), F.col("value").alias("line"),
+                        F.monotonically_increasing_id().alias("__id")).checkpoint(eager=True)
+    blocks = tagged.groupBy("__uri", "__block").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("__uri").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("__uri", "__block", "__first",
+                            F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    lines = tagged.join(offsets, ["__uri", "__block"]).select(
+        _relative(F.col("__uri"), root).alias("file_path"),
+        (F.col("__offset") + F.col("__id") - F.col("__first") + 1).alias("line_no"), "line")
+    empty = [(p, 1, "") for p, size in listed if size == 0]
+    if empty:
+        blanks = spark.createDataFrame(empty, "__uri string, line_no long, line string")
+        lines = lines.unionByName(blanks.select(_relative(F.col("__uri"), root).alias("file_path"), "line_no", "line"))
+    return lines
 
 
 def lines_from_texts(texts: DataFrame, root: str) -> DataFrame:
@@ -155,10 +201,7 @@ def lines_from_texts(texts: DataFrame, root: str) -> DataFrame:
     A newline ends a line, so a final newline does not start another (``'a\\nb\\n'`` is two lines and
     ``'\\n'`` one empty line); text after the last newline is a last, unterminated line.
     """
-    root_path = root.split(":", 1)[1] if root.startswith("file:") else root
-    path = F.regexp_replace(F.col("__uri"), r"^file:(//)?", "")
-    relative = F.when(path.startswith(root_path), path.substr(F.lit(len(root_path) + 1), F.lit(1 << 30))) \
-        .otherwise(path)
+    relative = _relative(F.col("__uri"), root)
     pieces = F.split(F.col("value"), "\n", -1)
     lines = F.when(F.col("value").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     return texts.select(relative.alias("file_path"), F.posexplode(lines).alias("__pos", "line")) \

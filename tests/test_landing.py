@@ -128,3 +128,22 @@ def test_read_landing_folder_round_trip(spark, scratch):
             handle.write("\n".join(lines) + "\n")
     got = read_landing_folder(spark, os.path.join(root, "in"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in _lines(spark).collect())
+
+
+def test_read_landing_folder_numbers_lines_across_splits(spark, scratch):
+    root = os.path.join(scratch, "drop")
+    big = [f"{i},{'x' * (i % 37)}" for i in range(3000)]
+    os.makedirs(os.path.join(root, "in", "z"), exist_ok=True)
+    with open(os.path.join(root, "in", "z", "big.csv"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(["id,pad", *big]) + "\n")
+    open(os.path.join(root, "in", "z", "zero.csv"), "w").close()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_landing_folder(spark, os.path.join(root, "in"))
+        rows = {(r["file_path"], r["line_no"]): r["line"] for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows[("/in/z/zero.csv", 1)] == ""
+    assert rows[("/in/z/big.csv", 1)] == "id,pad"
+    assert all(rows[("/in/z/big.csv", i + 2)] == line for i, line in enumerate(big))
+    assert len([k for k in rows if k[0] == "/in/z/big.csv"]) == 3001
