@@ -502,3 +502,53 @@ def append_order_pricing(spark: SparkSession, tables_dir: str, target: str | Non
         if batch:
             table, _ = append_orders(lines, target, batch)
     return table if table is not None else spark.createDataFrame([], PRICED_SCHEMA)
+
+
+# ------------------------------------------------------------------------------------------ oracle SQL
+# DuckDB statements over ``landing_lines`` stating what the parsing jobs return.  They split lines with
+# DuckDB's own regular-expression engine, independently of the Spark patterns above.
+
+_DUCK_FILES = """
+WITH f AS (SELECT file_path, max(CASE WHEN line_no = 1 THEN line END) AS first_line FROM landing_lines
+           GROUP BY file_path),
+s AS (SELECT file_path, first_line,
+             CASE WHEN strpos(coalesce(first_line, ''), chr(9)) > 0 THEN chr(9) ELSE ',' END AS sep FROM f)"""
+_DUCK_SPLIT = ("CASE WHEN {sep} = ',' THEN regexp_extract_all({x}, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1) "
+               "ELSE regexp_extract_all({x}, '(?:^|\\t)(\"(?:[^\"]|\"\")*\"|[^\\t]*)', 1) END")
+_DUCK_UNQUOTE = ("CASE WHEN length({v}) >= 2 AND starts_with({v}, '\"') AND ends_with({v}, '\"') "
+                 "THEN replace(substr({v}, 2, length({v}) - 2), '\"\"', '\"') ELSE {v} END")
+_DUCK_CELLS = _DUCK_FILES + """,
+h AS (SELECT file_path, sep, list_transform(""" + _DUCK_SPLIT.format(sep="sep", x="first_line") + """,
+             lambda v: """ + _DUCK_UNQUOTE.format(v="v") + """) AS hdr FROM s WHERE first_line <> ''),
+d AS (SELECT l.file_path, l.line_no, list_transform(""" + _DUCK_SPLIT.format(sep="h.sep", x="l.line") + """,
+             lambda v: """ + _DUCK_UNQUOTE.format(v="v") + """) AS fields, h.hdr
+      FROM landing_lines l JOIN h ON l.file_path = h.file_path WHERE l.line_no > 1 AND l.line <> ''),
+c AS (SELECT file_path, line_no, CAST(i AS INTEGER) AS field_no, hdr[i] AS header, fields[i] AS value
+      FROM d, range(1, len(fields) + 1) t(i))"""
+_DUCK_WS = "[\\s\\x{000B}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+SNIFF_DELIMITER_SQL = _DUCK_FILES + "\nSELECT file_path, sep AS separator FROM s"
+LIST_LANDING_TABLES_SQL = f"""
+WITH n AS (SELECT DISTINCT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,
+                  regexp_extract(file_path, '[^/]*$', 0) AS file_name FROM landing_lines)
+SELECT folder, file_path,
+       regexp_replace(regexp_replace(lower(regexp_replace(split_part(file_name, '.', 1),
+                      '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g')), '{_DUCK_WS}+', '_', 'g'), '[^a-z0-9_]', '', 'g')
+       AS table_name
+FROM n WHERE ends_with(file_name, '.csv') OR ends_with(file_name, '.txt')"""
+READ_DELIMITED_TEXT_SQL = _DUCK_CELLS + "\nSELECT file_path, line_no, field_no, header, value FROM c"
+CLEAN_CELLS_SQL = _DUCK_CELLS + f"""
+, cleaned AS (SELECT file_path, line_no, field_no,
+       replace(regexp_replace(regexp_replace(value, '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g'), ',$', ''), ',', '') AS v
+       FROM c)
+SELECT file_path, line_no, field_no, CASE WHEN v IN ('', 'nan', 'None', 'NULL') THEN NULL ELSE v END AS value
+FROM cleaned"""
+NORMALIZE_HEADERS_SQL = _DUCK_FILES + """,
+h AS (SELECT file_path, list_transform(""" + _DUCK_SPLIT.format(sep="sep", x="first_line") + """,
+             lambda v: """ + _DUCK_UNQUOTE.format(v="v") + """) AS hdr FROM s WHERE first_line <> ''),
+p AS (SELECT file_path, CAST(i AS INTEGER) AS position, hdr[i] AS raw_header,
+             replace(lower(regexp_replace(hdr[i], '^""" + _DUCK_WS + """+|""" + _DUCK_WS + """+$', '', 'g')), ' ', '_')
+             AS column_name
+      FROM h, range(1, len(hdr) + 1) t(i))
+SELECT file_path, position, raw_header, column_name,
+       count(*) OVER (PARTITION BY file_path, column_name) > 1 AS collides FROM p"""
