@@ -4,8 +4,8 @@
 partitioned by a hot key does the same for that key.  Here rows are range-partitioned on the full ordering
 (which ends in a unique column, so ranges stay balanced even when one group holds most rows), sorted inside
 each range and numbered there; a table of per-range row counts -- one row per partition, a proven size
-bound -- turns local numbers into global positions.  The numbered ranges are checkpointed so every later
-branch sees the same cut points.
+bound -- turns local numbers into global positions.  The numbered ranges are written once as a table in
+the shared folder, so every later branch sees the same cut points and numbers.
 
 Built on positions:
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowforge.operators.keys import join_back
-from rowforge.session import shared_dir
+from rowforge.session import run_dir
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -37,15 +37,18 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     """Add ``name``: the 1-based position of each row in ``order`` (a total order; end it in a unique
     column).  Positions run 1..n without gaps or repeats."""
     spark = df.sparkSession
-    shared_dir(spark)
     order = list(order)
-    ranged = (
+    # The numbered ranges are written once as a table in the shared folder: later branches read the same
+    # numbers, and the sort runs once (a reliable checkpoint would recompute it to save it).
+    path = run_dir(spark, "positions")
+    (
         df.repartitionByRange(_partitions(df, partitions), *order)
         .sortWithinPartitions(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__part",

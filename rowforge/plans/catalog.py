@@ -31,6 +31,13 @@ def open_tables(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> d
     return opened
 
 
+def catalog_tables(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
+    """Every table of a Spark catalog database (the current one by default), by name."""
+    found = spark.catalog.listTables(database) if database else spark.catalog.listTables()
+    prefix = f"{database}." if database else ""
+    return {t.name: spark.table(prefix + t.name) for t in found if not t.isTemporary}
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name, row_count``, every row counted.  All counts run in one job."""
     frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -34,7 +34,9 @@ from rowforge.operators.ranking import (
     second_highest_value,
     top_per_group,
 )
-from rowforge.operators.quality import check_table, count_nulls as count_nulls_op, null_profile as null_profile_op
+from rowforge.operators.quality import check_table, enforce_checks
+from rowforge.operators.quality import count_nulls as count_nulls_op
+from rowforge.operators.quality import null_profile as null_profile_op
 from rowforge.operators.relations import above_group_average, exceeds_parent, referenced_parents
 from rowforge.operators.sets import stack_by_name
 from rowforge.session import run_dir
@@ -408,12 +410,15 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_table(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = tuple(EMPLOYEE_COLUMNS),
-                   rows: int | None = None, nulls: Mapping[str, int] | None = None) -> DataFrame:
+                   rows: int | None = None, nulls: Mapping[str, int] | None = None,
+                   enforce: bool = True) -> DataFrame:
     """Checks of the extract against expectations, one row per check (see ``check_table``).  By default:
-    the expected column set and the promised non-NULL columns."""
+    the expected column set and the promised non-NULL columns.  With ``enforce`` every check is reported
+    and the job then fails if any did not pass."""
     expected_nulls = {"emp_id": 0, "age": 0} if nulls is None else nulls
-    return check_table(employees(spark, tables_dir), list(columns) if columns is not None else None, rows,
-                       expected_nulls)
+    results = check_table(employees(spark, tables_dir), list(columns) if columns is not None else None, rows,
+                          expected_nulls)
+    return enforce_checks(results) if enforce else results
 
 
 # ---------------------------------------------------------------------------------------------- oracle SQL

@@ -31,7 +31,7 @@ from rowforge.functions.text import (
 )
 from rowforge.operators.keys import join_back
 from rowforge.operators.quality import VARCHAR_LIMIT
-from rowforge.session import run_dir, shared_dir
+from rowforge.session import run_dir
 from rowforge.sources.landing import (
     data_lines,
     delimited_cells,
@@ -211,11 +211,12 @@ def file_plan(lines: DataFrame, claimed_names: DataFrame | None = None) -> DataF
         F.when(loaded, F.coalesce(F.col("__rows"), F.lit(0))).cast("long").alias("rows"),
         F.when(loaded, width).cast("long").alias("columns"),
         reason.alias("reason"),
+        F.when(loaded, F.transform("header_fields", lambda h: normalize_header(h, True))).alias("names"),
     )
     skipped = files.filter(~F.col("is_candidate")).select(
         "file_path", F.lit(None).cast("string").alias("table_name"), F.lit("skipped").alias("status"),
         F.lit(None).cast("long").alias("rows"), F.lit(None).cast("long").alias("columns"),
-        F.lit("not a .csv or .txt file").alias("reason"))
+        F.lit("not a .csv or .txt file").alias("reason"), F.lit(None).cast("array<string>").alias("names"))
     return candidates.unionByName(skipped)
 
 
@@ -254,15 +255,13 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     reported as failed; the others still load.
     """
     spark = lines.sparkSession
-    shared_dir(spark)
-    plan = file_plan(lines, claimed_names).checkpoint(eager=True)
-    loaded = plan.filter(F.col("status") == "loaded")
-    files = landing_files(lines).select("file_path", "header_fields")
-    loaded_meta = loaded.join(files, "file_path").select(
-        "file_path", "table_name",
-        F.transform("header_fields", lambda h: normalize_header(h, True)).alias("names")).collect()
+    # One row per file: the only thing collected, bounded by the number of files.
+    plan_rows = file_plan(lines, claimed_names).collect()
+    loaded_meta = [r for r in plan_rows if r["status"] == "loaded"]
     columns = {r["table_name"]: _column_names(r["names"]) for r in loaded_meta}
     path_of = {r["table_name"]: r["file_path"] for r in loaded_meta}
+    loaded = spark.createDataFrame([(r["file_path"], r["table_name"]) for r in loaded_meta],
+                                   "file_path string, table_name string")
 
     staging = f"{run_dir(spark, 'ingest-staging')}"
     prepared = prepare_rows(lines, loaded)
@@ -283,7 +282,7 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
                 exprs.append((parse_timestamp(cell) if _temporal(name) else cell).alias(name))
             types = {n: ("VARCHAR(255)" if (widths.get((table, n)) or VARCHAR_LIMIT) < VARCHAR_LIMIT else "TEXT")
                      for n in names if not _temporal(n)}
-            write_table(rows.orderBy("line_no").select(*exprs), f"{target.rstrip('/')}/{table}", "overwrite", types)
+            write_table(rows.select(*exprs), f"{target.rstrip('/')}/{table}", "overwrite", types)
             outcome[table] = None
         except Exception as exc:
             log.error("loading %s into %s failed: %s", path_of[table], table, exc)
@@ -292,15 +291,11 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(load, list(columns)))
 
-    broken = [(path_of[t], str(err)) for t, err in outcome.items() if err]
-    statuses = plan
-    if broken:
-        errors = spark.createDataFrame(broken, "file_path string, __error string")
-        statuses = plan.join(errors, "file_path", "left").select(
-            "file_path", "table_name",
-            F.when(F.col("__error").isNotNull(), "failed").otherwise(F.col("status")).alias("status"),
-            *[F.when(F.col("__error").isNull(), F.col(c)).alias(c) for c in ("rows", "columns")],
-            F.coalesce("__error", "reason").alias("reason"))
+    broken = {path_of[t] for t, err in outcome.items() if err}
+    statuses = spark.createDataFrame(
+        [(r["file_path"], r["table_name"], "failed" if r["file_path"] in broken else r["status"],
+          None if r["file_path"] in broken else r["rows"], None if r["file_path"] in broken else r["columns"])
+         for r in plan_rows], STATUS_SCHEMA)
     for table, count in failures.items():
         if count:
             log.warning("%s: %d temporal values could not be parsed", path_of[table], count)
@@ -472,6 +467,18 @@ def load_orders(lines: DataFrame, target: str, files: Sequence[str] | None = Non
     return lines.sparkSession.read.parquet(target), found
 
 
+def load_order_files(spark: SparkSession, folder: str, target: str) -> tuple[DataFrame, list]:
+    """Entry point for real files: price every ``.csv``/``.txt`` order export under ``folder`` and
+    replace the ``target`` orders table; returns the table and the rejected files with their reasons."""
+    from rowforge.sources.landing import read_landing_folder
+
+    lines = read_landing_folder(spark, folder, path_root=folder)
+    priced, rejected = price_orders(order_files(lines, folder=""))
+    found = _report_rejected(rejected)
+    write_table(priced, target, "overwrite")
+    return spark.read.parquet(target), found
+
+
 def append_orders(lines: DataFrame, target: str, files: Sequence[str] | None = None) -> tuple[DataFrame, list]:
     """Price a batch of order files and append it to ``target`` (never replacing earlier rows); the batch's
     schema must equal the table's.  Returns the table after the append and the rejected files."""
@@ -552,3 +559,47 @@ p AS (SELECT file_path, CAST(i AS INTEGER) AS position, hdr[i] AS raw_header,
       FROM h, range(1, len(hdr) + 1) t(i))
 SELECT file_path, position, raw_header, column_name,
        count(*) OVER (PARTITION BY file_path, column_name) > 1 AS collides FROM p"""
+def _duck_trim(v: str) -> str:
+    return "regexp_replace(" + v + ", '^" + _DUCK_WS + "+|" + _DUCK_WS + "+$', '', 'g')"
+
+_DUCK_PARSE = """COALESCE(
+  CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+       THEN try_strptime({v}, '%Y-%m-%d %H:%M:%S') END,
+  CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({v}, '%Y-%m-%d') END,
+  CASE WHEN regexp_full_match({v}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN try_strptime({v}, '%Y/%m/%d') END,
+  CASE WHEN regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({v}, '%m/%d/%Y') END)"""
+_DUCK_HEADER_POSITIONS = _DUCK_FILES + """,
+h AS (SELECT file_path, sep, list_transform(""" + _DUCK_SPLIT.format(sep="sep", x="first_line") + """,
+             lambda v: """ + _DUCK_UNQUOTE.format(v="v") + """) AS hdr FROM s WHERE first_line <> ''),
+d AS (SELECT l.file_path, l.line_no, list_transform(""" + _DUCK_SPLIT.format(sep="h.sep", x="l.line") + """,
+             lambda v: """ + _DUCK_UNQUOTE.format(v="v") + """) AS fields, h.hdr
+      FROM landing_lines l JOIN h ON l.file_path = h.file_path WHERE l.line_no > 1 AND l.line <> ''),
+p AS (SELECT file_path, CAST(i AS INTEGER) AS position, hdr[i] AS raw_header,
+             replace(lower(""" + _duck_trim("hdr[i]") + """), ' ', '_') AS column_name
+      FROM h, range(1, len(hdr) + 1) t(i))"""
+
+TYPE_TEMPORAL_COLUMNS_SQL = _DUCK_HEADER_POSITIONS + """,
+c AS (SELECT d.file_path, d.line_no, p.column_name, d.fields[p.position] AS raw
+      FROM d JOIN p ON d.file_path = p.file_path
+      WHERE p.column_name LIKE '%date%' OR p.column_name LIKE '%time%'),
+v AS (SELECT file_path, line_no, column_name,
+             replace(regexp_replace(""" + _duck_trim("raw") + """, ',$', ''), ',', '') AS cleaned FROM c),
+w AS (SELECT file_path, line_no, column_name,
+             CASE WHEN cleaned IN ('', 'nan', 'None', 'NULL') THEN NULL ELSE cleaned END AS value FROM v)
+SELECT file_path, line_no, column_name, value, """ + _DUCK_PARSE.format(v="value") + """ AS parsed FROM w"""
+
+READ_TYPED_WITH_MARKERS_SQL = _DUCK_HEADER_POSITIONS + """,
+c AS (SELECT d.file_path, CAST(i AS INTEGER) AS position,
+             CASE WHEN d.fields[i] IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'nan', 'NaN', 'Not Available',
+                                       'unknown') THEN NULL ELSE d.fields[i] END AS v
+      FROM d, range(1, len(d.hdr) + 1) t(i)),
+st AS (SELECT file_path, position, count(*) FILTER (WHERE v IS NULL) AS null_count, count(v) AS filled,
+              bool_and(v IS NULL OR regexp_full_match(""" + _duck_trim("v") + """, '[+-]?[0-9]+')) AS ints,
+              bool_and(v IS NULL OR regexp_full_match(""" + _duck_trim("v") + """,
+                       '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')) AS decs
+       FROM c GROUP BY file_path, position)
+SELECT p.file_path, p.raw_header AS column_name,
+       CASE WHEN coalesce(st.filled, 0) = 0 THEN 'string' WHEN st.ints THEN 'bigint' WHEN st.decs THEN 'double'
+            ELSE 'string' END AS inferred_type,
+       CAST(coalesce(st.null_count, 0) AS BIGINT) AS null_count
+FROM p LEFT JOIN st ON p.file_path = st.file_path AND p.position = st.position"""

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from rowforge.plans.landing import file_plan, ingest_lines, price_orders, profile_ingested
+from rowforge.plans.landing import file_plan, ingest_lines, load_order_files, price_orders, profile_ingested
 from rowforge.sources.landing import delimited_cells, landing_files, read_landing_folder, split_fields
 from rowforge.sources.sinks import append_table
 
@@ -119,6 +119,19 @@ def test_appending_twice_keeps_both_copies(spark, scratch):
     assert spark.read.parquet(target).count() == 2 * priced.count()
 
 
+def test_load_order_files_from_a_real_folder(spark, scratch):
+    folder = os.path.join(scratch, "orders")
+    for path, lines in ORDERS.items():
+        name = os.path.join(folder, os.path.basename(path))
+        os.makedirs(folder, exist_ok=True)
+        with open(name, "w", encoding="utf-8") as handle:
+            handle.write("".join(line + "\n" for line in lines))
+    table, rejected = load_order_files(spark, folder, os.path.join(scratch, "priced"))
+    assert sorted(reason for _, reason in rejected) == ["no header", "row longer than header"]
+    assert sorted(r["order_id"] for r in table.collect()) == [1, 2, 3]
+    assert {r["source_file"] for r in table.collect()} == {"/o1.csv"}
+
+
 def test_read_landing_folder_round_trip(spark, scratch):
     root = os.path.join(scratch, "drop")
     for path, lines in FILES.items():
