@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowforge.operators.keys import join_back
 from rowforge.session import run_dir
@@ -48,7 +49,9 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
         .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
         .write.parquet(path)
     )
-    ranged = spark.read.parquet(path)
+    written = T.StructType([*df.schema.fields, T.StructField("__part", T.IntegerType()),
+                            T.StructField("__local", T.LongType())])
+    ranged = spark.read.schema(written).parquet(path)
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__part",

@@ -179,16 +179,20 @@ class IngestResult:
     columns: dict[str, list[str]] = field(default_factory=dict)
 
 
-def file_plan(lines: DataFrame, claimed_names: DataFrame | None = None) -> DataFrame:
+def file_plan(lines: DataFrame, claimed_names: DataFrame | None = None, files: DataFrame | None = None,
+              shape: DataFrame | None = None) -> DataFrame:
     """Per file: whether it is a candidate, and for candidates whether it can load.
 
     A candidate fails with no non-empty line, a data row longer than its header, an empty table name, or a
     table name shared with another candidate (all sharers fail) or already ``claimed_names`` by earlier
-    files.  Columns: ``file_path, table_name, status, rows, columns, reason``.
+    files.  Columns: ``file_path, table_name, status, rows, columns, reason, names``.  ``shape`` (data rows
+    ``__rows`` and widest row ``__widest`` per file) is computed from the lines unless given.
     """
-    files = landing_files(lines)
-    body = data_lines(lines, files, "first_content")
-    shape = body.groupBy("file_path").agg(F.count(F.lit(1)).alias("__rows"), F.max(F.size("fields")).alias("__widest"))
+    files = files if files is not None else landing_files(lines)
+    if shape is None:
+        body = data_lines(lines, files, "first_content")
+        shape = body.groupBy("file_path").agg(F.count(F.lit(1)).alias("__rows"),
+                                              F.max(F.size("fields")).alias("__widest"))
     facts = files.filter("is_candidate").join(shape, "file_path", "left")
     sharers = facts.groupBy("table_name").agg(F.count(F.lit(1)).alias("__sharers"))
     facts = facts.join(sharers, "table_name")
@@ -232,16 +236,15 @@ def _column_names(normalized: Sequence[str]) -> list[str]:
     return names
 
 
-def prepare_rows(lines: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Data rows of the loaded files as cleaned, padded text arrays: ``table_name, file_path, line_no,
-    cells`` (standard missing markers, then the cleaning markers, become NULL)."""
-    files = landing_files(lines)
-    body = data_lines(lines, files, "first_content")
-    keep = loaded.select("file_path", "table_name")
-    rows = body.join(keep, "file_path")
+def stage_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Data rows of every candidate file with a header, parsed once: ``file_path, line_no, width`` (the
+    raw field count) and ``cells``, padded or cut to the header width with standard missing markers, then
+    the cleaning markers, turned into NULL."""
+    candidates = files.filter("is_candidate")
+    body = data_lines(lines, candidates, "first_content")
     cells = F.transform(padded(F.col("fields"), F.size("header_fields")),
                         lambda v: clean_cell(null_if_in(v, STANDARD_MISSING_MARKERS)))
-    return rows.select("table_name", "file_path", "line_no", cells.alias("cells"))
+    return body.select("file_path", "line_no", F.size("fields").alias("width"), cells.alias("cells"))
 
 
 def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None = None,
@@ -255,19 +258,22 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     reported as failed; the others still load.
     """
     spark = lines.sparkSession
+    files = landing_files(lines)
+    # Every data line is split and cleaned once, into a staging table partitioned by file.
+    staging = run_dir(spark, "ingest-staging")
+    stage_rows(lines, files).write.mode("overwrite").partitionBy("file_path").parquet(staging)
+    staged_all = spark.read.schema("line_no bigint, width int, cells array<string>, file_path string") \
+        .parquet(staging)
+    shape = staged_all.groupBy("file_path").agg(F.count(F.lit(1)).alias("__rows"),
+                                                F.max("width").alias("__widest"))
     # One row per file: the only thing collected, bounded by the number of files.
-    plan_rows = file_plan(lines, claimed_names).collect()
+    plan_rows = file_plan(lines, claimed_names, files, shape).collect()
     loaded_meta = [r for r in plan_rows if r["status"] == "loaded"]
     columns = {r["table_name"]: _column_names(r["names"]) for r in loaded_meta}
     path_of = {r["table_name"]: r["file_path"] for r in loaded_meta}
     loaded = spark.createDataFrame([(r["file_path"], r["table_name"]) for r in loaded_meta],
                                    "file_path string, table_name string")
-
-    staging = f"{run_dir(spark, 'ingest-staging')}"
-    prepared = prepare_rows(lines, loaded)
-    prepared.write.mode("overwrite").partitionBy("table_name").parquet(staging)
-    staged = spark.read.schema("file_path string, line_no bigint, cells array<string>, table_name string") \
-        .parquet(staging)
+    staged = staged_all.join(loaded, "file_path")
 
     widths, failures = _column_stats(staged, columns)
     outcome: dict[str, str | None] = {}
@@ -275,7 +281,7 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     def load(table: str) -> None:
         try:
             names = columns[table]
-            rows = staged.filter(F.col("table_name") == table)
+            rows = staged_all.filter(F.col("file_path") == path_of[table])
             exprs = []
             for i, name in enumerate(names):
                 cell = F.col("cells").getItem(i)

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowforge.operators.keys import join_back, semi_join
 
@@ -58,7 +59,8 @@ class FeedDeduplicator:
         self.window = F.expr(f"INTERVAL {int(self.within.total_seconds())} SECONDS")
 
     def _emitted(self, spark: SparkSession, schema, first: dt.date, last: dt.date) -> DataFrame | None:
-        full = schema.add("arrival_day", "date").add("batch_id", "long")
+        full = T.StructType([*schema.fields, T.StructField("arrival_day", T.DateType()),
+                             T.StructField("batch_id", T.LongType())])
         return read_day_partitions(spark, self.target, "arrival_day", first, last, full)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
