@@ -47,6 +47,8 @@ log = logging.getLogger(__name__)
 
 ORDERS_FOLDER = "/landing/orders"
 STATUS_SCHEMA = "file_path string, table_name string, status string, rows bigint, columns bigint"
+# Folder under an ingestion target holding the chosen SQL column types of every loaded table.
+SQL_TYPES_FOLDER = "_sql_types"
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,27 +278,44 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     staged = staged_all.join(loaded, "file_path")
 
     widths, failures = _column_stats(staged, columns)
+    root = target.rstrip("/")
     outcome: dict[str, str | None] = {}
 
-    def load(table: str) -> None:
+    def write(tables: list[str]) -> None:
+        # Tables sharing one header layout are written by one job, each into its own partition folder
+        # ``<target>/table_name=<table>``; dynamic overwrite replaces exactly the tables written.
+        names = columns[tables[0]]
+        rows = staged.filter(F.col("table_name").isin(tables))
+        exprs = [(parse_timestamp(F.col("cells").getItem(i)) if _temporal(n) else F.col("cells").getItem(i)).alias(n)
+                 for i, n in enumerate(names)]
+        rows.select(*exprs, "table_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("table_name").parquet(root)
+
+    def load(tables: list[str]) -> None:
         try:
-            names = columns[table]
-            rows = staged_all.filter(F.col("file_path") == path_of[table])
-            exprs = []
-            for i, name in enumerate(names):
-                cell = F.col("cells").getItem(i)
-                exprs.append((parse_timestamp(cell) if _temporal(name) else cell).alias(name))
-            types = {n: ("VARCHAR(255)" if (widths.get((table, n)) or VARCHAR_LIMIT) < VARCHAR_LIMIT else "TEXT")
-                     for n in names if not _temporal(n)}
-            write_table(rows.select(*exprs), f"{target.rstrip('/')}/{table}", "overwrite", types)
-            outcome[table] = None
+            write(tables)
+            outcome.update({t: None for t in tables})
         except Exception as exc:
-            log.error("loading %s into %s failed: %s", path_of[table], table, exc)
-            outcome[table] = str(exc)
-
+            if len(tables) == 1:
+                log.error("loading %s into %s failed: %s", path_of[tables[0]], tables[0], exc)
+                outcome[tables[0]] = str(exc)
+                return
+            for table in tables:
+                load([table])
+
+    layouts: dict[tuple, list[str]] = {}
+    for table, names in columns.items():
+        layouts.setdefault(tuple(names), []).append(table)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(load, list(columns)))
-
+        list(pool.map(load, list(layouts.values())))
+
+    written = [t for t, err in outcome.items() if err is None]
+    if written:
+        types = [(t, n, "VARCHAR(255)" if (widths.get((t, n)) or VARCHAR_LIMIT) < VARCHAR_LIMIT else "TEXT")
+                 for t in written for n in columns[t] if not _temporal(n)]
+        spark.createDataFrame(types, "table_name string, column_name string, sql_type string") \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name") \
+            .parquet(f"{root}/{SQL_TYPES_FOLDER}")
     broken = {path_of[t] for t, err in outcome.items() if err}
     statuses = spark.createDataFrame(
         [(r["file_path"], r["table_name"], "failed" if r["file_path"] in broken else r["status"],
@@ -305,14 +324,24 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     for table, count in failures.items():
         if count:
             log.warning("%s: %d temporal values could not be parsed", path_of[table], count)
-    result = IngestResult(
-        statuses=statuses.select("file_path", "table_name", "status", "rows", "columns"),
-        tables={t: f"{target.rstrip('/')}/{t}" for t, err in outcome.items() if err is None},
+    return IngestResult(
+        statuses=statuses,
+        tables={t: loaded_table_path(root, t) for t in written},
         temporal_failures={path_of[t]: n for t, n in failures.items()},
         prepared=staged,
         columns=columns,
     )
-    return result
+
+
+def loaded_table_path(target: str, table: str) -> str:
+    """Where :func:`ingest_lines` writes ``table`` under ``target``."""
+    return f"{target.rstrip('/')}/table_name={table}"
+
+
+def sql_types(spark: SparkSession, target: str) -> DataFrame:
+    """The SQL column types chosen for the text columns of the loaded tables: ``table_name, column_name,
+    sql_type`` (``VARCHAR(255)`` under 255 characters, else ``TEXT``), for creating database tables."""
+    return spark.read.parquet(f"{target.rstrip('/')}/{SQL_TYPES_FOLDER}")
 
 
 def _temporal(name: str) -> bool:

@@ -7,7 +7,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from rowforge.plans.landing import file_plan, ingest_lines, load_order_files, price_orders, profile_ingested
+from rowforge.plans.landing import (
+    file_plan,
+    ingest_lines,
+    load_order_files,
+    price_orders,
+    profile_ingested,
+    sql_types,
+)
 from rowforge.sources.landing import delimited_cells, landing_files, read_landing_folder, split_fields
 from rowforge.sources.sinks import append_table
 
@@ -76,8 +83,10 @@ def test_ingest_writes_clean_typed_tables(spark, scratch):
     assert rows[2]["order_date"] is None and rows[2]["notes"] is None
     assert rows[3]["order_date"] is None and rows[3]["notes"] is None
     assert result.temporal_failures["/in/a/Sales Q1.v2.csv"] == 1
-    fields = {f.name: f.metadata.get("sql_type") for f in sales.schema.fields}
-    assert fields["notes"] == "VARCHAR(255)" and fields["order_id"] == "VARCHAR(255)"
+    types = {(r["table_name"], r["column_name"]): r["sql_type"]
+             for r in sql_types(spark, f"{scratch}/tables").collect()}
+    assert types[("sales_q1", "notes")] == "VARCHAR(255)" and types[("sales_q1", "order_id")] == "VARCHAR(255)"
+    assert ("sales_q1", "order_date") not in types
     profile = {(r["table_name"], r["column_name"]): (r["total_rows"], r["null_count"])
                for r in profile_ingested(result).collect()}
     assert profile[("sales_q1", "notes")] == (4, 2)

@@ -8,6 +8,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from rowforge.plans.landing import loaded_table_path
 from rowforge.streaming.activity import (
     DailyActivityRollup,
     FeedDeduplicator,
@@ -107,5 +108,5 @@ def test_landing_ingest_earliest_name_wins_across_restarts(spark, scratch):
         "/landing/b/sales 1.txt": ("sales_1", "failed", None),
         "/landing/b/other.txt": ("other", "loaded", 1),
     }
-    sales = spark.read.parquet(f"{scratch}/tables/sales_1")
+    sales = spark.read.parquet(loaded_table_path(f"{scratch}/tables", "sales_1"))
     assert sorted(r["sale_date"] is None for r in sales.collect()) == [False, True]
