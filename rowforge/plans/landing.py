@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -249,8 +248,7 @@ def stage_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     return body.select("file_path", "line_no", F.size("fields").alias("width"), cells.alias("cells"))
 
 
-def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None = None,
-                 parallelism: int = 8) -> IngestResult:
+def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None = None) -> IngestResult:
     """Load every delimited file into its own cleaned, typed table under ``target`` (``<target>/<table>``,
     replacing an earlier table of that name) and report one status row per file.
 
@@ -306,8 +304,10 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     layouts: dict[tuple, list[str]] = {}
     for table, names in columns.items():
         layouts.setdefault(tuple(names), []).append(table)
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(load, list(layouts.values())))
+    # Layouts are few (one per kind of export); their jobs run one after another because they commit
+    # into the same target folder.
+    for tables in layouts.values():
+        load(tables)
 
     written = [t for t, err in outcome.items() if err is None]
     if written:
@@ -447,10 +447,10 @@ def price_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     facts = files.join(shape, "file_path", "left")
     reason = F.when(F.col("header_fields").isNull(), "no header") \
         .when(F.coalesce(F.col("__widest"), F.lit(0)) > F.size("header_fields"), "row longer than header")
-    verdict = facts.select("file_path", reason.alias("reason"),
+    checked = facts.select("file_path", reason.alias("reason"),
                            F.transform("header_fields", lambda h: normalize_header(h, strip=False)).alias("__names"))
-    rejected = verdict.filter(F.col("reason").isNotNull()).select("file_path", "reason")
-    accepted = verdict.filter(F.col("reason").isNull()).select("file_path", "__names")
+    rejected = checked.filter(F.col("reason").isNotNull()).select("file_path", "reason")
+    accepted = checked.filter(F.col("reason").isNull()).select("file_path", "__names")
     rows = body.join(accepted, "file_path")
     markers = list(STANDARD_MISSING_MARKERS) + list(ORDER_EXTRA_MARKERS)
 
