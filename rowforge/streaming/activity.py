@@ -121,11 +121,32 @@ def run_dedup_to_table(stream: DataFrame, record: Sequence[str], time_col: str,
     return writer.start()
 
 
+def _months(first: dt.date, last: dt.date) -> list[str]:
+    months, current = [], first.replace(day=1)
+    while current <= last:
+        months.append(current.isoformat())
+        current = (current + dt.timedelta(days=32)).replace(day=1)
+    return months
+
+
+def read_month_partitions(spark: SparkSession, root: str, first: dt.date, last: dt.date,
+                          schema) -> DataFrame | None:
+    """Read only the ``month=<first day of month>`` partitions of ``root`` covering ``first`` to ``last``.
+    None when none exist."""
+    pattern = f"{root}/month={{{','.join(_months(first, last))}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(pattern)
+    except Exception:
+        return None
+
+
 class DailyActivityRollup:
     """``foreachBatch`` handler maintaining per-day activity under ``store``.
 
-    ``store/pairs``: distinct (day, player) pairs, by batch id and day; ``store/deltas``: per-day counts
-    contributed by each batch.  :meth:`daily` sums the deltas.
+    ``store/pairs``: distinct (day, player) pairs; ``store/deltas``: per-day counts contributed by each
+    batch; both partitioned by month, then batch id.  ``store/daily``: the current row of every day,
+    partitioned by month.  Each batch rewrites the daily rows of exactly the months it touched, late days
+    included, from their deltas; a batch only lists the months its own rows fall in.
     """
 
     def __init__(self, store: str, day_col: str = "event_date", player_col: str = "player_id",
@@ -141,12 +162,12 @@ class DailyActivityRollup:
     def deltas_path(self) -> str:
         return f"{self.store}/deltas"
 
-    def _seen_pairs(self, spark: SparkSession, batch_id: int, lo, hi) -> DataFrame | None:
-        schema = f"{self.player_col} long, {self.day_col} date, batch_id long"
-        seen = read_day_partitions(spark, self.pairs_path, self.day_col, lo, hi, schema)
-        if seen is None:
-            return None
-        return seen.filter(F.col("batch_id") < batch_id).select(self.day_col, self.player_col)
+    @property
+    def daily_path(self) -> str:
+        return f"{self.store}/daily"
+
+    def _month(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("month", F.trunc(F.col(self.day_col), "month"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -156,29 +177,38 @@ class DailyActivityRollup:
             if lo is None:
                 return
             pairs = rows.select(self.day_col, self.player_col).distinct()
-            seen = self._seen_pairs(spark, batch_id, lo, hi)
-            fresh = pairs if seen is None else pairs.join(seen, [self.day_col, self.player_col], "left_anti")
-            fresh = fresh.persist()
-            write_batch_partitions(fresh, self.pairs_path, self.day_col, batch_id)
+            schema = f"{self.day_col} date, {self.player_col} long, month date, batch_id long"
+            seen = read_month_partitions(spark, self.pairs_path, lo, hi, schema)
+            if seen is not None:
+                seen = seen.filter(F.col("batch_id") < batch_id).select(self.day_col, self.player_col)
+                pairs = pairs.join(seen, [self.day_col, self.player_col], "left_anti")
+            fresh = pairs.persist()
+            write_batch_partitions(self._month(fresh), self.pairs_path, "month", batch_id)
             players = fresh.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("new_players"))
             days = rows.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("records"),
                                                   F.sum(self.games_col).alias("games"))
             delta = days.join(players, self.day_col, "left").select(
                 self.day_col, F.coalesce("new_players", F.lit(0)).alias("new_players"), "records", "games")
-            delta.coalesce(1).write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
+            write_batch_partitions(self._month(delta), self.deltas_path, "month", batch_id)
             fresh.unpersist()
+            schema = f"{self.day_col} date, new_players long, records long, games long, month date, batch_id long"
+            touched = read_month_partitions(spark, self.deltas_path, lo, hi, schema) \
+                .filter(F.col("batch_id") <= batch_id)
+            current = touched.groupBy("month", self.day_col).agg(
+                F.sum("new_players").cast("long").alias("active_players"),
+                F.sum("records").cast("long").alias("records"),
+                F.sum("games").cast("long").alias("games"),
+            )
+            current.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("month").parquet(self.daily_path)
         finally:
             rows.unpersist()
 
     def daily(self, spark: SparkSession) -> DataFrame:
         """The current per-day rollup: ``event_date, active_players, records, games``."""
-        schema = f"{self.day_col} date, new_players long, records long, games long, batch_id long"
-        deltas = spark.read.schema(schema).parquet(self.deltas_path)
-        return deltas.groupBy(self.day_col).agg(
-            F.sum("new_players").cast("long").alias("active_players"),
-            F.sum("records").cast("long").alias("records"),
-            F.sum("games").cast("long").alias("games"),
-        )
+        schema = f"{self.day_col} date, active_players long, records long, games long, month date"
+        return spark.read.schema(schema).parquet(self.daily_path) \
+            .select(self.day_col, "active_players", "records", "games")
 
 
 def run_daily_activity(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True):
