@@ -638,3 +638,43 @@ SELECT p.file_path, p.raw_header AS column_name,
             ELSE 'string' END AS inferred_type,
        CAST(coalesce(st.null_count, 0) AS BIGINT) AS null_count
 FROM p LEFT JOIN st ON p.file_path = st.file_path AND p.position = st.position"""
+_DUCK_STANDARD = ", ".join("'" + m.replace("'", "''") + "'" for m in STANDARD_MISSING_MARKERS)
+CLEAN_AND_PROFILE_LANDING_SQL = """
+WITH fl AS (SELECT file_path, max(CASE WHEN line_no = 1 THEN line END) AS first_line,
+                   min(CASE WHEN line <> '' THEN line_no END) AS header_no
+            FROM landing_lines GROUP BY file_path),
+f AS (SELECT fl.*, CASE WHEN strpos(coalesce(first_line, ''), chr(9)) > 0 THEN chr(9) ELSE ',' END AS sep,
+             regexp_extract(file_path, '[^/]*$', 0) AS file_name FROM fl),
+named AS (SELECT f.*, regexp_replace(regexp_replace(lower(regexp_replace(split_part(file_name, '.', 1),
+                 '^""" + _DUCK_WS + """+|""" + _DUCK_WS + """+$', '', 'g')), '""" + _DUCK_WS + """+', '_', 'g'),
+                 '[^a-z0-9_]', '', 'g') AS table_name
+          FROM f WHERE ends_with(file_name, '.csv') OR ends_with(file_name, '.txt')),
+h AS (SELECT n.file_path, n.sep, n.table_name, n.header_no, list_transform(""" + _DUCK_SPLIT.format(sep="n.sep", x="l.line") + """,
+             lambda v: """ + _DUCK_UNQUOTE.format(v="v") + """) AS hdr
+      FROM named n JOIN landing_lines l ON l.file_path = n.file_path AND l.line_no = n.header_no),
+d AS (SELECT h.file_path, h.table_name, h.hdr, list_transform(""" + _DUCK_SPLIT.format(sep="h.sep", x="l.line") + """,
+             lambda v: """ + _DUCK_UNQUOTE.format(v="v") + """) AS fields
+      FROM h JOIN landing_lines l ON l.file_path = h.file_path WHERE l.line_no > h.header_no AND l.line <> ''),
+shape AS (SELECT file_path, count(*) AS n_rows, max(len(fields)) AS widest FROM d GROUP BY file_path),
+sharers AS (SELECT table_name, count(*) AS n FROM named GROUP BY table_name),
+loaded AS (SELECT h.file_path, h.table_name, h.hdr, coalesce(shape.n_rows, 0) AS total_rows
+           FROM h LEFT JOIN shape ON h.file_path = shape.file_path JOIN sharers ON h.table_name = sharers.table_name
+           WHERE coalesce(shape.widest, 0) <= len(h.hdr) AND h.table_name <> '' AND sharers.n = 1),
+cols AS (SELECT file_path, table_name, total_rows, CAST(i AS INTEGER) AS pos,
+                replace(lower(""" + _duck_trim("hdr[i]") + """), ' ', '_') AS column_name
+         FROM loaded, range(1, len(hdr) + 1) t(i)),
+cells AS (SELECT c.table_name, c.column_name,
+                 CASE WHEN d.fields[c.pos] IN (""" + _DUCK_STANDARD + """) THEN NULL ELSE d.fields[c.pos] END AS raw
+          FROM cols c JOIN d ON c.file_path = d.file_path),
+cleaned AS (SELECT table_name, column_name,
+                   replace(regexp_replace(""" + _duck_trim("raw") + """, ',$', ''), ',', '') AS v FROM cells),
+typed AS (SELECT table_name, column_name, CASE WHEN v IN ('', 'nan', 'None', 'NULL') THEN NULL ELSE v END AS v
+          FROM cleaned),
+filled AS (SELECT table_name, column_name,
+                  count(*) FILTER (WHERE CASE WHEN column_name LIKE '%date%' OR column_name LIKE '%time%'
+                                              THEN """ + _DUCK_PARSE.format(v="v") + """ IS NOT NULL
+                                              ELSE v IS NOT NULL END) AS n
+           FROM typed GROUP BY table_name, column_name)
+SELECT c.table_name, c.column_name, CAST(c.total_rows AS BIGINT) AS total_rows,
+       CAST(c.total_rows - coalesce(filled.n, 0) AS BIGINT) AS null_count
+FROM cols c LEFT JOIN filled ON c.table_name = filled.table_name AND c.column_name = filled.column_name"""
