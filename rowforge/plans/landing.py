@@ -639,7 +639,7 @@ SELECT p.file_path, p.raw_header AS column_name,
        CAST(coalesce(st.null_count, 0) AS BIGINT) AS null_count
 FROM p LEFT JOIN st ON p.file_path = st.file_path AND p.position = st.position"""
 _DUCK_STANDARD = ", ".join("'" + m.replace("'", "''") + "'" for m in STANDARD_MISSING_MARKERS)
-CLEAN_AND_PROFILE_LANDING_SQL = """
+_DUCK_INGEST = """
 WITH fl AS (SELECT file_path, max(CASE WHEN line_no = 1 THEN line END) AS first_line,
                    min(CASE WHEN line <> '' THEN line_no END) AS header_no
             FROM landing_lines GROUP BY file_path),
@@ -657,7 +657,8 @@ d AS (SELECT h.file_path, h.table_name, h.hdr, list_transform(""" + _DUCK_SPLIT.
       FROM h JOIN landing_lines l ON l.file_path = h.file_path WHERE l.line_no > h.header_no AND l.line <> ''),
 shape AS (SELECT file_path, count(*) AS n_rows, max(len(fields)) AS widest FROM d GROUP BY file_path),
 sharers AS (SELECT table_name, count(*) AS n FROM named GROUP BY table_name),
-loaded AS (SELECT h.file_path, h.table_name, h.hdr, coalesce(shape.n_rows, 0) AS total_rows
+"""
+CLEAN_AND_PROFILE_LANDING_SQL = _DUCK_INGEST + """loaded AS (SELECT h.file_path, h.table_name, h.hdr, coalesce(shape.n_rows, 0) AS total_rows
            FROM h LEFT JOIN shape ON h.file_path = shape.file_path JOIN sharers ON h.table_name = sharers.table_name
            WHERE coalesce(shape.widest, 0) <= len(h.hdr) AND h.table_name <> '' AND sharers.n = 1),
 cols AS (SELECT file_path, table_name, total_rows, CAST(i AS INTEGER) AS pos,
@@ -678,3 +679,16 @@ filled AS (SELECT table_name, column_name,
 SELECT c.table_name, c.column_name, CAST(c.total_rows AS BIGINT) AS total_rows,
        CAST(c.total_rows - coalesce(filled.n, 0) AS BIGINT) AS null_count
 FROM cols c LEFT JOIN filled ON c.table_name = filled.table_name AND c.column_name = filled.column_name"""
+
+INGEST_LANDING_FOLDER_SQL = _DUCK_INGEST + """
+status AS (SELECT n.file_path, NULLIF(n.table_name, '') AS table_name,
+                  h.hdr IS NOT NULL AND coalesce(shape.widest, 0) <= len(h.hdr) AND n.table_name <> ''
+                  AND sharers.n = 1 AS ok, coalesce(shape.n_rows, 0) AS n_rows, len(h.hdr) AS width
+           FROM named n LEFT JOIN h ON n.file_path = h.file_path LEFT JOIN shape ON n.file_path = shape.file_path
+           JOIN sharers ON n.table_name = sharers.table_name)
+SELECT file_path, table_name, CASE WHEN ok THEN 'loaded' ELSE 'failed' END AS status,
+       CASE WHEN ok THEN CAST(n_rows AS BIGINT) END AS rows, CASE WHEN ok THEN CAST(width AS BIGINT) END AS columns
+FROM status
+UNION ALL
+SELECT file_path, NULL, 'skipped', NULL, NULL FROM f
+WHERE NOT (ends_with(file_name, '.csv') OR ends_with(file_name, '.txt'))"""
