@@ -692,3 +692,50 @@ FROM status
 UNION ALL
 SELECT file_path, NULL, 'skipped', NULL, NULL FROM f
 WHERE NOT (ends_with(file_name, '.csv') OR ends_with(file_name, '.txt'))"""
+
+_DUCK_ORDER_MARKERS = ", ".join("'" + m.replace("'", "''") + "'"
+                                for m in (*STANDARD_MISSING_MARKERS, *ORDER_EXTRA_MARKERS))
+
+
+def _duck_cell(name: str) -> str:
+    v = f"fields[list_position(names, '{name}')]"
+    return f"CASE WHEN {v} IN ({_DUCK_ORDER_MARKERS}) THEN NULL ELSE {v} END"
+
+
+def _duck_integer(name: str) -> str:
+    t = _duck_trim(_duck_cell(name))
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
+
+
+def _duck_decimal(name: str) -> str:
+    t = _duck_trim(_duck_cell(name))
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+LOAD_ORDER_PRICING_SQL = """
+WITH fl AS (SELECT file_path, max(CASE WHEN line_no = 1 THEN line END) AS first_line,
+                   min(CASE WHEN line <> '' THEN line_no END) AS header_no
+            FROM landing_lines
+            WHERE starts_with(file_path, '""" + ORDERS_FOLDER + """/')
+              AND (ends_with(file_path, '.csv') OR ends_with(file_path, '.txt'))
+            GROUP BY file_path),
+f AS (SELECT fl.*, CASE WHEN strpos(coalesce(first_line, ''), chr(9)) > 0 THEN chr(9) ELSE ',' END AS sep FROM fl),
+h AS (SELECT f.file_path, f.sep, f.header_no, list_transform(list_transform(""" + _DUCK_SPLIT.format(sep="f.sep", x="l.line") + """,
+             lambda v: """ + _DUCK_UNQUOTE.format(v="v") + """), lambda x: replace(lower(x), ' ', '_')) AS names
+      FROM f JOIN landing_lines l ON l.file_path = f.file_path AND l.line_no = f.header_no),
+d AS (SELECT h.file_path, h.names, list_transform(""" + _DUCK_SPLIT.format(sep="h.sep", x="l.line") + """,
+             lambda v: """ + _DUCK_UNQUOTE.format(v="v") + """) AS fields
+      FROM h JOIN landing_lines l ON l.file_path = h.file_path WHERE l.line_no > h.header_no AND l.line <> ''),
+ok AS (SELECT file_path FROM d GROUP BY file_path HAVING max(len(fields)) <= max(len(names))),
+p AS (SELECT d.file_path AS source_file, """ + _duck_integer("order_id") + """ AS order_id,
+             """ + _DUCK_PARSE.format(v=_duck_trim(_duck_cell("order_date"))) + """ AS order_date,
+             """ + _duck_cell("ship_mode") + """ AS ship_mode, """ + _duck_cell("_region_") + """ AS _region_,
+             """ + _duck_cell("product_code") + """ AS product_code, """ + _duck_integer("quantity") + """ AS quantity,
+             """ + _duck_cell("notes") + """ AS notes,
+             """ + _duck_decimal("list_price") + """ AS lp, """ + _duck_decimal("cost_price") + """ AS cp,
+             """ + _duck_decimal("discount_percent") + """ AS dp
+      FROM d JOIN ok ON d.file_path = ok.file_path)
+SELECT source_file, order_id, order_date, ship_mode, _region_, product_code, quantity, notes,
+       lp * dp * 0.01 AS discount, lp - lp * dp * 0.01 AS sale_price, lp - lp * dp * 0.01 - cp AS profit
+FROM p"""
+APPEND_ORDER_PRICING_SQL = LOAD_ORDER_PRICING_SQL
