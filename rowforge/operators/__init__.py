@@ -14,6 +14,14 @@ from rowforge.operators.aggregates import (
     row_count,
     with_group_count,
 )
+from rowforge.operators.cleaning import (
+    clean_columns,
+    normalize_columns,
+    normalized_names,
+    temporal_columns,
+    temporal_parse_failures,
+    type_temporal,
+)
 from rowforge.operators.dedup import (
     ascending_nulls_last,
     distinct_by_key,
