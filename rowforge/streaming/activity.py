@@ -6,11 +6,11 @@ overwrites exactly its own output, so results never double count and nothing run
 
 * :class:`FeedDeduplicator` drops re-delivered records.  A row is emitted unless the same record was
   emitted at most ``within`` earlier by arrival time; rows equal in record and arrival time are emitted
-  once.  The emitted rows are the output table, partitioned by batch and arrival day, and double as the
+  once.  The emitted rows are the output table, partitioned by arrival day and batch, and double as the
   job's state: each batch reads back only the days that can still suppress its rows.
 * :class:`DailyActivityRollup` keeps daily active players, records and games up to date: each batch writes
-  the distinct (day, player) pairs it sees for the first time and its per-day deltas.  Late rows simply
-  add to their day's deltas.
+  the distinct (day, player) pairs it sees for the first time and its per-day deltas, then rewrites the
+  current rows of the months it touched.  Late rows simply add to their day's deltas.
 """
 
 from __future__ import annotations
