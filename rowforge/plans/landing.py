@@ -468,7 +468,9 @@ def price_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.when(is_decimal_text(v), strip_unicode(v).try_cast("double"))
 
     list_price, cost_price, percent = decimal("list_price"), decimal("cost_price"), decimal("discount_percent")
-    discount = list_price * percent * F.lit(0.01)
+    # Each step needs only its own inputs: a file without a discount percentage may supply the discount.
+    discount = F.when(F.array_contains(F.col("__names"), "discount_percent"), list_price * percent * F.lit(0.01)) \
+        .otherwise(decimal("discount"))
     sale_price = list_price - discount
     priced = rows.select(
         F.col("file_path").alias("source_file"),
@@ -733,9 +735,11 @@ p AS (SELECT d.file_path AS source_file, """ + _duck_integer("order_id") + """ A
              """ + _duck_cell("product_code") + """ AS product_code, """ + _duck_integer("quantity") + """ AS quantity,
              """ + _duck_cell("notes") + """ AS notes,
              """ + _duck_decimal("list_price") + """ AS lp, """ + _duck_decimal("cost_price") + """ AS cp,
-             """ + _duck_decimal("discount_percent") + """ AS dp
-      FROM d JOIN ok ON d.file_path = ok.file_path)
+             """ + _duck_decimal("discount_percent") + """ AS dp, """ + _duck_decimal("discount") + """ AS supplied,
+             list_contains(names, 'discount_percent') AS has_percent
+      FROM d JOIN ok ON d.file_path = ok.file_path),
+q AS (SELECT *, CASE WHEN has_percent THEN lp * dp * 0.01 ELSE supplied END AS discount FROM p)
 SELECT source_file, order_id, order_date, ship_mode, _region_, product_code, quantity, notes,
-       lp * dp * 0.01 AS discount, lp - lp * dp * 0.01 AS sale_price, lp - lp * dp * 0.01 - cp AS profit
-FROM p"""
+       discount, lp - discount AS sale_price, lp - discount - cp AS profit
+FROM q"""
 APPEND_ORDER_PRICING_SQL = LOAD_ORDER_PRICING_SQL

@@ -169,3 +169,10 @@ def test_read_landing_folder_numbers_lines_across_splits(spark, scratch):
     assert rows[("/in/z/big.csv", 1)] == "id,pad"
     assert all(rows[("/in/z/big.csv", i + 2)] == line for i, line in enumerate(big))
     assert len([k for k in rows if k[0] == "/in/z/big.csv"]) == 3001
+
+
+def test_a_supplied_discount_is_used_without_a_percentage(spark):
+    files = {"/landing/orders/d.csv": ["Order Id,List Price,Cost Price,Discount", "1,200,150,20", "2,100,,x"]}
+    rows = {r["order_id"]: r for r in price_orders(_lines(spark, files))[0].collect()}
+    assert (rows[1]["discount"], rows[1]["sale_price"], rows[1]["profit"]) == (20.0, 180.0, 30.0)
+    assert rows[2]["discount"] is None and rows[2]["profit"] is None
