@@ -97,3 +97,7 @@ SELECT 'landing_lines', column_name, CAST(max_length AS INTEGER),
        CASE WHEN max_length < 255 THEN 'VARCHAR(255)' ELSE 'TEXT' END
 FROM (SELECT max(length(file_path)) AS file_path, max(length(line)) AS line FROM landing_lines)
 UNPIVOT INCLUDE NULLS (max_length FOR column_name IN (file_path, line))"""
+NULL_REPORT_CATALOG_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, column_name, total_rows, total_rows - filled AS null_count FROM (
+  UNPIVOT (SELECT count(*) AS total_rows, count(COLUMNS(*)) FROM {t}) ON COLUMNS(* EXCLUDE (total_rows))
+  INTO NAME column_name VALUE filled)""" for t in PROJECT_TABLES)

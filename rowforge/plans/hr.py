@@ -558,3 +558,19 @@ SELECT column_name, total_rows, null_count FROM (
          count(*) - count(skills) AS skills FROM employees)
 UNPIVOT (null_count FOR column_name IN (emp_id, name, email, mobile, city, salary, age, dept_id, manager_id,
                                         hire_date, skills))"""
+_MASKED_EMAIL = MASK_EMAIL_SQL.split("SELECT emp_id, email, ", 1)[1].split(" AS masked_email FROM employees")[0]
+_MASKED_MOBILE = MASK_PHONE_KEEP2_SQL.split("SELECT emp_id, mobile, ", 1)[1].split(" AS masked_mobile FROM employees")[0]
+MASK_EMPLOYEE_CONTACTS_SQL = f"""
+SELECT emp_id, name, {_MASKED_EMAIL} AS email, {_MASKED_MOBILE} AS mobile, city, salary, age, dept_id, manager_id,
+       hire_date, skills FROM employees"""
+DEDUP_AND_MASK_CONTACTS_SQL = _UNIQUE + f"""
+SELECT emp_id, name, {_MASKED_EMAIL} AS masked_email, {_MASKED_MOBILE} AS masked_mobile
+FROM e WHERE emp_id IN (SELECT min(emp_id) FROM e GROUP BY email)"""
+VALIDATE_TABLE_SQL = f"""
+SELECT "check", expected, actual, coalesce(expected = actual, false) AS passed FROM (
+  SELECT 'columns' AS "check", '{",".join(sorted(EMPLOYEE_COLUMNS))}' AS expected,
+         (SELECT string_agg(column_name, ',' ORDER BY column_name) FROM (DESCRIBE employees)) AS actual
+  UNION ALL
+  SELECT 'nulls:emp_id', '0', CAST(count(*) - count(emp_id) AS VARCHAR) FROM employees
+  UNION ALL
+  SELECT 'nulls:age', '0', CAST(count(*) - count(age) AS VARCHAR) FROM employees)"""

@@ -743,3 +743,6 @@ SELECT source_file, order_id, order_date, ship_mode, _region_, product_code, qua
        discount, lp - discount AS sale_price, lp - discount - cp AS profit
 FROM q"""
 APPEND_ORDER_PRICING_SQL = LOAD_ORDER_PRICING_SQL
+RAGGED_LANDING_LINES_SQL = _DUCK_HEADER_POSITIONS + """
+SELECT file_path, line_no, CAST(len(fields) AS INTEGER) AS fields, CAST(len(hdr) AS INTEGER) AS header_fields
+FROM d WHERE len(fields) <> len(hdr)"""
