@@ -138,3 +138,11 @@ def test_chain_depth_long_chain(spark):
     df = spark.createDataFrame(rows, "emp_id long, manager_id long")
     got = dict((r[0], (r[1], r[2])) for r in chain_depth(df, "emp_id", "manager_id").collect())
     assert got[n] == (n - 1, 1) and got[1] == (0, 1) and got[150] == (149, 1)
+
+
+def test_ordered_operators_accept_empty_input(spark):
+    empty = spark.createDataFrame([], "id long, g long, v long")
+    assert with_positions(empty, [F.col("id")], "pos").count() == 0
+    assert with_group_positions(empty, ["g"], [F.col("v"), F.col("id")], "pos", "n").count() == 0
+    assert with_previous(empty, ["g"], [F.col("id")], ["v"]).count() == 0
+    assert consecutive_values(empty, ["g"], ["id"], "v").count() == 0
