@@ -146,3 +146,15 @@ def test_ordered_operators_accept_empty_input(spark):
     assert with_group_positions(empty, ["g"], [F.col("v"), F.col("id")], "pos", "n").count() == 0
     assert with_previous(empty, ["g"], [F.col("id")], ["v"]).count() == 0
     assert consecutive_values(empty, ["g"], ["id"], "v").count() == 0
+
+
+def test_ranking_and_dedup_accept_empty_input(spark):
+    from rowforge.operators import dense_ranked, median_rows, nth_highest, top_per_group
+
+    empty = spark.createDataFrame([], "id long, g long, v long")
+    assert keep_first(empty, ["g"], F.col("id")).count() == 0
+    assert surplus_rows(empty, ["g"], F.col("id"), ["id"]).count() == 0
+    assert dense_ranked(empty, "v", ["g"]).count() == 0
+    assert nth_highest(empty, "v", 2).count() == 0
+    assert top_per_group(empty, ["g"], "v", 3).count() == 0
+    assert median_rows(empty, ["g"], "v", "id").count() == 0
