@@ -29,11 +29,17 @@ _powers: dict[str, np.ndarray] = {}
 
 
 class Words(NamedTuple):
-    """Words of consecutive documents: ``hashes[bounds[i]:bounds[i + 1]]`` belong to document ``first + i``."""
+    """Words of consecutive documents: ``hashes[bounds[i]:bounds[i + 1]]`` belong to document ``first + i``.
+
+    Word ``j`` is ``text[starts[j]:ends[j]]``.
+    """
 
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
+    text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,16 +78,17 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES, most_rows: int = 1 << 1
         row = end
 
 
-def hashed_words(column: pa.Array) -> Iterator[Words]:
-    """The word hashes of every text of a string column, slice by slice."""
+def hashed_words(column: pa.Array, between: np.ndarray = _IS_SPACE) -> Iterator[Words]:
+    """The word hashes of every text of a string column, slice by slice; ``between`` marks bytes outside words."""
     data, offsets = text_bytes(column)
     for first, last in slices(offsets):
         text = data[offsets[first]:offsets[last]]
         rows = offsets[first:last + 1] - offsets[first]
         if not len(text):
-            yield Words(first, np.zeros(0, np.uint64), np.zeros(last - first + 1, np.int64))
+            none = np.zeros(0, np.int64)
+            yield Words(first, none.view(np.uint64), np.zeros(last - first + 1, np.int64), text, none, none)
             continue
-        inside = ~_IS_SPACE[text]
+        inside = ~between[text]
         before = np.concatenate(([False], inside[:-1]))
         before[rows[:-1][rows[:-1] < len(text)]] = False
         starts = np.flatnonzero(inside & ~before)
@@ -91,7 +98,7 @@ def hashed_words(column: pa.Array) -> Iterator[Words]:
         sums = np.zeros(len(text) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[text] * _power_table("up", _BASE, len(text))[:len(text)], out=sums[1:])
         hashes = (sums[ends] - sums[starts]) * _power_table("down", _BASE_INVERSE, len(text))[starts]
-        yield Words(first, mix(hashes), np.searchsorted(starts, rows))
+        yield Words(first, mix(hashes), np.searchsorted(starts, rows), text, starts, ends)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
