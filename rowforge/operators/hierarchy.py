@@ -3,14 +3,12 @@
 Pointer jumping: every unresolved row holds an ancestor pointer and the number of steps to it; each round
 replaces the pointer by the ancestor's own pointer, doubling the distance covered.  A chain of length d
 resolves in about log2(d) rounds, each one equi-join, whatever the shape of the tree.  State is
-checkpointed every round to keep the plan short.  Rows still unresolved after enough rounds to cover any
-acyclic chain sit on, or lead into, a cycle.
+checkpointed every round to keep the plan short.  A round that resolves no row has only cycles left: rows on
+them, or leading into them.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,24 +26,22 @@ def chain_depth(df: DataFrame, id_col: str, parent_col: str, depth_name: str = "
     shared_dir(spark)
     nodes = df.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     known = nodes.select(F.col("id").alias("__known"))
-    linked = nodes.join(known, F.col("parent") == F.col("__known"), "left") \
+    # Null-safe equality makes both sides shuffle, so the children of one huge parent can be split.
+    linked = nodes.join(known, F.col("parent").eqNullSafe(F.col("__known")), "left") \
         .select("id", F.when(F.col("__known").isNotNull(), F.col("parent")).alias("anc"))
     state = linked.select(
         "id", "anc",
-        F.when(F.col("anc").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("steps"),
+        F.when(F.col("anc").isNull(), F.lit(0).cast("long")).otherwise(F.lit(1).cast("long")).alias("steps"),
         F.when(F.col("anc").isNull(), F.col("id")).alias("top"),
     ).checkpoint(eager=True)
 
-    total = state.count()
-    max_rounds = max(1, math.ceil(math.log2(max(total, 2)))) + 1
-    unresolved = state.filter(F.col("anc").isNotNull()).count()
-    rounds = 0
-    while unresolved and rounds < max_rounds:
+    unresolved, before = state.filter(F.col("anc").isNotNull()).count(), None
+    while unresolved and unresolved != before:
         lookup = state.select(
             F.col("id").alias("__anc_id"), F.col("anc").alias("__anc2"),
             F.col("steps").alias("__steps2"), F.col("top").alias("__top2"),
         )
-        moving = state.filter(F.col("anc").isNotNull()).join(lookup, F.col("anc") == F.col("__anc_id"))
+        moving = state.filter(F.col("anc").isNotNull()).join(lookup, F.col("anc").eqNullSafe(F.col("__anc_id")))
         advanced = moving.select(
             "id",
             F.when(F.col("__top2").isNull(), F.col("__anc2")).alias("anc"),
@@ -53,8 +49,7 @@ def chain_depth(df: DataFrame, id_col: str, parent_col: str, depth_name: str = "
             F.col("__top2").alias("top"),
         )
         state = state.filter(F.col("anc").isNull()).unionByName(advanced).checkpoint(eager=True)
-        unresolved = state.filter(F.col("anc").isNotNull()).count()
-        rounds += 1
+        unresolved, before = state.filter(F.col("anc").isNotNull()).count(), unresolved
 
     return state.select(
         F.col("id").alias(id_col),

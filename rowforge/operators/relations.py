@@ -21,7 +21,9 @@ def exceeds_parent(df: DataFrame, id_col: str, parent_col: str, value: str,
     ``parent_col``).  Roots, unknown parents and NULL values on either side drop out.  ``df`` must hold one
     row per id."""
     parents = df.select(F.col(id_col).alias("__parent_id"), F.col(value).alias(parent_value_name))
-    joined = df.join(parents, F.col(parent_col) == F.col("__parent_id"))
+    # Null-safe equality makes both sides shuffle even when ``df`` is already partitioned by id, so adaptive
+    # execution can split the reports of one huge parent.
+    joined = df.filter(F.col(parent_col).isNotNull()).join(parents, F.col(parent_col).eqNullSafe(F.col("__parent_id")))
     return joined.filter(F.col(value) > F.col(parent_value_name)).drop("__parent_id")
 
 

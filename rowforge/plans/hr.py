@@ -307,6 +307,20 @@ def longest_tenure_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.orderBy(hire_day().asc_nulls_last(), F.col("emp_id")).limit(1)
 
 
+def longest_tenure_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone who shares the earliest readable hire date, each employee once."""
+    people = unique_employees(spark, tables_dir).select("emp_id", "name", "hire_date")
+    first = people.agg(F.min(hire_day()).alias("first_day"))  # one row
+    return people.join(F.broadcast(first), hire_day() == F.col("first_day")).select("emp_id", "name", "hire_date")
+
+
+def department_salary_bands(spark: SparkSession, tables_dir: str, width: int = 10_000) -> DataFrame:
+    """Employees per department and salary band; a band starts at a multiple of ``width``."""
+    band = (F.floor(F.col("salary") / width) * width).cast("bigint")
+    return unique_employees(spark, tables_dir).groupBy("dept_id", band.alias("band_start")) \
+        .agg(F.count(F.lit(1)).alias("employees"))
+
+
 def salary_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All employees in one total order (salary descending, NULLs last, then ``emp_id``) with their
     1-based position."""
@@ -375,6 +389,13 @@ def masked_employees(df: DataFrame) -> DataFrame:
     return df.withColumns({"email": mask_email_expr("email"), "mobile": mask_middle("mobile", 2, True)})
 
 
+def mask_contacts_side_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract with masked contacts beside the originals (``newemail``, ``newmobile``), for checking the
+    masks before publishing."""
+    return employees(spark, tables_dir).withColumns(
+        {"newemail": mask_email_expr("email"), "newmobile": mask_middle("mobile", 2, True)})
+
+
 def mask_employee_contacts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish the extract with contacts masked to ``target`` (replacing it; default: a new folder under
     the shared folder) and return the published table.  Only masked values are written."""
@@ -523,6 +544,10 @@ MEDIAN_SALARY_ROWS_SQL = _UNIQUE + """
 SELECT dept_id, emp_id, salary FROM p WHERE pos * 2 >= n AND pos * 2 <= n + 2"""
 LONGEST_TENURE_EMPLOYEE_SQL = f"""
 SELECT emp_id, name, hire_date FROM employees ORDER BY {_HIRE_DAY} NULLS LAST, emp_id LIMIT 1"""
+LONGEST_TENURE_WITH_TIES_SQL = _UNIQUE + f"""
+SELECT emp_id, name, hire_date FROM e WHERE {_HIRE_DAY} = (SELECT min({_HIRE_DAY}) FROM e)"""
+DEPARTMENT_SALARY_BANDS_SQL = _UNIQUE + """
+SELECT dept_id, salary - ((salary % 10000) + 10000) % 10000 AS band_start, count(*) AS employees FROM e GROUP BY 1, 2"""
 SALARY_SORTED_EXPORT_SQL = _UNIQUE + """
 SELECT row_number() OVER (ORDER BY salary DESC NULLS LAST, emp_id) AS position, emp_id, name, salary FROM e"""
 DEDUP_EMAILS_KEEP_LOWEST_SQL = _UNIQUE + """
@@ -563,6 +588,9 @@ _MASKED_MOBILE = MASK_PHONE_KEEP2_SQL.split("SELECT emp_id, mobile, ", 1)[1].spl
 MASK_EMPLOYEE_CONTACTS_SQL = f"""
 SELECT emp_id, name, {_MASKED_EMAIL} AS email, {_MASKED_MOBILE} AS mobile, city, salary, age, dept_id, manager_id,
        hire_date, skills FROM employees"""
+MASK_CONTACTS_SIDE_BY_SIDE_SQL = f"""
+SELECT emp_id, name, email, mobile, city, salary, age, dept_id, manager_id, hire_date, skills,
+       {_MASKED_EMAIL} AS newemail, {_MASKED_MOBILE} AS newmobile FROM employees"""
 DEDUP_AND_MASK_CONTACTS_SQL = _UNIQUE + f"""
 SELECT emp_id, name, {_MASKED_EMAIL} AS masked_email, {_MASKED_MOBILE} AS masked_mobile
 FROM e WHERE emp_id IN (SELECT min(emp_id) FROM e GROUP BY email)"""

@@ -475,7 +475,7 @@ def price_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     priced = rows.select(
         F.col("file_path").alias("source_file"),
         integer("order_id").alias("order_id"),
-        parse_timestamp(strip_unicode(cell("order_date"))).alias("order_date"),
+        parse_timestamp(cell("order_date")).alias("order_date"),
         cell("ship_mode").alias("ship_mode"),
         cell("_region_").alias("_region_"),
         cell("product_code").alias("product_code"),
@@ -557,8 +557,8 @@ WITH f AS (SELECT file_path, max(CASE WHEN line_no = 1 THEN line END) AS first_l
            GROUP BY file_path),
 s AS (SELECT file_path, first_line,
              CASE WHEN strpos(coalesce(first_line, ''), chr(9)) > 0 THEN chr(9) ELSE ',' END AS sep FROM f)"""
-_DUCK_SPLIT = ("CASE WHEN {sep} = ',' THEN regexp_extract_all({x}, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1) "
-               "ELSE regexp_extract_all({x}, '(?:^|\\t)(\"(?:[^\"]|\"\")*\"|[^\\t]*)', 1) END")
+_DUCK_SPLIT = ("CASE WHEN {sep} = ',' THEN regexp_extract_all(',' || {x}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1) "
+               "ELSE regexp_extract_all(chr(9) || {x}, '\\t(\"(?:[^\"]|\"\")*\"|[^\\t]*)', 1) END")
 _DUCK_UNQUOTE = ("CASE WHEN length({v}) >= 2 AND starts_with({v}, '\"') AND ends_with({v}, '\"') "
                  "THEN replace(substr({v}, 2, length({v}) - 2), '\"\"', '\"') ELSE {v} END")
 _DUCK_CELLS = _DUCK_FILES + """,
@@ -730,7 +730,7 @@ d AS (SELECT h.file_path, h.names, list_transform(""" + _DUCK_SPLIT.format(sep="
       FROM h JOIN landing_lines l ON l.file_path = h.file_path WHERE l.line_no > h.header_no AND l.line <> ''),
 ok AS (SELECT file_path FROM d GROUP BY file_path HAVING max(len(fields)) <= max(len(names))),
 p AS (SELECT d.file_path AS source_file, """ + _duck_integer("order_id") + """ AS order_id,
-             """ + _DUCK_PARSE.format(v=_duck_trim(_duck_cell("order_date"))) + """ AS order_date,
+             """ + _DUCK_PARSE.format(v=_duck_cell("order_date")) + """ AS order_date,
              """ + _duck_cell("ship_mode") + """ AS ship_mode, """ + _duck_cell("_region_") + """ AS _region_,
              """ + _duck_cell("product_code") + """ AS product_code, """ + _duck_integer("quantity") + """ AS quantity,
              """ + _duck_cell("notes") + """ AS notes,

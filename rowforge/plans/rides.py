@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowforge.operators.aggregates import conditional_ratio
 from rowforge.operators.keys import semi_join
-from rowforge.sources.tables import read_table
+from rowforge.sources.tables import inline_table, read_table
 
 DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2024-03-31"
@@ -24,6 +24,16 @@ def rides_in_date_range(spark: SparkSession, tables_dir: str, start: str = DEFAU
                                                                        F.lit(end).cast("date")))
 
 
+CANCELLING_PARTIES = [("completed", "nobody"), ("cancelled_by_driver", "driver"), ("cancelled_by_client", "client")]
+
+
+def rides_by_cancelling_party(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per city and cancelling party; statuses outside the lookup table drop out."""
+    counts = rides(spark, tables_dir).groupBy("city_id", "status").agg(F.count(F.lit(1)).alias("rides"))
+    parties = inline_table(spark, CANCELLING_PARTIES, "status string, cancelled_by string")
+    return counts.join(parties, "status").select("city_id", "cancelled_by", "rides")
+
+
 def eligible_rides(rides_df: DataFrame, users: DataFrame) -> DataFrame:
     """Rides whose client and driver both match a user whose ``banned`` is exactly ``No`` (roles are not
     checked).  Each party is a semi-join against the unbanned ids, so users never multiply rides."""
@@ -76,6 +86,10 @@ def driver_cancellation_share(spark: SparkSession, tables_dir: str) -> DataFrame
 _ROUND = "floor((200 * {n} + {d}) / (2 * {d})) / 100.0"
 
 RIDES_IN_DATE_RANGE_SQL = "SELECT * FROM rides WHERE request_at BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"
+RIDES_BY_CANCELLING_PARTY_SQL = """
+SELECT city_id, cancelled_by, count(*) AS rides FROM rides
+JOIN (VALUES ('completed', 'nobody'), ('cancelled_by_driver', 'driver'), ('cancelled_by_client', 'client'))
+     AS p(status, cancelled_by) USING (status) GROUP BY 1, 2"""
 CANCELLATION_RATE_SQL = """
 WITH ok AS (SELECT users_id FROM ride_users WHERE banned = 'No'),
 r AS (SELECT request_at AS day, status FROM rides

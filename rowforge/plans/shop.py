@@ -54,6 +54,20 @@ def latest_order_per_shopper(spark: SparkSession, tables_dir: str) -> DataFrame:
     return picked.select(*[F.col(f"o.{c}").alias(c) for c in ["customer_id", "order_id", "order_date", "order_amount"]])
 
 
+def first_seen_per_shopper(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shopper's earliest order date, the base of first-order cohorts; NULL is one group."""
+    return purchases(spark, tables_dir).groupBy("customer_id").agg(F.min(order_day()).alias("first_order"))
+
+
+def consecutive_order_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers who ordered on three consecutive days.  Each ordering day counts for itself and the two
+    days before it; a day that gets all three starts such a run."""
+    days = purchases(spark, tables_dir).select("customer_id", order_day().alias("day")).dropna().distinct()
+    starts = days.select("customer_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(2)),
+                                                              lambda back: F.date_sub("day", back))).alias("start"))
+    return starts.groupBy("customer_id", "start").count().filter("count = 3").select("customer_id").distinct()
+
+
 def latest_order_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The single most recent order: latest date, ties to the smallest id, undated rows last.  A top-1
     that keeps one row per partition."""
@@ -100,6 +114,12 @@ SELECT DISTINCT customer_id, order_id, order_date, order_amount FROM r WHERE a =
 LATEST_ORDER_PER_SHOPPER_SQL = f"""
 SELECT customer_id, order_id, order_date, order_amount FROM purchases
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {_DAY} DESC NULLS LAST, order_id DESC) = 1"""
+FIRST_SEEN_PER_SHOPPER_SQL = """
+SELECT customer_id, min(try_cast(try_strptime(order_date, '%Y-%m-%d') AS DATE)) AS first_order FROM purchases GROUP BY 1"""
+CONSECUTIVE_ORDER_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) AS day FROM purchases)
+SELECT DISTINCT a.customer_id FROM d a JOIN d b ON a.customer_id = b.customer_id AND b.day = a.day + 1
+JOIN d c ON a.customer_id = c.customer_id AND c.day = a.day + 2"""
 LATEST_ORDER_OVERALL_SQL = f"""
 SELECT order_id, customer_id, order_date, order_amount FROM purchases
 ORDER BY {_DAY} DESC NULLS LAST, order_id LIMIT 1"""

@@ -7,8 +7,11 @@ checks every value of every column, instead of Spark's sampling-based ``inferSch
 
 from __future__ import annotations
 
+import warnings
+from collections import Counter
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +54,16 @@ def read_delimited(spark: SparkSession, path: str, sep: str | None = None,
 
 def infer_types(df: DataFrame) -> dict[str, str]:
     """The type each text column calls for: ``bigint`` when every non-NULL value is an integer, else
-    ``double`` when every one is a plain decimal number, else ``string`` (also when all are NULL).  One
-    aggregate over the table; only one row of flags reaches the driver."""
+    ``double`` when every one is a plain decimal number, else ``string`` (also when all are NULL, or when
+    whole numbers are too long for a bigint and would lose digits).  One aggregate over the table; only one
+    row of flags reaches the driver."""
     if not df.columns:
         return {}
     aggs = []
     for i, c in enumerate(df.columns):
         v = F.col(_q(c))
         aggs += [F.count(v).alias(f"n{i}"), F.bool_and(v.isNull() | is_integer_text(v)).alias(f"i{i}"),
+                 F.bool_and(v.isNull() | strip_unicode(v).try_cast("bigint").isNotNull()).alias(f"f{i}"),
                  F.bool_and(v.isNull() | is_decimal_text(v)).alias(f"d{i}")]
     flags = df.agg(*aggs).first()
     types = {}
@@ -66,7 +71,7 @@ def infer_types(df: DataFrame) -> dict[str, str]:
         if not flags[f"n{i}"]:
             types[c] = "string"
         elif flags[f"i{i}"]:
-            types[c] = "bigint"
+            types[c] = "bigint" if flags[f"f{i}"] else "string"
         elif flags[f"d{i}"]:
             types[c] = "double"
         else:
@@ -93,10 +98,16 @@ def list_table_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Each ``.csv``/``.txt`` file of ``folder`` as a text table keyed by its cleaned table name; a missing
-    or empty folder gives no tables.  Files whose names clean to the same table are left out."""
+    or empty folder gives no tables.  Files whose names clean to the same table, or to nothing, are left out
+    with a warning that names them."""
     try:
         files = [(r["path"], r["table_name"]) for r in list_table_files(spark, folder).collect()]
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
-    names = [t for _, t in files]
-    return {t: read_delimited(spark, p) for p, t in files if t and names.count(t) == 1}
+    names = Counter(t for _, t in files)
+    unclear = sorted(p for p, t in files if not t or names[t] > 1)
+    if unclear:
+        warnings.warn(f"files without a table name of their own were not read: {', '.join(unclear)}", stacklevel=2)
+    return {t: read_delimited(spark, p) for p, t in files if t and names[t] == 1}

@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowforge.functions.text import clean_table_name
+from rowforge.operators.keys import join_back
 
-# One field per match: group 1 is either a quoted field (closed right before a separator or the end) or
-# the plain text up to the next separator.  Possessive loops keep the matcher from recursing once per
-# character, so cells thousands of characters long are safe.
+# One field per match, for a line with a separator put in front: every match consumes one separator, so empty
+# first, middle and last fields count alike.  Group 1 is either a quoted field (closed right before a separator
+# or the end) or the plain text up to the next separator.  Possessive loops keep the matcher from recursing
+# once per character, so cells thousands of characters long are safe.
 FIELD_PATTERNS = {
-    ",": r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)',
-    "\t": r'(?:^|\t)("[^"]*+(?:""[^"]*+)*+"(?=\t|$)|[^\t]*+)',
+    ",": r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)',
+    "\t": r'\t("[^"]*+(?:""[^"]*+)*+"(?=\t|\z)|[^\t]*+)',
 }
 
 TABLE_SUFFIXES = (".csv", ".txt")
@@ -39,8 +41,9 @@ def separator_of(first_line: Column) -> Column:
 
 def split_fields(line: Column, separator: Column) -> Column:
     """``array<string>`` of the fields of ``line``, quotes removed from quoted fields."""
-    raw = F.when(separator == "\t", F.regexp_extract_all(line, F.lit(FIELD_PATTERNS["\t"]), 1)) \
-        .otherwise(F.regexp_extract_all(line, F.lit(FIELD_PATTERNS[","]), 1))
+    fields = {sep: F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
+              for sep, pattern in FIELD_PATTERNS.items()}
+    raw = F.when(separator == "\t", fields["\t"]).otherwise(fields[","])
 
     def unquote(field: Column) -> Column:
         quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -95,7 +98,9 @@ def data_lines(lines: DataFrame, files: DataFrame, header: str = "line1") -> Dat
     else:
         facts = files.filter(F.col("header_fields").isNotNull()).select(
             "file_path", "separator", "header_fields", F.col("header_line_no").alias("__hdr"))
-    body = lines.filter(F.col("line") != "").join(facts, "file_path") \
+    # The facts come from an aggregate on the path; joining null-safely makes both sides shuffle, which lets
+    # adaptive execution split the lines of a huge file.
+    body = join_back(lines.filter(F.col("line") != ""), facts, ["file_path"]) \
         .filter(F.col("line_no") > F.col("__hdr"))
     return body.select("file_path", "line_no", split_fields(F.col("line"), F.col("separator")).alias("fields"),
                        "header_fields")
@@ -175,7 +180,7 @@ def read_landing_folder(spark: SparkSession, folder: str, path_root: str | None
     if not listed:
         return spark.createDataFrame([], schema)
     shared_dir(spark)
-    raw = spark.read.option("recursiveFileLookup", True).text(folder)
+    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
     # The metadata path is a URI: percent-decode it (keeping a literal '+') to get the file's name back.
     uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     tagged = raw.select(uri.alias("__uri"), F.col("_metadata.file_block_start")

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowforge.sources.tables import read_if_exists
+
 
 def _with_type_metadata(df: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     return df.select(*[
@@ -53,11 +55,9 @@ def append_table(df: DataFrame, target, check_schema: bool = True) -> None:
     column names and types must equal the table's."""
     spark = df.sparkSession
     if check_schema and isinstance(target, str) and not target.startswith("jdbc:"):
-        try:
-            existing = spark.read.parquet(target).schema
-        except Exception:
-            existing = None
-        if existing is not None:
+        table = read_if_exists(spark.read, target)
+        if table is not None:
+            existing = table.schema
             mine = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
             theirs = [(f.name, f.dataType.simpleString()) for f in existing.fields]
             if mine != theirs:

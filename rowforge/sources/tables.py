@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,6 +18,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_exists(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet data under ``path``, or None when nothing has been written there yet.  Any other error is
+    raised: taking it for an empty table would repeat or lose rows."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def inline_table(spark: SparkSession, rows: Sequence, schema) -> DataFrame:
     """A small table from literal rows (tuples, dicts) and an explicit schema, e.g. a status-label lookup."""
     return spark.createDataFrame(list(rows), schema)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowforge.operators.keys import join_back, semi_join
+from rowforge.sources.tables import read_if_exists
 
 
 def read_day_partitions(spark: SparkSession, root: str, column: str, first: dt.date, last: dt.date,
@@ -31,16 +32,13 @@ def read_day_partitions(spark: SparkSession, root: str, column: str, first: dt.d
     the listing grows with the days asked for, not with the table's history.  None when none exist."""
     days = [(first + dt.timedelta(days=d)).isoformat() for d in range((last - first).days + 1)]
     pattern = f"{root}/{column}={{{','.join(days)}}}"
-    try:
-        return spark.read.schema(schema).option("basePath", root).parquet(pattern)
-    except Exception:
-        return None
+    return read_if_exists(spark.read.schema(schema).option("basePath", root), pattern)
 
 
 def write_batch_partitions(df: DataFrame, root: str, day_column: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``<day>/batch_id=<id>`` partitions, replacing only the partitions
-    this batch writes: a replayed batch overwrites its own output and nothing else."""
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(day_column).write.mode("overwrite") \
+    this batch writes (a large day is written by several tasks): a replayed batch overwrites its own output and nothing else."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", day_column).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(day_column, "batch_id").parquet(root)
 
 
@@ -134,10 +132,7 @@ def read_month_partitions(spark: SparkSession, root: str, first: dt.date, last:
     """Read only the ``month=<first day of month>`` partitions of ``root`` covering ``first`` to ``last``.
     None when none exist."""
     pattern = f"{root}/month={{{','.join(_months(first, last))}}}"
-    try:
-        return spark.read.schema(schema).option("basePath", root).parquet(pattern)
-    except Exception:
-        return None
+    return read_if_exists(spark.read.schema(schema).option("basePath", root), pattern)
 
 
 class DailyActivityRollup:

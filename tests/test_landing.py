@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
@@ -36,10 +37,20 @@ def _lines(spark, files=FILES):
 
 
 def test_split_fields_quotes_and_separators(spark):
-    df = spark.createDataFrame([('a,"b,c","d ""q""",', ","), ('x\t"y\tz"\tw', "\t"), ("", ","), ("p,,q", ",")],
-                               "line string, sep string")
+    df = spark.createDataFrame([('a,"b,c","d ""q""",', ","), ('x\t"y\tz"\tw', "\t"), ("", ","), ("p,,q", ","),
+                                (",a,b", ","), ("\t\ta", "\t"), (",", ","), (',"x,y",', ",")], "line string, sep string")
     got = [r[0] for r in df.select(split_fields(F.col("line"), F.col("sep"))).collect()]
-    assert got == [["a", "b,c", 'd "q"', ""], ["x", "y\tz", "w"], [""], ["p", "", "q"]]
+    assert got == [["a", "b,c", 'd "q"', ""], ["x", "y\tz", "w"], [""], ["p", "", "q"],
+                   ["", "a", "b"], ["", "", "a"], ["", ""], ["", "x,y", ""]]
+
+
+def test_all_landing_lines_split_like_the_csv_module(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet").filter("line != ''")
+    sep = F.when(F.instr("line", "\t") > 0, F.lit("\t")).otherwise(F.lit(","))
+    rows = lines.select("line", sep.alias("sep"), split_fields(F.col("line"), sep).alias("fields")).collect()
+    assert any(r["line"].startswith(r["sep"]) for r in rows)
+    for row in rows:
+        assert row["fields"] == next(csv.reader([row["line"]], delimiter=row["sep"])), row["line"][:100]
 
 
 def test_files_separator_and_names(spark):
