@@ -4,7 +4,7 @@ A document is the set of its distinct five-word shingles.  Two documents are lin
 by at least 80 % of their union; linked documents and everything reachable from them form a component.
 
 1. Documents with equal sets are one class; from here on only classes count.
-2. A first filter publishes the quarter of each class's shingles with the smallest hashes.  Linked classes
+2. A first filter publishes the three tenths of each class's shingles with the smallest hashes.  Linked classes
    share a known number of these, so a class that shares fewer with all others together is done.
 3. For the classes that are left, shingles are ordered from rare to frequent.  Linked classes have a common
    shingle in their prefixes, the first fifth of that order.  Classes with the same size and prefix are one
@@ -51,7 +51,7 @@ def published(size: int) -> int:
 
 def in_common(size: int) -> int:
     """How many published hashes a class of this size shares with every linked class that isn't smaller."""
-    return max(1, size // 20)
+    return max(1, size // 10)
 
 
 def describe(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -100,12 +100,12 @@ def _possible(texts: DataFrame) -> DataFrame:
     return (_shingle_rows(texts, whole=False)
             .withColumn("shared", F.min("class").over(same) != F.max("class").over(same)).filter("shared")
             .groupBy("class", "size").agg(F.count_distinct("shingle").alias("shared"))
-            .filter(F.col("shared") >= F.greatest(F.lit(1), F.floor(partner / 20))).select("class"))
+            .filter(F.col("shared") >= F.greatest(F.lit(1), F.floor(partner / 10))).select("class"))
 
 
 def _ordered(texts: DataFrame) -> DataFrame:
     """Per class: its ``size`` and its ``common`` shingles (those of several classes), from rare to frequent."""
-    rows = _shingle_rows(texts, whole=True).distinct()
+    rows = _shingle_rows(texts, whole=True).repartition("shingle").distinct()  # one shuffle serves the window too
     # One list per document, of its own shingles.
     return (rows.withColumn("classes", F.count("*").over(Window.partitionBy("shingle"))).filter("classes > 1")
             .groupBy("class", "size").agg(F.sort_array(F.collect_list(F.struct("classes", "shingle"))).alias("common"))
