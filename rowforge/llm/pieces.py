@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 KNOWN_WORDS = 500_000  # per task; kept from batch to batch and dropped when there are more
+TEXTS = 500  # encoded together; their words are in memory at once
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 _WORD = re.compile(f"{MARK}*(?:[{_LETTERS}]+|[^{MARK}{_LETTERS}]+)|{MARK}+")
 
@@ -158,8 +159,8 @@ def encode(documents: DataFrame, coder: PieceCoder, id_column: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[int]] = {}
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
                 texts = part.column(1).to_pylist()
                 encoded = encode_texts(texts, coder, known)
                 restored = [ids is None or coder.decode(ids.tolist()) == text.replace(MARK, " ")
