@@ -6,8 +6,10 @@ words are matched by hash between items and documents.  Where placeholders stand
 are compared: a copy may have new values, but the same value of the item must always have become the same
 value of the document.
 
-A document holds an item when matching runs cover at least 13 of the item's words or 60 % of them.  Runs
-with more placeholders than words count for nothing.  The hashes of the item runs are handed to all tasks in
+A document holds an item when matching runs cover at least 13 of the item's words or 60 % of them.  Runs that
+stand at the same distance in both texts are one copy and judged alone, so a document may hold several copies
+with values of their own.  Copies with words put in or left out fall apart into several distances; therefore
+all runs together are judged as well.  Runs with more placeholders than words count for nothing.  The hashes of the item runs are handed to all tasks in
 blocks of bounded size; a larger benchmark takes more passes.
 
 NULL and empty texts, and items with fewer than eight words, match nothing.  Rows with a NULL id are left
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.llm.wordhash import Words, hashed_words, window_hashes
@@ -95,7 +97,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
                item_column: str = "item_id", item_text: str = "text", block_runs: int = BLOCK_RUNS) -> DataFrame:
     """Pairs of a document and an item it holds, with ``covered`` words, ``item_words`` and ``new_values``.
 
-    ``new_values`` counts the placeholders whose value differs from the item's.
+    ``new_values`` counts the values that differ from the item's, in the copy that covers most of it.
     """
     spark = documents.sparkSession
     rows = lambda frame, key, text: frame.select(F.col(key).alias("id"), F.col(text).alias("text")).filter("id is not null")
@@ -112,18 +114,31 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
         hits.write.mode("append").parquet(hits_path)
     hits = spark.read.schema(hits.schema).parquet(hits_path)
 
-    met = hits.select("id", "run", F.col("slots").alias("values")).distinct().join(
+    met = hits.select("id", "run", F.col("place").alias("at"), F.col("slots").alias("values")).join(
         items.select("run", F.col("id").alias("item"), "place", "slots", "words"), "run")
-    pairs = met.groupBy("id", "item").agg(
+    copies = met.groupBy("id", "item", F.col("at") - F.col("place")).agg(
         F.max("words").alias("item_words"),
         F.collect_set("place").alias("places"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values")))).alias("changes"))
+    united = lambda lists: F.array_distinct(F.flatten(F.collect_set(lists)))
+    pairs = copies.withColumn("copy", _held()).groupBy("id", "item").agg(
+        F.max("item_words").alias("item_words"), united("places").alias("places"), united("changes").alias("changes"),
+        F.max("copy").alias("copy"))
+    return (pairs.withColumn("held", F.coalesce("copy", _held())).filter("held is not null")
+            .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "held.covered", "item_words",
+                    (-F.col("held.fewer_values")).alias("new_values")))
+
+
+def _held() -> Column:
+    """What matching ``places`` and ``changes`` of values amount to: NULL unless they make a copy.
+
+    The words ``covered`` and, below zero, the number of new values; so the greatest is the closest copy.
+    """
     covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + RUN_WORDS - 1)))))
     steady = F.size("changes") == F.size(F.array_distinct(F.col("changes.slots")))
-    return (pairs.withColumn("covered", covered)
-            .filter(steady & ((F.col("covered") >= COVERED_WORDS) | (F.col("covered") >= COVERED_SHARE * F.col("item_words"))))
-            .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "covered", "item_words",
-                    F.size(F.filter("changes", lambda c: c["slots"] != c["values"])).alias("new_values")))
+    changed = F.size(F.filter("changes", lambda c: c["slots"] != c["values"]))
+    return F.when(steady & ((covered >= COVERED_WORDS) | (covered >= COVERED_SHARE * F.col("item_words"))),
+                  F.struct(covered.alias("covered"), (-changed).alias("fewer_values")))
 
 
 def keep_clean(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

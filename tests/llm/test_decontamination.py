@@ -15,12 +15,14 @@ def test_new_values_must_be_consistent(spark):
         (3, ITEM.replace("Anna is", "Oscar is").replace("Anna and", "Maria and")),  # one name became two
         (4, "A baker sells bread. How many rolls does he like?"), (5, None), (6, ""), (None, ITEM),
         (7, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20"), (8, "word " * 100_000 + ITEM.upper().lower()), (9, ITEM), (9, ITEM),
+        (10, ITEM.replace("12", "45") + " " + ITEM.replace("12", "50") + " " + ITEM.replace("Anna", "Maria")),  # three copies
+        (11, ITEM.replace("every morning", "in the early morning")),
     ]
     items = [(0, ITEM), (1, None), (2, "short one"), (3, "11 12 13 14 15 16 17 18 19 20 21 22 23 24 25"), (None, ITEM)]
     documents = spark.createDataFrame([(*r, 0) for r in documents], "doc_id long, text string, covered int")
     items = spark.createDataFrame([(*r, "x") for r in items], "item_id long, text string, run string")
     found = {(r.doc_id, r.item_id): r.new_values for r in find_items(documents, items, block_runs=10).collect()}
-    assert {key: value for key, value in found.items() if key[0] != 8} == {(1, 0): 0, (2, 0): 3, (9, 0): 0}
+    assert {key: value for key, value in found.items() if key[0] != 8} == {(1, 0): 0, (2, 0): 3, (9, 0): 0, (10, 0): 1, (11, 0): 0}
     clean = keep_clean(documents, items)
     assert clean.columns == documents.columns
     assert {r.doc_id for r in clean.collect()} - {8} == {3, 4, 5, 6, 7, None}
