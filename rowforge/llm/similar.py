@@ -31,6 +31,7 @@ from rowforge.llm.wordhash import mix, shingle_sets
 from rowforge.session import run_dir
 
 SEEN_CLASSES = 500_000  # per task: how many classes are remembered to publish each only once
+SENT_ROWS = 1 << 18  # shingles handed over to Spark at a time
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -71,24 +72,32 @@ def describe(documents: DataFrame, id_column: str, text_column: str) -> DataFram
 def _shingle_rows(texts: DataFrame, whole: bool) -> DataFrame:
     """A row for every shingle (``whole``) or every published one: ``shingle``, ``class``, ``size``."""
 
+    def rows(parts: list[np.ndarray], classes: list[int], sizes: list[int]) -> pa.RecordBatch:
+        counts = [len(part) for part in parts]
+        return pa.record_batch([pa.array(np.concatenate(parts).view(np.int64)),
+                                pa.array(np.repeat(np.array(classes, dtype=np.int64), counts)),
+                                pa.array(np.repeat(np.array(sizes, dtype=np.int64), counts))],
+                               names=["shingle", "class", "size"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
-            parts, classes, sizes = [np.zeros(0, np.uint64)], [], []
-            for shingles in shingle_sets(batch.column(0)):
-                name = _signature(shingles)
-                if len(shingles) and name not in seen:
-                    seen.add(name)
-                    parts.append(shingles if whole else shingles[:published(len(shingles))])
-                    classes.append(name)
-                    sizes.append(len(shingles))
-            if len(seen) > SEEN_CLASSES:
+        parts, classes, sizes, held = [], [], [], 0
+        for shingles in (shingles for batch in batches for shingles in shingle_sets(batch.column(0))):
+            name = _signature(shingles)
+            if not len(shingles) or name in seen:
+                continue
+            if len(seen) >= SEEN_CLASSES:
                 seen.clear()
-            counts = [len(part) for part in parts[1:]]
-            yield pa.record_batch([pa.array(np.concatenate(parts).view(np.int64)),
-                                   pa.array(np.repeat(np.array(classes, dtype=np.int64), counts)),
-                                   pa.array(np.repeat(np.array(sizes, dtype=np.int64), counts))],
-                                  names=["shingle", "class", "size"])
+            seen.add(name)
+            parts.append(shingles if whole else shingles[:published(len(shingles))])
+            classes.append(name)
+            sizes.append(len(shingles))
+            held += len(parts[-1])
+            if held >= SENT_ROWS:
+                yield rows(parts, classes, sizes)
+                parts, classes, sizes, held = [], [], [], 0
+        if parts:
+            yield rows(parts, classes, sizes)
 
     return texts.mapInArrow(run, "shingle long, class long, size long")
 
