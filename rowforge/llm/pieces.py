@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,9 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowforge.llm.wordhash import slices, text_bytes
+
 MARK = "▁"
-KNOWN_WORDS = 500_000  # per task; kept from batch to batch and dropped when there are more
-TEXTS = 500  # encoded together; their words are in memory at once
+KNOWN_WORDS = 50_000  # per task; when there are more, only those of the texts at hand are kept
+KNOWN_BORDERS = 200_000  # between pieces, per task; forgotten when there are more
+TOGETHER = 1 << 19  # bytes of the texts encoded together, whose words are in memory at once
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 _WORD = re.compile(f"{MARK}*(?:[{_LETTERS}]+|[^{MARK}{_LETTERS}]+)|{MARK}+")
 
@@ -81,7 +86,9 @@ class PieceCoder:
         """Whether no merge crosses the border when ``left + right`` is encoded."""
         known = self._apart.get((left, right))
         if known is None:
-            known = self._apart[left, right] = self._stay_apart(left, right)
+            if len(self._apart) >= KNOWN_BORDERS:
+                self._apart.clear()
+            known = self._apart[sys.intern(left), sys.intern(right)] = self._stay_apart(left, right)
         return known
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -103,8 +110,8 @@ class PieceCoder:
                 start = next_start
                 right_rank, next_start, _ = next(rights, (never, "", ""))
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The ids of every distinct word, walking their trie depth first."""
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of every distinct word as 32-bit numbers, walking their trie depth first."""
         ids, apart, longest, known, found = self.ids, self.apart, self.longest, self._apart, {}
         before, states = "", [""]  # states[i]: the last piece of the encoding of the first i characters
         for word in sorted(words):
@@ -129,7 +136,7 @@ class PieceCoder:
                     pieces.append(ids[piece])
                 else:
                     pieces += [self.byte_ids[value] for value in reversed(piece.encode())]
-            found[word] = pieces[::-1]
+            found[word] = array("i", pieces[::-1]).tobytes()
             before = word
         return found
 
@@ -143,13 +150,16 @@ def _marked(text: str) -> str:
     return MARK + text.replace(" ", MARK) if text else ""
 
 
-def encode_texts(texts: list[str | None], coder: PieceCoder, known: dict[str, list[int]]) -> list[np.ndarray | None]:
+def encode_texts(texts: list[str | None], coder: PieceCoder, known: dict[str, bytes]) -> list[np.ndarray | None]:
     """The ids of every text.  ``known`` holds encoded words and is extended."""
     split = [None if text is None else _WORD.findall(_marked(text)) for text in texts]
+    distinct = set().union(*filter(None, split))
     if len(known) > KNOWN_WORDS:
+        recent = {word: known[word] for word in distinct if word in known}
         known.clear()
-    known.update(coder.encode_words({word for words in split if words for word in words}.difference(known)))
-    return [None if words is None else np.array([i for word in words for i in known[word]], dtype=np.int32)
+        known.update(recent)
+    known.update(coder.encode_words(distinct.difference(known)))
+    return [None if words is None else np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32)
             for words in split]
 
 
@@ -157,10 +167,10 @@ def encode(documents: DataFrame, coder: PieceCoder, id_column: str = "doc_id", t
     """Per document: id, ``piece_ids``, ``n_pieces`` and ``restored``, whether decoding gives the text back."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         for batch in batches:
-            for start in range(0, len(batch), TEXTS):
-                part = batch.slice(start, TEXTS)
+            for start, end in slices(text_bytes(batch.column(1))[1], TOGETHER):
+                part = batch.slice(start, end - start)
                 texts = part.column(1).to_pylist()
                 encoded = encode_texts(texts, coder, known)
                 restored = [ids is None or coder.decode(ids.tolist()) == text.replace(MARK, " ")
