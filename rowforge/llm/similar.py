@@ -32,6 +32,7 @@ from rowforge.session import run_dir
 
 SEEN_CLASSES = 500_000  # per task: how many classes are remembered to publish each only once
 SENT_ROWS = 1 << 18  # shingles handed over to Spark at a time
+BROADCAST_BYTES = 64 << 20  # ids up to this size go to the texts; beyond it, texts and ids are shuffled
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -41,6 +42,13 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _chosen(ids: DataFrame, name: str) -> DataFrame:
+    """The distinct ids, to join texts with: sent to every executor if their measured size allows it."""
+    ids = _stored(ids.distinct(), name)
+    size = ids.agg(F.sum(F.octet_length(F.col(ids.columns[0]).cast("string")) + 8)).first()[0] or 0
+    return F.broadcast(ids) if size <= BROADCAST_BYTES else ids
+
+
 def _signature(shingles: np.ndarray) -> int:
     return int(mix(shingles + np.uint64(1)).sum(dtype=np.uint64).view(np.int64))
 
@@ -212,7 +220,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                       .agg(F.min("id").alias("first_id"), F.count("*").alias("documents")), "classes")
     possible = _stored(_possible(texts.select("text")), "possible-classes")
     wanted = possible.join(classes, "class").select(F.col("first_id").alias("id"))
-    linked = class_components(texts.join(wanted.distinct(), "id", "left_semi").select("text"))
+    linked = class_components(texts.join(_chosen(wanted, "possible-ids"), "id", "left_semi").select("text"))
 
     placed = classes.join(linked.withColumnRenamed("node", "class"), "class", "left").filter(
         "documents > 1 or component is not null").withColumn("component", F.coalesce("component", "class"))
@@ -232,12 +240,11 @@ def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_colum
     """
     found = _stored(near_duplicates(documents, id_column, text_column), "near-duplicates")
     copies = found.filter(F.col("component_id") != F.col(id_column)).select(id_column)
-    repeated = _stored(found.filter("n_shingles > 0 and component_id is not null")
+    repeated = _chosen(found.filter("n_shingles > 0 and component_id is not null")
                        .groupBy(id_column, "n_shingles").count().filter("count > 1").select(id_column), "repeated-ids")
-    kept = documents.join(copies.distinct(), id_column, "left_anti").select(documents.columns)
+    kept = documents.join(_chosen(copies, "copies"), id_column, "left_anti").select(documents.columns)
     if repeated.isEmpty():
         return kept
-    repeated = repeated.distinct()
     return kept.join(repeated, id_column, "left_anti").select(documents.columns).unionByName(
         kept.join(repeated, id_column, "left_semi").select(documents.columns).dropDuplicates([id_column, text_column]))
 

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from rowforge.llm import similar
 from rowforge.llm.similar import components, document_components, keep_one_of_each, near_duplicates
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -59,7 +62,9 @@ def _made_up_rows():
     return rows
 
 
-def test_groups_of_near_copies(spark):
+@pytest.mark.parametrize("broadcast_bytes", [similar.BROADCAST_BYTES, 0])
+def test_groups_of_near_copies(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(similar, "BROADCAST_BYTES", broadcast_bytes)
     rows = _made_up_rows()
     rows += [(2000, None), (2001, ""), (2002, " \t"), (2003, "One"), (2004, "one"), (2005, "a b c d e"), (2006, "A B\nC d  e"),
              (2007, rows[0][1]), (2007, rows[0][1]), (None, rows[0][1]), (2008, "long text " * 20000)]
