@@ -181,13 +181,16 @@ class IngestResult:
 
 
 def file_plan(lines: DataFrame, claimed_names: DataFrame | None = None, files: DataFrame | None = None,
-              shape: DataFrame | None = None) -> DataFrame:
+              shape: DataFrame | None = None, arrivals: DataFrame | None = None) -> DataFrame:
     """Per file: whether it is a candidate, and for candidates whether it can load.
 
     A candidate fails with no non-empty line, a data row longer than its header, an empty table name, or a
     table name shared with another candidate (all sharers fail) or already ``claimed_names`` by earlier
     files.  Columns: ``file_path, table_name, status, rows, columns, reason, names``.  ``shape`` (data rows
     ``__rows`` and widest row ``__widest`` per file) is computed from the lines unless given.
+
+    With ``arrivals`` (``file_path``, ``arrived``) the earliest of several sharers keeps the name, as if it had
+    come alone, and only the later ones fail.
     """
     files = files if files is not None else landing_files(lines)
     if shape is None:
@@ -195,7 +198,13 @@ def file_plan(lines: DataFrame, claimed_names: DataFrame | None = None, files: D
         shape = body.groupBy("file_path").agg(F.count(F.lit(1)).alias("__rows"),
                                               F.max(F.size("fields")).alias("__widest"))
     facts = files.filter("is_candidate").join(shape, "file_path", "left")
-    sharers = facts.groupBy("table_name").agg(F.count(F.lit(1)).alias("__sharers"))
+    if arrivals is None:
+        shared = F.col("__sharers") > 1
+        sharers = facts.groupBy("table_name").agg(F.count(F.lit(1)).alias("__sharers"))
+    else:
+        shared = F.col("file_path") != F.col("__earliest.file_path")
+        facts = facts.join(arrivals, "file_path")
+        sharers = facts.groupBy("table_name").agg(F.min(F.struct("arrived", "file_path")).alias("__earliest"))
     facts = facts.join(sharers, "table_name")
     if claimed_names is not None:
         facts = facts.join(claimed_names.select(F.col("table_name"), F.lit(True).alias("__claimed")),
@@ -206,7 +215,7 @@ def file_plan(lines: DataFrame, claimed_names: DataFrame | None = None, files: D
     reason = F.when(F.col("header_fields").isNull(), "no non-empty line") \
         .when(F.coalesce(F.col("__widest"), F.lit(0)) > width, "row longer than header") \
         .when(F.col("table_name") == "", "empty table name") \
-        .when(F.col("__sharers") > 1, "table name shared by several files") \
+        .when(shared, "table name shared by several files") \
         .when(F.col("__claimed"), "table name claimed by an earlier file")
     loaded = reason.isNull()
     candidates = facts.select(
@@ -248,14 +257,15 @@ def stage_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     return body.select("file_path", "line_no", F.size("fields").alias("width"), cells.alias("cells"))
 
 
-def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None = None) -> IngestResult:
+def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None = None,
+                 arrivals: DataFrame | None = None) -> IngestResult:
     """Load every delimited file into its own cleaned, typed table under ``target`` (``<target>/<table>``,
     replacing an earlier table of that name) and report one status row per file.
 
     Cleaning: standard missing markers become NULL, short rows are padded with NULL, headers are
     normalised, cells cleaned, and columns named like dates or times parsed to ``timestamp_ntz``.  Text
     columns carry ``VARCHAR(255)`` or ``TEXT`` as their SQL type.  A file whose write fails is logged and
-    reported as failed; the others still load.
+    reported as failed; the others still load.  For ``claimed_names`` and ``arrivals`` see :func:`file_plan`.
     """
     spark = lines.sparkSession
     files = landing_files(lines)
@@ -267,7 +277,7 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     shape = staged_all.groupBy("file_path").agg(F.count(F.lit(1)).alias("__rows"),
                                                 F.max("width").alias("__widest"))
     # One row per file: the only thing collected, bounded by the number of files.
-    plan_rows = file_plan(lines, claimed_names, files, shape).collect()
+    plan_rows = file_plan(lines, claimed_names, files, shape, arrivals).collect()
     loaded_meta = [r for r in plan_rows if r["status"] == "loaded"]
     columns = {r["table_name"]: _column_names(r["names"]) for r in loaded_meta}
     path_of = {r["table_name"]: r["file_path"] for r in loaded_meta}

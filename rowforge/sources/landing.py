@@ -16,6 +16,8 @@ Quoted fields never span lines in this layout; files whose cells hold newlines n
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,7 +143,8 @@ def padded(fields: Column, width: Column) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
-def _relative(uri: Column, root: str) -> Column:
+def relative_path(uri: Column, root: str) -> Column:
+    """The path of a file below ``root``, with a leading slash."""
     root_path = root.split(":", 1)[1] if root.startswith("file:") else root
     path = F.regexp_replace(uri, r"^file:(//)?", "")
     return F.when(path.startswith(root_path), path.substr(F.lit(len(root_path) + 1), F.lit(1 << 30))).otherwise(path)
@@ -165,22 +168,31 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 def read_landing_folder(spark: SparkSession, folder: str, path_root: str | None = None) -> DataFrame:
     """Read every file under ``folder`` (recursively) as ``(file_path, line_no, line)`` rows.
 
+    ``file_path`` is the path relative to ``path_root`` (default: the parent of ``folder``) with a leading
+    slash.  See :func:`read_landing_files`.
+    """
+    root = path_root if path_root is not None else folder.rstrip("/").rsplit("/", 1)[0]
+    return read_landing_files(spark, list_files(spark, folder), root)
+
+
+def read_landing_files(spark: SparkSession, listed: list[tuple[str, int]], path_root: str) -> DataFrame:
+    """Read the ``listed`` files (path and size) as ``(file_path, line_no, line)`` rows.
+
     Files are read by Spark's splittable text reader, so one huge file is read by many tasks.  Line
     numbers are rebuilt exactly: each split's lines are numbered in read order, and a small table with one
     row per split -- its line count, cumulated over the earlier splits of the same file -- supplies the
     offset.  The numbered lines are checkpointed so the numbering is computed once.  A zero-byte file is
-    one empty line.  ``file_path`` is the path relative to ``path_root`` (default: the parent of
-    ``folder``) with a leading slash.
+    one empty line.
     """
     from rowforge.session import shared_dir
 
-    root = (path_root if path_root is not None else folder.rstrip("/").rsplit("/", 1)[0]).rstrip("/")
-    schema = "file_path string, line_no long, line string"
-    listed = list_files(spark, folder)
+    root = path_root.rstrip("/")
     if not listed:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "file_path string, line_no long, line string")
     shared_dir(spark)
-    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    # The reader takes patterns, so signs with a meaning in patterns are escaped.
+    paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path, _ in listed]
+    raw = spark.read.option("lineSep", "\n").text(paths)
     # The metadata path is a URI: percent-decode it (keeping a literal '+') to get the file's name back.
     uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     tagged = raw.select(uri.alias("__uri"), F.col("_metadata.file_block_start")
@@ -191,23 +203,10 @@ def read_landing_folder(spark: SparkSession, folder: str, path_root: str | None
     offsets = blocks.select("__uri", "__block", "__first",
                             F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
     lines = tagged.join(offsets, ["__uri", "__block"]).select(
-        _relative(F.col("__uri"), root).alias("file_path"),
+        relative_path(F.col("__uri"), root).alias("file_path"),
         (F.col("__offset") + F.col("__id") - F.col("__first") + 1).alias("line_no"), "line")
     empty = [(p, 1, "") for p, size in listed if size == 0]
     if empty:
         blanks = spark.createDataFrame(empty, "__uri string, line_no long, line string")
-        lines = lines.unionByName(blanks.select(_relative(F.col("__uri"), root).alias("file_path"), "line_no", "line"))
+        lines = lines.unionByName(blanks.select(relative_path(F.col("__uri"), root).alias("file_path"), "line_no", "line"))
     return lines
-
-
-def lines_from_texts(texts: DataFrame, root: str) -> DataFrame:
-    """Split whole-file texts ``(__uri, value)`` into physical lines keyed by root-relative path.
-
-    A newline ends a line, so a final newline does not start another (``'a\\nb\\n'`` is two lines and
-    ``'\\n'`` one empty line); text after the last newline is a last, unterminated line.
-    """
-    relative = _relative(F.col("__uri"), root)
-    pieces = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.col("value").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return texts.select(relative.alias("file_path"), F.posexplode(lines).alias("__pos", "line")) \
-        .select("file_path", (F.col("__pos") + 1).cast("long").alias("line_no"), "line")

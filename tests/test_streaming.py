@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowforge.plans.landing import loaded_table_path
@@ -90,16 +91,19 @@ def _drop(root, path, lines, stamp):
     os.utime(full, (stamp, stamp))
 
 
-def test_landing_ingest_earliest_name_wins_across_restarts(spark, scratch):
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_landing_ingest_earliest_name_wins_across_restarts(spark, scratch, files_per_batch):
     root = f"{scratch}/drop"
     args = (f"{root}/landing", f"{scratch}/tables", f"{scratch}/store", f"{scratch}/cp")
     _drop(root, "/landing/a/Sales 1.csv", ["Id,Sale Date", "1,2024-01-01", "2,junk"], 1_700_000_000)
     _drop(root, "/landing/a/readme.md", ["# notes"], 1_700_000_001)
-    query, ingestor = run_landing_ingest(spark, *args, path_root=root)
+    query, ingestor = run_landing_ingest(spark, *args, path_root=root, files_per_batch=files_per_batch)
     query.awaitTermination()
     _drop(root, "/landing/b/sales 1.txt", ["x", "1"], 1_700_000_002)
     _drop(root, "/landing/b/other.txt", ["Name", "kim"], 1_700_000_003)
-    query, ingestor = run_landing_ingest(spark, *args, path_root=root)
+    _drop(root, "/landing/a/Other.csv", ["Name", "lee"], 1_700_000_004)
+    _drop(root, "/landing/b/odd [1] 100%+.txt", ["Name", "max"], 1_700_000_005)
+    query, ingestor = run_landing_ingest(spark, *args, path_root=root, files_per_batch=files_per_batch)
     query.awaitTermination()
     status = {r["file_path"]: (r["table_name"], r["status"], r["rows"]) for r in ingestor.statuses(spark).collect()}
     assert status == {
@@ -107,6 +111,8 @@ def test_landing_ingest_earliest_name_wins_across_restarts(spark, scratch):
         "/landing/a/readme.md": (None, "skipped", None),
         "/landing/b/sales 1.txt": ("sales_1", "failed", None),
         "/landing/b/other.txt": ("other", "loaded", 1),
+        "/landing/a/Other.csv": ("other", "failed", None),
+        "/landing/b/odd [1] 100%+.txt": ("odd_1_100", "loaded", 1),
     }
     sales = spark.read.parquet(loaded_table_path(f"{scratch}/tables", "sales_1"))
     assert sorted(r["sale_date"] is None for r in sales.collect()) == [False, True]
