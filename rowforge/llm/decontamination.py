@@ -6,6 +6,10 @@ words are matched by hash between items and documents.  Where placeholders stand
 are compared: a copy may have new values, but the same value of the item must always have become the same
 value of the document.
 
+Capitals tell names from other words only where both texts use them alike.  So there is a second form of every
+text, in which names are words like all others; it finds copies in capitals or in small letters.  An item is
+held when either form covers enough of it.  All letters are case-folded, in both forms.
+
 A document holds an item when matching runs cover at least 13 of the item's words or 60 % of them.  Runs that
 stand at the same distance in both texts are one copy and judged alone, so a document may hold several copies
 with values of their own.  Copies with words put in or left out fall apart into several distances; therefore
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.wordhash import Words, hashed_words, window_hashes
+from rowforge.llm.wordhash import SLICE_BYTES, Words, hashed_words, slices, text_bytes, window_hashes
 from rowforge.session import run_dir
 
 RUN_WORDS = 8
@@ -43,28 +47,47 @@ _BETWEEN[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range
 _ENDS_SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?:\n\""])
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 _UNIT_HASHES = np.sort(next(hashed_words(pa.array([" ".join(UNITS)]), _BETWEEN)).hashes)
-_SCHEMA = "id {kind}, run long, place long, slots array<long>, words long"
+_FORMS = ((True, np.uint64(0)), (False, np.uint64(0x5851F42D4C957F2D)))  # with names or without, and what sets its runs apart
+_SCHEMA = "id {kind}, named boolean, run long, place long, slots array<long>, words long"
+
+
+def cased_words(column: pa.Array) -> Iterator[tuple[int, Words, Words]]:
+    """The words of every text as written and case-folded, slice by slice, with the slice's first row."""
+    # Folding makes a text at most three times as long and adds no word, so both sides stay one slice of equal words.
+    for first, last in slices(text_bytes(column)[1], SLICE_BYTES // 3):
+        part = column.slice(first, last - first)
+        folded = pa.array([text and text.casefold() for text in part.to_pylist()], pa.large_string())
+        yield first, next(hashed_words(part, _BETWEEN)), next(hashed_words(folded, _BETWEEN))
+
+
+def _capitalised(written: Words, folded: Words) -> np.ndarray:
+    """Whether folding changes a word's first letter, which has up to three bytes."""
+    lead, changed = written.text[written.starts], np.zeros(len(written.starts), dtype=bool)
+    for byte, least in enumerate((0, 0xC0, 0xE0)):
+        changed |= (lead >= least) & (written.text.take(written.starts + byte, mode="clip")
+                                      != folded.text.take(folded.starts + byte, mode="clip"))
+    return changed
 
 
-def template(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The words' hashes with placeholders in the place of numbers, units and names; and where those stand."""
-    initial = found.text[found.starts]
+def template(written: Words, folded: Words, named: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes with placeholders for numbers, units and, if ``named``, names; and where those stand."""
+    initial = written.text[written.starts]
     number = (initial >= ord("0")) & (initial <= ord("9"))
-    capital = (initial >= ord("A")) & (initial <= ord("Z"))
     opening = np.zeros(len(initial), dtype=bool)
-    opening[found.bounds[:-1][found.bounds[:-1] < len(initial)]] = True
-    opening[1:] |= _ENDS_SENTENCE[found.text[found.ends[:-1]]] | _ENDS_SENTENCE[found.text[found.starts[1:] - 1]]
-    unit = np.isin(found.hashes, _UNIT_HASHES) & np.concatenate(([False], number[:-1]))[:len(number)]
-    words = found.hashes.copy()
-    words[number], words[capital & ~opening], words[unit] = _NUMBER, _NAME, _UNIT
-    return words, number | (capital & ~opening) | unit
+    opening[written.bounds[:-1][written.bounds[:-1] < len(initial)]] = True
+    opening[1:] |= _ENDS_SENTENCE[written.text[written.ends[:-1]]] | _ENDS_SENTENCE[written.text[written.starts[1:] - 1]]
+    name = _capitalised(written, folded) & ~opening & named
+    unit = np.isin(folded.hashes, _UNIT_HASHES) & np.concatenate(([False], number[:-1]))
+    words = folded.hashes.copy()
+    words[number], words[name], words[unit] = _NUMBER, _NAME, _UNIT
+    return words, number | name | unit
 
 
 def template_runs(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """Runs of template words of (``id``, ``text``) rows: ``run`` (a hash), ``place``, ``slots`` and ``words``.
 
-    ``slots`` are the values behind the placeholders and ``words`` is the length of the text.  With ``wanted``
-    (sorted hashes), only runs among these are returned.
+    ``named`` tells the form, ``slots`` are the values behind the placeholders and ``words`` is the length of the
+    text.  With ``wanted`` (sorted hashes), only runs among these are returned.
     """
     sieve = np.zeros(1 << 22, dtype=bool)
     if wanted is not None:
@@ -72,23 +95,27 @@ def template_runs(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFra
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in hashed_words(batch.column(1), _BETWEEN):
-                words, slot = template(found)
-                runs = window_hashes(words, RUN_WORDS)
-                starts = np.arange(len(runs))
-                if wanted is not None:
-                    starts = starts[sieve[runs & np.uint64(len(sieve) - 1)]]
-                    starts = starts[np.isin(runs[starts], wanted)]
-                owner = np.searchsorted(found.bounds, starts, side="right") - 1
-                slots_before = np.concatenate(([0], np.cumsum(slot)))
-                keep = ((starts + RUN_WORDS <= found.bounds[owner + 1])
-                        & (2 * (slots_before[starts + RUN_WORDS] - slots_before[starts]) <= RUN_WORDS))
-                starts, owner = starts[keep], owner[keep]
-                values = [found.hashes[s:s + RUN_WORDS][slot[s:s + RUN_WORDS]].view(np.int64) for s in starts]
-                yield pa.record_batch([
-                    batch.column(0).take(pa.array(found.first + owner)), pa.array(runs[starts].view(np.int64)),
-                    pa.array(starts - found.bounds[owner]), pa.array(values, pa.list_(pa.int64())),
-                    pa.array(np.diff(found.bounds)[owner])], names=["id", "run", "place", "slots", "words"])
+            for first, written, folded in cased_words(batch.column(1)):
+                if not len(written.starts):
+                    continue
+                for named, mark in _FORMS:
+                    words, slot = template(written, folded, named)
+                    runs = window_hashes(words, RUN_WORDS) ^ mark
+                    starts = np.arange(len(runs))
+                    if wanted is not None:
+                        starts = starts[sieve[runs & np.uint64(len(sieve) - 1)]]
+                        starts = starts[np.isin(runs[starts], wanted)]
+                    owner = np.searchsorted(folded.bounds, starts, side="right") - 1
+                    slots_before = np.concatenate(([0], np.cumsum(slot)))
+                    keep = ((starts + RUN_WORDS <= folded.bounds[owner + 1])
+                            & (2 * (slots_before[starts + RUN_WORDS] - slots_before[starts]) <= RUN_WORDS))
+                    starts, owner = starts[keep], owner[keep]
+                    values = [folded.hashes[s:s + RUN_WORDS][slot[s:s + RUN_WORDS]].view(np.int64) for s in starts]
+                    yield pa.record_batch([
+                        batch.column(0).take(pa.array(first + owner)), pa.array(np.full(len(starts), named)),
+                        pa.array(runs[starts].view(np.int64)), pa.array(starts - folded.bounds[owner]),
+                        pa.array(values, pa.list_(pa.int64())), pa.array(np.diff(folded.bounds)[owner])],
+                        names=["id", "named", "run", "place", "slots", "words"])
 
     return texts.mapInArrow(find, _SCHEMA.format(kind=texts.schema["id"].dataType.simpleString()))
 
@@ -115,16 +142,17 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     hits = spark.read.schema(hits.schema).parquet(hits_path)
 
     met = hits.select("id", "run", F.col("place").alias("at"), F.col("slots").alias("values")).join(
-        items.select("run", F.col("id").alias("item"), "place", "slots", "words"), "run")
-    copies = met.groupBy("id", "item", F.col("at") - F.col("place")).agg(
+        items.select("run", F.col("id").alias("item"), "named", "place", "slots", "words"), "run")
+    copies = met.groupBy("id", "item", "named", F.col("at") - F.col("place")).agg(
         F.max("words").alias("item_words"),
         F.collect_set("place").alias("places"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values")))).alias("changes"))
     united = lambda lists: F.array_distinct(F.flatten(F.collect_set(lists)))
-    pairs = copies.withColumn("copy", _held()).groupBy("id", "item").agg(
+    pairs = copies.withColumn("copy", _held()).groupBy("id", "item", "named").agg(
         F.max("item_words").alias("item_words"), united("places").alias("places"), united("changes").alias("changes"),
         F.max("copy").alias("copy"))
     return (pairs.withColumn("held", F.coalesce("copy", _held())).filter("held is not null")
+            .groupBy("id", "item").agg(F.max("item_words").alias("item_words"), F.max("held").alias("held"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "held.covered", "item_words",
                     (-F.col("held.fewer_values")).alias("new_values")))
 

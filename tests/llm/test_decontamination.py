@@ -12,23 +12,32 @@ def test_new_values_must_be_consistent(spark):
     documents = [
         (1, "Something else first. " + ITEM + " And more behind it."),
         (2, ITEM.replace("12", "45").replace("Anna", "Maria").replace("7", "9")),
-        (3, ITEM.replace("Anna is", "Oscar is").replace("Anna and", "Maria and")),  # one name became two
+        (3, ITEM.replace("Anna is", "Oscar is").replace("Anna and", "Maria and")),  # 18 words in a row are the item's
         (4, "A baker sells bread. How many rolls does he like?"), (5, None), (6, ""), (None, ITEM),
         (7, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20"), (8, "word " * 100_000 + ITEM.upper().lower()), (9, ITEM), (9, ITEM),
         (10, ITEM.replace("12", "45") + " " + ITEM.replace("12", "50") + " " + ITEM.replace("Anna", "Maria")),  # three copies
         (11, ITEM.replace("every morning", "in the early morning")),
+        (12, ITEM.upper()), (13, ITEM.upper().replace("12", "45")),
     ]
     items = [(0, ITEM), (1, None), (2, "short one"), (3, "11 12 13 14 15 16 17 18 19 20 21 22 23 24 25"), (None, ITEM)]
     documents = spark.createDataFrame([(*r, 0) for r in documents], "doc_id long, text string, covered int")
     items = spark.createDataFrame([(*r, "x") for r in items], "item_id long, text string, run string")
     found = {(r.doc_id, r.item_id): r.new_values for r in find_items(documents, items, block_runs=10).collect()}
-    assert {key: value for key, value in found.items() if key[0] != 8} == {(1, 0): 0, (2, 0): 3, (9, 0): 0, (10, 0): 1, (11, 0): 0}
+    assert found == {(1, 0): 0, (2, 0): 3, (3, 0): 0, (8, 0): 0, (9, 0): 0, (10, 0): 1, (11, 0): 0, (12, 0): 0, (13, 0): 1}
     clean = keep_clean(documents, items)
     assert clean.columns == documents.columns
-    assert {r.doc_id for r in clean.collect()} - {8} == {3, 4, 5, 6, 7, None}
+    assert {r.doc_id for r in clean.collect()} == {4, 5, 6, 7, None}
     assert find_items(documents.limit(0), items).count() == 0 and find_items(documents, items.limit(0)).count() == 0
 
 
+def test_case_of_all_letters(spark):
+    item = "Où est né l'écrivain Émile Zola, et à quel âge a-t-il publié son premier roman à Paris? Weiß er die Größe?"
+    documents = spark.createDataFrame([(1, item.upper()), (2, item.lower()), (3, item.replace("Émile Zola", "Édith Piaf"))],
+                                      "doc_id long, text string")
+    found = find_items(documents, spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.covered == r.item_words for r in found} == {1: True, 2: True, 3: True}
+
+
 def test_documents(spark, sf001):
     words = lambda text: " ".join(re.findall(r"[^\W_]+", text or "")).lower()
     items = {r.item_id: words(r.text) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()}
