@@ -4,7 +4,8 @@ Texts are turned into templates: words are lower-cased and freed of punctuation,
 numbers, and names (capitalised words inside a sentence) become typed placeholders.  Runs of eight template
 words are matched by hash between items and documents.  Where placeholders stand, the values on both sides
 are compared: a copy may have new values, but the same value of the item must always have become the same
-value of the document.
+value of the document.  That is asked only of runs with new values; those with the item's own values count in
+any case, so a passage copied word for word is found whatever was changed around it.
 
 Capitals tell names from other words only where both texts use them alike.  So there is a second form of every
 text, in which names are words like all others; it finds copies in capitals or in small letters.  An item is
@@ -143,14 +144,16 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     met = hits.select("id", "run", F.col("place").alias("at"), F.col("slots").alias("values")).join(
         items.select("run", F.col("id").alias("item"), "named", "place", "slots", "words"), "run")
+    same = F.col("slots") == F.col("values")
     copies = met.groupBy("id", "item", "named", F.col("at") - F.col("place")).agg(
         F.max("words").alias("item_words"),
         F.collect_set("place").alias("places"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "values")))).alias("changes"))
+        F.collect_set(F.when(same, F.col("place"))).alias("same_places"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(~same, F.arrays_zip("slots", "values"))))).alias("changes"))
     united = lambda lists: F.array_distinct(F.flatten(F.collect_set(lists)))
     pairs = copies.withColumn("copy", _held()).groupBy("id", "item", "named").agg(
-        F.max("item_words").alias("item_words"), united("places").alias("places"), united("changes").alias("changes"),
-        F.max("copy").alias("copy"))
+        F.max("item_words").alias("item_words"), united("places").alias("places"),
+        united("same_places").alias("same_places"), united("changes").alias("changes"), F.max("copy").alias("copy"))
     return (pairs.withColumn("held", F.coalesce("copy", _held())).filter("held is not null")
             .groupBy("id", "item").agg(F.max("item_words").alias("item_words"), F.max("held").alias("held"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "held.covered", "item_words",
@@ -161,12 +164,17 @@ def _held() -> Column:
     """What matching ``places`` and ``changes`` of values amount to: NULL unless they make a copy.
 
     The words ``covered`` and, below zero, the number of new values; so the greatest is the closest copy.
+    ``same_places`` are those whose values are the item's; they can make a copy alone.
     """
-    covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + RUN_WORDS - 1)))))
-    steady = F.size("changes") == F.size(F.array_distinct(F.col("changes.slots")))
     changed = F.size(F.filter("changes", lambda c: c["slots"] != c["values"]))
-    return F.when(steady & ((covered >= COVERED_WORDS) | (covered >= COVERED_SHARE * F.col("item_words"))),
-                  F.struct(covered.alias("covered"), (-changed).alias("fewer_values")))
+    steady = F.size("changes") == F.size(F.array_distinct(F.col("changes.slots")))
+
+    def copy(places: str, new_values: Column) -> Column:
+        covered = F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + RUN_WORDS - 1)))))
+        return F.when((covered >= COVERED_WORDS) | (covered >= COVERED_SHARE * F.col("item_words")),
+                      F.struct(covered.alias("covered"), (-new_values).alias("fewer_values")))
+
+    return F.greatest(copy("same_places", F.lit(0)), F.when(steady, copy("places", changed)))
 
 
 def keep_clean(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

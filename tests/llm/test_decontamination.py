@@ -30,6 +30,19 @@ def test_new_values_must_be_consistent(spark):
     assert find_items(documents.limit(0), items).count() == 0 and find_items(documents, items.limit(0)).count() == 0
 
 
+def test_values_changed_in_one_place_only(spark):
+    item = "If 5 pens cost as much as 5 books and a box of ink, how much do all of them cost together when 5 pupils buy one each?"
+    first, second, third = (f"{n} {word}" for n, word in ((5, "pens"), (5, "books"), (5, "pupils")))
+    documents = [
+        (1, item.replace(first, "6 pens")),  # the rest is the item word for word
+        (2, item.replace(first, "6 pens").replace(second, "7 books").replace("how much", "what").replace(third, "8 pupils")),
+        (3, item.replace("5", "6")),
+    ]
+    found = find_items(spark.createDataFrame(documents, "doc_id long, text string"),
+                       spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.new_values for r in found} == {1: 0, 3: 1}
+
+
 def test_case_of_all_letters(spark):
     item = "Où est né l'écrivain Émile Zola, et à quel âge a-t-il publié son premier roman à Paris? Weiß er die Größe?"
     documents = spark.createDataFrame([(1, item.upper()), (2, item.lower()), (3, item.replace("Émile Zola", "Édith Piaf"))],
