@@ -1,8 +1,9 @@
 """Find benchmark items in training documents, re-parameterised copies included.
 
 Texts are turned into templates: words are lower-cased and freed of punctuation, and numbers, units after
-numbers, and names (capitalised words inside a sentence) become typed placeholders.  Runs of eight template
-words are matched by hash between items and documents.  Where placeholders stand, the values on both sides
+numbers, and names (capitalised words inside a sentence) become typed placeholders.  A number like 1,200.50 and
+a name of several words are one placeholder each, so a new value may have another number of words.  Runs of
+eight template words are matched by hash between items and documents.  Where placeholders stand, the values on both sides
 are compared: a copy may have new values, but the same value of the item must always have become the same
 value of the document.  That is asked only of runs with new values; those with the item's own values count in
 any case, so a passage copied word for word is found whatever was changed around it.
@@ -24,13 +25,14 @@ out of the report.  Documents that share an id are judged together, and so are i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm.wordhash import SLICE_BYTES, Words, hashed_words, slices, text_bytes, window_hashes
+from rowforge.llm.wordhash import SLICE_BYTES, Words, hashed_words, mix, slices, text_bytes, window_hashes
 from rowforge.session import run_dir
 
 RUN_WORDS = 8
@@ -45,11 +47,12 @@ UNITS = ("km m cm mm miles mile feet foot inches inch kg g mg pounds pound ounce
 _BETWEEN = np.ones(256, dtype=bool)
 _BETWEEN[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1),
           *range(128, 256)]] = False
+_IN_NUMBER = np.isin(np.arange(256), [ord(c) for c in ".,'"])
 _ENDS_SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?:\n\""])
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 _UNIT_HASHES = np.sort(next(hashed_words(pa.array([" ".join(UNITS)]), _BETWEEN)).hashes)
 _FORMS = ((True, np.uint64(0)), (False, np.uint64(0x5851F42D4C957F2D)))  # with names or without, and what sets its runs apart
-_SCHEMA = "id {kind}, named boolean, run long, place long, slots array<long>, words long"
+_SCHEMA = "id {kind}, named boolean, run long, place long, first long, last long, slots array<long>, words long"
 
 
 def cased_words(column: pa.Array) -> Iterator[tuple[int, Words, Words]]:
@@ -70,25 +73,49 @@ def _capitalised(written: Words, folded: Words) -> np.ndarray:
     return changed
 
 
-def template(written: Words, folded: Words, named: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The words' hashes with placeholders for numbers, units and, if ``named``, names; and where those stand."""
+class Template(NamedTuple):
+    """Template words of consecutive texts: ``words[bounds[i]:bounds[i + 1]]`` belong to text i.
+
+    ``words`` has placeholders where ``slot`` is set, and ``values`` has what stands there.  Template word j
+    begins with word ``begins[j]`` and ends before word ``begins[j + 1]``.
+    """
+
+    words: np.ndarray
+    slot: np.ndarray
+    values: np.ndarray
+    begins: np.ndarray
+    bounds: np.ndarray
+
+
+def template(written: Words, folded: Words, named: bool) -> Template:
+    """Put placeholders for numbers, units and, if ``named``, names; there must be a word at least."""
     initial = written.text[written.starts]
     number = (initial >= ord("0")) & (initial <= ord("9"))
-    opening = np.zeros(len(initial), dtype=bool)
-    opening[written.bounds[:-1][written.bounds[:-1] < len(initial)]] = True
+    text_begins = np.zeros(len(initial), dtype=bool)
+    text_begins[written.bounds[:-1][written.bounds[:-1] < len(initial)]] = True
+    opening = text_begins.copy()
     opening[1:] |= _ENDS_SENTENCE[written.text[written.ends[:-1]]] | _ENDS_SENTENCE[written.text[written.starts[1:] - 1]]
-    name = _capitalised(written, folded) & ~opening & named
+    name = _capitalised(written, folded) & ~opening & named & ~number
     unit = np.isin(folded.hashes, _UNIT_HASHES) & np.concatenate(([False], number[:-1]))
     words = folded.hashes.copy()
     words[number], words[name], words[unit] = _NUMBER, _NAME, _UNIT
-    return words, number | name | unit
+
+    goes_on = np.zeros(len(initial), dtype=bool)
+    goes_on[1:] = ((written.starts[1:] - written.ends[:-1] == 1) & ~text_begins[1:]
+                   & (number[1:] & number[:-1] & _IN_NUMBER[written.text[written.ends[:-1]]]
+                      | (words[1:] == _NAME) & (words[:-1] == _NAME) & ~_IN_NUMBER[written.text[written.ends[:-1]]]))
+    begins = np.flatnonzero(~goes_on)
+    part = np.arange(len(initial)) - np.repeat(begins, np.diff(np.append(begins, len(initial))))
+    values = np.add.reduceat(mix(folded.hashes + part.astype(np.uint64)), begins)
+    return Template(words[begins], (number | name | unit)[begins], values, np.append(begins, len(initial)),
+                    np.searchsorted(begins, written.bounds))
 
 
 def template_runs(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """Runs of template words of (``id``, ``text``) rows: ``run`` (a hash), ``place``, ``slots`` and ``words``.
 
-    ``named`` tells the form, ``slots`` are the values behind the placeholders and ``words`` is the length of the
-    text.  With ``wanted`` (sorted hashes), only runs among these are returned.
+    ``named`` tells the form, ``first`` and ``last`` are the words of the text that the run goes over, ``slots``
+    the values behind the placeholders and ``words`` is the length of the text.  With ``wanted`` (sorted hashes), only runs among these are returned.
     """
     sieve = np.zeros(1 << 22, dtype=bool)
     if wanted is not None:
@@ -100,23 +127,26 @@ def template_runs(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFra
                 if not len(written.starts):
                     continue
                 for named, mark in _FORMS:
-                    words, slot = template(written, folded, named)
-                    runs = window_hashes(words, RUN_WORDS) ^ mark
+                    line = template(written, folded, named)
+                    runs = window_hashes(line.words, RUN_WORDS) ^ mark
                     starts = np.arange(len(runs))
                     if wanted is not None:
                         starts = starts[sieve[runs & np.uint64(len(sieve) - 1)]]
                         starts = starts[np.isin(runs[starts], wanted)]
-                    owner = np.searchsorted(folded.bounds, starts, side="right") - 1
-                    slots_before = np.concatenate(([0], np.cumsum(slot)))
-                    keep = ((starts + RUN_WORDS <= folded.bounds[owner + 1])
+                    owner = np.searchsorted(line.bounds, starts, side="right") - 1
+                    slots_before = np.concatenate(([0], np.cumsum(line.slot)))
+                    keep = ((starts + RUN_WORDS <= line.bounds[owner + 1])
                             & (2 * (slots_before[starts + RUN_WORDS] - slots_before[starts]) <= RUN_WORDS))
                     starts, owner = starts[keep], owner[keep]
-                    values = [folded.hashes[s:s + RUN_WORDS][slot[s:s + RUN_WORDS]].view(np.int64) for s in starts]
+                    values = [line.values[s:s + RUN_WORDS][line.slot[s:s + RUN_WORDS]].view(np.int64) for s in starts]
+                    text_begins = written.bounds[owner]
                     yield pa.record_batch([
                         batch.column(0).take(pa.array(first + owner)), pa.array(np.full(len(starts), named)),
-                        pa.array(runs[starts].view(np.int64)), pa.array(starts - folded.bounds[owner]),
-                        pa.array(values, pa.list_(pa.int64())), pa.array(np.diff(folded.bounds)[owner])],
-                        names=["id", "named", "run", "place", "slots", "words"])
+                        pa.array(runs[starts].view(np.int64)), pa.array(starts - line.bounds[owner]),
+                        pa.array(line.begins[starts] - text_begins),
+                        pa.array(line.begins[starts + RUN_WORDS] - 1 - text_begins),
+                        pa.array(values, pa.list_(pa.int64())), pa.array(np.diff(written.bounds)[owner])],
+                        names=["id", "named", "run", "place", "first", "last", "slots", "words"])
 
     return texts.mapInArrow(find, _SCHEMA.format(kind=texts.schema["id"].dataType.simpleString()))
 
@@ -143,17 +173,18 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     hits = spark.read.schema(hits.schema).parquet(hits_path)
 
     met = hits.select("id", "run", F.col("place").alias("at"), F.col("slots").alias("values")).join(
-        items.select("run", F.col("id").alias("item"), "named", "place", "slots", "words"), "run")
+        items.select("run", F.col("id").alias("item"), "named", "place",
+                     F.struct("first", "last").alias("span"), "slots", "words"), "run")
     same = F.col("slots") == F.col("values")
     copies = met.groupBy("id", "item", "named", F.col("at") - F.col("place")).agg(
         F.max("words").alias("item_words"),
-        F.collect_set("place").alias("places"),
-        F.collect_set(F.when(same, F.col("place"))).alias("same_places"),
+        F.collect_set("span").alias("spans"),
+        F.collect_set(F.when(same, F.col("span"))).alias("same_spans"),
         F.array_distinct(F.flatten(F.collect_set(F.when(~same, F.arrays_zip("slots", "values"))))).alias("changes"))
     united = lambda lists: F.array_distinct(F.flatten(F.collect_set(lists)))
     pairs = copies.withColumn("copy", _held()).groupBy("id", "item", "named").agg(
-        F.max("item_words").alias("item_words"), united("places").alias("places"),
-        united("same_places").alias("same_places"), united("changes").alias("changes"), F.max("copy").alias("copy"))
+        F.max("item_words").alias("item_words"), united("spans").alias("spans"),
+        united("same_spans").alias("same_spans"), united("changes").alias("changes"), F.max("copy").alias("copy"))
     return (pairs.withColumn("held", F.coalesce("copy", _held())).filter("held is not null")
             .groupBy("id", "item").agg(F.max("item_words").alias("item_words"), F.max("held").alias("held"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "held.covered", "item_words",
@@ -161,20 +192,20 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
 
 def _held() -> Column:
-    """What matching ``places`` and ``changes`` of values amount to: NULL unless they make a copy.
+    """What matching ``spans`` and ``changes`` of values amount to: NULL unless they make a copy.
 
     The words ``covered`` and, below zero, the number of new values; so the greatest is the closest copy.
-    ``same_places`` are those whose values are the item's; they can make a copy alone.
+    ``same_spans`` are those whose values are the item's; they can make a copy alone.
     """
     changed = F.size(F.filter("changes", lambda c: c["slots"] != c["values"]))
     steady = F.size("changes") == F.size(F.array_distinct(F.col("changes.slots")))
 
-    def copy(places: str, new_values: Column) -> Column:
-        covered = F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + RUN_WORDS - 1)))))
+    def copy(spans: str, new_values: Column) -> Column:
+        covered = F.size(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"])))))
         return F.when((covered >= COVERED_WORDS) | (covered >= COVERED_SHARE * F.col("item_words")),
                       F.struct(covered.alias("covered"), (-new_values).alias("fewer_values")))
 
-    return F.greatest(copy("same_places", F.lit(0)), F.when(steady, copy("places", changed)))
+    return F.greatest(copy("same_spans", F.lit(0)), F.when(steady, copy("spans", changed)))
 
 
 def keep_clean(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

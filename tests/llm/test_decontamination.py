@@ -43,6 +43,14 @@ def test_values_changed_in_one_place_only(spark):
     assert {r.doc_id: r.new_values for r in found} == {1: 0, 3: 1}
 
 
+def test_new_values_of_more_words(spark):
+    longer = ITEM.replace("Anna", "Mary Ann").replace("Peter", "Peter Lee").replace("7", "10.5").replace("30", "1,200")
+    documents = [(1, longer), (2, longer.replace("Mary Ann is", "Eve Adams is").replace("12", "1.5") + " " + longer)]
+    found = find_items(spark.createDataFrame(documents, "doc_id long, text string"),
+                       spark.createDataFrame([(0, ITEM)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.covered, r.item_words, r.new_values) for r in found} == {1: (32, 32, 4), 2: (32, 32, 4)}
+
+
 def test_case_of_all_letters(spark):
     item = "Où est né l'écrivain Émile Zola, et à quel âge a-t-il publié son premier roman à Paris? Weiß er die Größe?"
     documents = spark.createDataFrame([(1, item.upper()), (2, item.lower()), (3, item.replace("Émile Zola", "Édith Piaf"))],
