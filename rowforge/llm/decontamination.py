@@ -18,13 +18,15 @@ with values of their own.  Copies with words put in or left out fall apart into
 all runs together are judged as well.  Runs with more placeholders than words count for nothing.  The hashes of the item runs are handed to all tasks in
 blocks of bounded size; a larger benchmark takes more passes.
 
-NULL and empty texts, and items with fewer than eight words, match nothing.  Rows with a NULL id are left
+An item too short for a run is held where all its words stand in a row, with its own values.
+
+NULL and empty texts match nothing.  Rows with a NULL id are left
 out of the report.  Documents that share an id are judged together, and so are items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +54,7 @@ _ENDS_SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?:\n\""])
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 _UNIT_HASHES = np.sort(next(hashed_words(pa.array([" ".join(UNITS)]), _BETWEEN)).hashes)
 _FORMS = ((True, np.uint64(0)), (False, np.uint64(0x5851F42D4C957F2D)))  # with names or without, and what sets its runs apart
-_SCHEMA = "id {kind}, named boolean, run long, place long, first long, last long, slots array<long>, words long"
+_SCHEMA = "id {kind}, named boolean, run long, place long, first long, last long, parts long, slots array<long>, words long"
 
 
 def cased_words(column: pa.Array) -> Iterator[tuple[int, Words, Words]]:
@@ -111,42 +113,56 @@ def template(written: Words, folded: Words, named: bool) -> Template:
                     np.searchsorted(begins, written.bounds))
 
 
-def template_runs(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+def template_runs(texts: DataFrame, wanted: np.ndarray | None = None,
+                  short: Iterable[int] = range(1, RUN_WORDS)) -> DataFrame:
     """Runs of template words of (``id``, ``text``) rows: ``run`` (a hash), ``place``, ``slots`` and ``words``.
 
     ``named`` tells the form, ``first`` and ``last`` are the words of the text that the run goes over, ``slots``
     the values behind the placeholders and ``words`` is the length of the text.  With ``wanted`` (sorted hashes), only runs among these are returned.
+
+    A text of fewer than :data:`RUN_WORDS` template words, its ``parts``, is one run of its own.  With ``wanted``,
+    the first of every such run of ``short`` parts is looked for in all texts.
     """
     sieve = np.zeros(1 << 22, dtype=bool)
     if wanted is not None:
         sieve[wanted & np.uint64(len(sieve) - 1)] = True
 
+    kinds = [(named, mark, RUN_WORDS) for named, mark in _FORMS] + [(False, np.uint64(0), parts) for parts in short]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, written, folded in cased_words(batch.column(1)):
                 if not len(written.starts):
                     continue
-                for named, mark in _FORMS:
-                    line = template(written, folded, named)
-                    runs = window_hashes(line.words, RUN_WORDS) ^ mark
+                lines = {named: template(written, folded, named) for named, _ in _FORMS}
+                for named, mark, parts in kinds:
+                    line, whole = lines[named], parts < RUN_WORDS
+                    runs = window_hashes(line.values if whole else line.words, parts) ^ mark
                     starts = np.arange(len(runs))
                     if wanted is not None:
                         starts = starts[sieve[runs & np.uint64(len(sieve) - 1)]]
                         starts = starts[np.isin(runs[starts], wanted)]
                     owner = np.searchsorted(line.bounds, starts, side="right") - 1
-                    slots_before = np.concatenate(([0], np.cumsum(line.slot)))
-                    keep = ((starts + RUN_WORDS <= line.bounds[owner + 1])
-                            & (2 * (slots_before[starts + RUN_WORDS] - slots_before[starts]) <= RUN_WORDS))
+                    slot = np.zeros_like(line.slot) if whole else line.slot
+                    slots_before = np.concatenate(([0], np.cumsum(slot)))
+                    keep = ((starts + parts <= line.bounds[owner + 1])
+                            & (2 * (slots_before[starts + parts] - slots_before[starts]) <= parts))
+                    if whole and wanted is None:
+                        keep &= np.diff(line.bounds)[owner] == parts
                     starts, owner = starts[keep], owner[keep]
-                    values = [line.values[s:s + RUN_WORDS][line.slot[s:s + RUN_WORDS]].view(np.int64) for s in starts]
+                    if whole:
+                        _, firsts = np.unique(np.stack((owner.view(np.uint64), runs[starts])), axis=1, return_index=True)
+                        starts, owner = starts[firsts], owner[firsts]
+                    values = [line.values[s:s + parts][slot[s:s + parts]].view(np.int64) for s in starts]
                     text_begins = written.bounds[owner]
                     yield pa.record_batch([
                         batch.column(0).take(pa.array(first + owner)), pa.array(np.full(len(starts), named)),
                         pa.array(runs[starts].view(np.int64)), pa.array(starts - line.bounds[owner]),
                         pa.array(line.begins[starts] - text_begins),
-                        pa.array(line.begins[starts + RUN_WORDS] - 1 - text_begins),
+                        pa.array(line.begins[starts + parts] - 1 - text_begins),
+                        pa.array(np.full(len(starts), parts)),
                         pa.array(values, pa.list_(pa.int64())), pa.array(np.diff(written.bounds)[owner])],
-                        names=["id", "named", "run", "place", "first", "last", "slots", "words"])
+                        names=["id", "named", "run", "place", "first", "last", "parts", "slots", "words"])
 
     return texts.mapInArrow(find, _SCHEMA.format(kind=texts.schema["id"].dataType.simpleString()))
 
@@ -164,11 +180,12 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     items.write.parquet(items_path)
     items = spark.read.schema(items.schema).parquet(items_path)
     runs = items.select("run").distinct()
+    short = [row["parts"] for row in items.filter(F.col("parts") < RUN_WORDS).select("parts").distinct().collect()]
     blocks = max(1, -(-runs.count() // block_runs))
     texts = rows(documents, id_column, text_column)
     for block in range(blocks):
         own = runs.filter(F.pmod("run", F.lit(blocks)) == block).toPandas()["run"].to_numpy(np.int64)
-        hits = template_runs(texts, np.sort(own.view(np.uint64)))
+        hits = template_runs(texts, np.sort(own.view(np.uint64)), short)
         hits.write.mode("append").parquet(hits_path)
     hits = spark.read.schema(hits.schema).parquet(hits_path)
 

@@ -51,6 +51,15 @@ def test_new_values_of_more_words(spark):
     assert {r.doc_id: (r.covered, r.item_words, r.new_values) for r in found} == {1: (32, 32, 4), 2: (32, 32, 4)}
 
 
+def test_short_items(spark):
+    items = [(0, "Who wrote Faust?"), (1, "What is 12 times 12?"), (2, "!")]
+    documents = [(1, "Asked who wrote Faust, and again: WHO WROTE FAUST, all were silent."), (2, "Who wrote it? Faust."),
+                 (3, "what is 12 times 12"), (4, "What is 12 times 13?"), (5, "Who wrote"), (6, "Faust?")]
+    found = find_items(spark.createDataFrame(documents, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, 0, 3, 3, 0), (3, 1, 5, 5, 0)}
+
+
 def test_case_of_all_letters(spark):
     item = "Où est né l'écrivain Émile Zola, et à quel âge a-t-il publié son premier roman à Paris? Weiß er die Größe?"
     documents = spark.createDataFrame([(1, item.upper()), (2, item.lower()), (3, item.replace("Émile Zola", "Édith Piaf"))],
