@@ -3,9 +3,11 @@
 A text becomes a normalised TF-IDF vector over hashed runs of three bytes.  Letters are lower-cased (a-z and
 the accented Latin ones), everything else in ASCII counts as a space, and runs with two spaces are left out,
 so digits, marks and capitals don't pull a text away from its language.  Every language has several centroids, found by clustering its training vectors, so one language may hold different kinds
-of text.  A text gets the language of the centroid with the highest cosine.  If even that centroid is
-farther away than :data:`FARTHEST`, the text is like none of the languages and isn't accepted.  Texts with
-fewer than :data:`LEAST_RUNS` runs are far from everything by their shortness alone and are accepted.
+of text.  A text gets the language of the centroid with the highest cosine.  If even that cosine is lower than
+texts of its length have in every known language, the text is like none of them and isn't accepted.  Short texts
+are far from everything, so the least cosine depends on the number of runs.  It is learned from pieces of many
+lengths of one half of the training texts, judged by centroids of the other half.  Texts without any run, and all
+texts if training has nothing for both halves, can't be judged so and are accepted.
 
 Training uses a sample of at most about ``sample_rows`` labelled rows per language, spread over all of them
 by a hash of the id; prediction reads every text in full.
@@ -32,8 +34,9 @@ UNKNOWN = "und"
 FEATURES = 1 << 12
 CENTROIDS = 4
 SAMPLE_ROWS = 600
-FARTHEST = 0.95  # cosine distance
-LEAST_RUNS = 100
+PIECES = [1 << power for power in range(2, 15)]  # letters
+OUTLIERS = 0.005  # share of a language's pieces that may be less near than the least cosine
+MARGIN = 0.8  # of the cosine that the other pieces reach
 SLICE_ROWS = 512
 
 _LETTER = np.arange(256, dtype=np.uint32)
@@ -42,11 +45,16 @@ _LETTER[ord("a"):ord("z") + 1] = _LETTER[ord("A"):ord("Z") + 1] = np.arange(ord(
 
 
 class LanguageModel(NamedTuple):
-    """Languages (one entry per centroid), unit centroids and the weight of every feature."""
+    """Languages (one entry per centroid), unit centroids, the weight of every feature, and the least cosines.
+
+    ``least[i]`` is the least cosine of a text with 2 ** ``sizes[i]`` runs; between them it is interpolated.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
+    sizes: np.ndarray
+    least: np.ndarray
 
 
 def term_counts(column: pa.Array) -> Iterator[np.ndarray]:
@@ -101,20 +109,62 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
         for batch in batches:
             packed = [row.astype(np.uint16 if row.max() < 1 << 16 else np.uint32).tobytes()
                       for counts in term_counts(batch.column(0)) for row in counts]
-            yield pa.record_batch([batch.column(1), pa.array(packed, pa.binary())], names=["lang", "counts"])
+            yield pa.record_batch([batch.column(1), batch.column(2), pa.array(packed, pa.binary())],
+                                  names=["lang", "half", "counts"])
 
-    found = sample.select("text", "lang").mapInArrow(count, "lang string, counts binary").toPandas()
+    second = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2)) == 1
+    found = sample.select("text", "lang", (~second).alias("half")).mapInArrow(
+        count, "lang string, half boolean, counts binary").toPandas()
     if found.empty:
         return None
     counts = np.stack([np.frombuffer(c, np.uint16 if len(c) == 2 * FEATURES else np.uint32) for c in found["counts"]])
+    names, half = found["lang"].to_numpy(), found["half"].to_numpy(bool)
+    model = _fitted(counts, names, centroids)
+    if not half.any():
+        return model
+    sizes, least = _least_cosines(sample.filter(second), _fitted(counts[half], names[half], centroids))
+    return model._replace(sizes=sizes, least=least)
+
+
+def _fitted(counts: np.ndarray, names: np.ndarray, centroids: int) -> LanguageModel:
+    """Weights and centroids of texts in the languages ``names``; every text is near enough."""
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    vectors, names, centres = _vectors(counts, weights), [], []
-    for language in sorted(totals):
-        own = vectors[(found["lang"] == language).to_numpy()]
-        if len(own):
-            centres.append(_clustered(own, centroids))
-            names += [language] * len(centres[-1])
-    return LanguageModel(names, np.concatenate(centres), weights)
+    vectors, languages, centres = _vectors(counts, weights), [], []
+    for language in sorted(set(names)):
+        centres.append(_clustered(vectors[names == language], centroids))
+        languages += [language] * len(centres[-1])
+    return LanguageModel(languages, np.concatenate(centres), weights, np.zeros(1), np.zeros(1))
+
+
+def _nearest(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text the nearest centroid, its cosine and the number of runs; there must be a text at least."""
+    found = []
+    for counts in term_counts(column):
+        scores = _vectors(counts, model.weights) @ model.centroids.T
+        found.append((np.argmax(scores, axis=1), scores.max(axis=1), counts.sum(axis=1)))
+    nearest, cosines, runs = map(np.concatenate, zip(*found))
+    return nearest, np.clip(cosines.astype(float), 0, 1), runs
+
+
+def _least_cosines(texts: DataFrame, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The least cosine by size (log2 of the runs) that pieces of known languages have to ``model``."""
+    known = set(model.languages)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pc.is_in(batch.column(1), pa.array(sorted(known), pa.string())))
+            for letters in PIECES if len(batch) else ():
+                _, cosines, runs = _nearest(pc.utf8_slice_codeunits(batch.column(0), 0, letters), model)
+                sizes = np.round(np.log2(np.maximum(runs, 1))).astype(np.int64)
+                yield pa.record_batch([batch.column(1), pa.array(sizes), pa.array(cosines)],
+                                      names=["lang", "size", "cosine"]).filter(pa.array(runs > 0))
+
+    rows = (texts.select("text", "lang").mapInArrow(judge, "lang string, size long, cosine double")
+            .groupBy("lang", "size").agg(F.percentile("cosine", F.lit(OUTLIERS)).alias("least"))
+            .groupBy("size").agg(F.min("least").alias("least")).orderBy("size").collect())
+    if not rows:
+        return np.zeros(1), np.zeros(1)
+    return np.array([float(r["size"]) for r in rows]), MARGIN * np.array([r["least"] for r in rows])
 
 
 def classify(column: pa.Array, model: LanguageModel | None) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -122,15 +172,10 @@ def classify(column: pa.Array, model: LanguageModel | None) -> tuple[list[str],
     lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
     if model is None or not len(column):
         return [UNKNOWN] * len(column), np.zeros(len(column)), np.zeros(len(column), dtype=bool)
-    nearest, cosines, runs = [], [], []
-    for counts in term_counts(column):
-        scores = _vectors(counts, model.weights) @ model.centroids.T
-        nearest.append(np.argmax(scores, axis=1))
-        cosines.append(scores.max(axis=1))
-        runs.append(counts.sum(axis=1))
-    cosines = np.clip(np.concatenate(cosines).astype(float), 0, 1)
-    accepted = lettered & ((cosines >= 1 - FARTHEST) | (np.concatenate(runs) < LEAST_RUNS))
-    names = np.where(lettered, np.array(model.languages, dtype=object)[np.concatenate(nearest)], UNKNOWN)
+    nearest, cosines, runs = _nearest(column, model)
+    least = np.interp(np.log2(np.maximum(runs, 1)), model.sizes, model.least)
+    accepted = lettered & ((cosines >= least) | (runs == 0))
+    names = np.where(lettered, np.array(model.languages, dtype=object)[nearest], UNKNOWN)
     return names.tolist(), np.where(lettered, cosines, 0.0), accepted
 
 
