@@ -13,7 +13,8 @@ folder shared by all executors.  An archive appears under its final name only wh
 name depends on the partition alone, so a repeated task replaces its own file.
 
 A NULL page body is an empty payload, a NULL url an empty target.  Rows that repeat a page id with the same
-payload are written as often as they occur.  Rows with a NULL page id are not archived.
+payload are written as often as they occur.  Pages with a NULL id get a record id of their own and are read back
+with a NULL id.  No other page can name them, so equal payloads that only such pages have are written in full.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def _headers(pairs: dict[str, object]) -> bytes:
     return "".join(f"{name}: {' '.join(str(value).split())}\r\n" for name, value in pairs.items()).encode()
 
 
-def write_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def write_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """A complete gzip member.  A revisit keeps the HTTP headers of its page, but not the payload."""
     revisit = refers_to is not None
     http = b"HTTP/1.1 200 OK\r\n" + _headers({"Content-Type": "text/html; charset=utf-8",
@@ -58,7 +59,7 @@ def write_record(page_id: int, url: str | None, payload: bytes, digest: str, ref
     block = http if revisit else http + payload
     headers: dict[str, object] = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Target-URI": url or "",
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
@@ -108,8 +109,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     """Write ``pages`` (page_id, url, html) as archives into ``folder``; returns their paths and record counts."""
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html"), F.lit(""))
-    rows = (pages.filter(F.col("page_id").isNotNull())
-            .select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest")))
+    rows = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"))
     # Written first, so that the join below has an exchange on both sides and a hot payload can be split.
     firsts_path = run_dir(spark, "first-payloads")
     (rows.filter(F.octet_length("html") >= SMALLEST_SHARED).groupBy("digest")
@@ -117,7 +117,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
      .write.parquet(firsts_path))
     firsts = spark.read.schema("digest string, first_id long").parquet(firsts_path)
     revisits = rows.join(firsts, "digest", "left").withColumn(
-        "refers_to", F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")))
+        "refers_to", F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -158,7 +158,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
-        page = lambda name: int(name.removeprefix("<urn:page:").removesuffix(">")) if name else None
+        page = lambda name: (int(name.removeprefix("<urn:page:").removesuffix(">"))
+                             if name and name.startswith("<urn:page:") else None)
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 with store.open_input_stream(path, compression=None) as stream:

@@ -20,9 +20,8 @@ def _expected(rows):
     for page_id, _, html in rows:
         data = (html or "").encode()
         first = firsts.get(data, page_id)
-        if page_id is not None:
-            out.append((page_id, len(data), hashlib.sha256(data).hexdigest(),
-                        "response" if first == page_id else "revisit", None if first == page_id else first))
+        out.append((page_id, len(data), hashlib.sha256(data).hexdigest(),
+                    "response" if first == page_id else "revisit", None if first == page_id else first))
     return sorted(out, key=str)
 
 
@@ -34,7 +33,8 @@ def _result(frame):
 def test_odd_pages(spark, scratch):
     long_page = "<p>é\r\n\r\n" * 200_000
     rows = [(9, "u", "x" * 100), (3, None, "x" * 100), (4, "a\r\nb", "x" * 99), (5, "", "x" * 99), (6, "u", None),
-            (7, "u", ""), (8, "u", long_page), (2, "u", long_page), (None, "u", "y"), (3, None, "x" * 100)]
+            (7, "u", ""), (8, "u", long_page), (2, "u", long_page), (None, "u", "y"), (3, None, "x" * 100),
+            (None, "u", "x" * 100), (None, "u", "z" * 100), (None, "v", "z" * 100)]
     pages = spark.createDataFrame([(*row, "extra") for row in rows], "page_id long, url string, html string, digest string")
     archives = write_archives(pages, scratch, archive_bytes=50)
     back = read_archives(archives, scratch)
