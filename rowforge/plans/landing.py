@@ -10,6 +10,7 @@ widths, all bounded by the number of files and columns.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -30,7 +31,7 @@ from rowforge.functions.text import (
 )
 from rowforge.operators.keys import join_back
 from rowforge.operators.quality import VARCHAR_LIMIT
-from rowforge.session import run_dir
+from rowforge.session import run_dir, stored
 from rowforge.sources.landing import (
     data_lines,
     delimited_cells,
@@ -48,6 +49,8 @@ ORDERS_FOLDER = "/landing/orders"
 STATUS_SCHEMA = "file_path string, table_name string, status string, rows bigint, columns bigint"
 # Folder under an ingestion target holding the chosen SQL column types of every loaded table.
 SQL_TYPES_FOLDER = "_sql_types"
+# Loaded tables lie in folders partitioned by this name; it holds a space, which no normalised header can.
+TABLE_FOLDER = "loaded table"
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +75,8 @@ def list_landing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder, the files that count as tables (names ending exactly in ``.csv`` or ``.txt``), with
     the table name each would load into."""
     files = landing_files(landing_lines(spark, tables_dir))
-    return files.filter("is_candidate").select("folder", "file_path", "table_name")
+    named = F.when(F.col("table_name") != "", F.col("table_name")).alias("table_name")
+    return files.filter("is_candidate").select("folder", "file_path", named)
 
 
 def normalized_headers(lines: DataFrame) -> DataFrame:
@@ -170,14 +174,23 @@ def read_typed_with_markers(spark: SparkSession, tables_dir: str,
 
 @dataclass
 class IngestResult:
-    """Outcome of :func:`ingest_lines`: one status row per file, the written tables, and how many temporal
-    values failed to parse in each loaded file."""
+    """Outcome of :func:`ingest_lines`: one status row per file, the written tables, how many temporal values
+    failed to parse in each loaded file, and the columns of each table with their counts."""
 
     statuses: DataFrame
     tables: dict[str, str] = field(default_factory=dict)
     temporal_failures: dict[str, int] = field(default_factory=dict)
-    prepared: DataFrame | None = None
-    columns: dict[str, list[str]] = field(default_factory=dict)
+    columns: dict[str, list[LoadedColumn]] = field(default_factory=dict)
+
+
+@dataclass
+class LoadedColumn:
+    """A column of a loaded table: how many rows the table has and how many of them hold a value."""
+
+    name: str
+    data_type: str
+    rows: int
+    filled: int
 
 
 def file_plan(lines: DataFrame, claimed_names: DataFrame | None = None, files: DataFrame | None = None,
@@ -248,19 +261,33 @@ def _column_names(normalized: Sequence[str]) -> list[str]:
 
 def stage_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Data rows of every candidate file with a header, parsed once: ``file_path, line_no, width`` (the
-    raw field count) and ``cells``, padded or cut to the header width with standard missing markers, then
-    the cleaning markers, turned into NULL."""
+    raw field count), ``cells``, padded or cut to the header width with standard missing markers, then
+    the cleaning markers, turned into NULL, and whether each cell is ``filled`` once it is typed."""
     candidates = files.filter("is_candidate")
     body = data_lines(lines, candidates, "first_content")
     cells = F.transform(padded(F.col("fields"), F.size("header_fields")),
                         lambda v: clean_cell(null_if_in(v, STANDARD_MISSING_MARKERS)))
-    return body.select("file_path", "line_no", F.size("fields").alias("width"), cells.alias("cells"))
+    staged = body.select("file_path", "line_no", F.size("fields").alias("width"), "header_fields", cells.alias("cells"))
+    # Trimming a header and joining its words can't make or break "date" and "time", so the raw one will do.
+    filled = F.transform("cells", lambda v, i: F.when(
+        is_temporal_name(F.lower(F.get("header_fields", i))), parse_timestamp(v).isNotNull()).otherwise(v.isNotNull()))
+    return staged.withColumn("filled", filled).drop("header_fields")
+
+
+def column_facts(staged: DataFrame) -> DataFrame:
+    """Per file and column, from one aggregate over the staged cells: ``__rows``, the ``__widest`` row, the longest
+    text and how many cells hold text, and how many a value of the column's type."""
+    cells = staged.select("file_path", "width", F.posexplode(F.arrays_zip("cells", "filled")).alias("place", "cell"))
+    return cells.groupBy("file_path", "place").agg(
+        F.count(F.lit(1)).alias("__rows"), F.max("width").alias("__widest"),
+        F.max(F.length("cell.cells")).alias("longest"), F.count("cell.cells").alias("texts"),
+        F.count_if("cell.filled").alias("filled"))
 
 
 def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None = None,
                  arrivals: DataFrame | None = None) -> IngestResult:
-    """Load every delimited file into its own cleaned, typed table under ``target`` (``<target>/<table>``,
-    replacing an earlier table of that name) and report one status row per file.
+    """Load every delimited file into its own cleaned, typed table under ``target`` (see :func:`loaded_table_path`;
+    an earlier table of that name is replaced) and report one status row per file.
 
     Cleaning: standard missing markers become NULL, short rows are padded with NULL, headers are
     normalised, cells cleaned, and columns named like dates or times parsed to ``timestamp_ntz``.  Text
@@ -271,81 +298,90 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     files = landing_files(lines)
     # Every data line is split and cleaned once, into a staging table partitioned by file.
     staging = run_dir(spark, "ingest-staging")
-    stage_rows(lines, files).write.mode("overwrite").partitionBy("file_path").parquet(staging)
-    staged_all = spark.read.schema("line_no bigint, width int, cells array<string>, file_path string") \
-        .parquet(staging)
-    shape = staged_all.groupBy("file_path").agg(F.count(F.lit(1)).alias("__rows"),
-                                                F.max("width").alias("__widest"))
-    # One row per file: the only thing collected, bounded by the number of files.
-    plan_rows = file_plan(lines, claimed_names, files, shape, arrivals).collect()
-    loaded_meta = [r for r in plan_rows if r["status"] == "loaded"]
-    columns = {r["table_name"]: _column_names(r["names"]) for r in loaded_meta}
-    path_of = {r["table_name"]: r["file_path"] for r in loaded_meta}
-    loaded = spark.createDataFrame([(r["file_path"], r["table_name"]) for r in loaded_meta],
-                                   "file_path string, table_name string")
-    staged = staged_all.join(loaded, "file_path")
-
-    widths, failures = _column_stats(staged, columns)
-    root = target.rstrip("/")
-    outcome: dict[str, str | None] = {}
-
-    def write(tables: list[str]) -> None:
-        # Tables sharing one header layout are written by one job, each into its own partition folder
-        # ``<target>/table_name=<table>``; dynamic overwrite replaces exactly the tables written.
-        names = columns[tables[0]]
-        rows = staged.filter(F.col("table_name").isin(tables))
-        exprs = [(parse_timestamp(F.col("cells").getItem(i)) if _temporal(n) else F.col("cells").getItem(i)).alias(n)
-                 for i, n in enumerate(names)]
-        rows.select(*exprs, "table_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("table_name").parquet(root)
-
-    def load(tables: list[str]) -> None:
-        try:
-            write(tables)
-            outcome.update({t: None for t in tables})
-        except Exception as exc:
-            if len(tables) == 1:
-                log.error("loading %s into %s failed: %s", path_of[tables[0]], tables[0], exc)
-                outcome[tables[0]] = str(exc)
-                return
-            for table in tables:
-                load([table])
+    rows = stage_rows(lines, files)
+    rows.write.partitionBy("file_path").parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    facts = stored(column_facts(staged), "column-facts")
+    # Only metadata reaches the driver: one row per file and one per column.
+    plan_rows = file_plan(lines, claimed_names, files, facts.filter("place = 0"), arrivals).collect()
+    loaded = [r for r in plan_rows if r["status"] == "loaded"]
+    measured = defaultdict(dict)
+    for fact in facts.collect():
+        measured[fact["file_path"]][fact["place"]] = fact
+    path_of = {r["table_name"]: r["file_path"] for r in loaded}
+    columns = {r["table_name"]: _typed_columns(r["names"], r["rows"], measured[r["file_path"]]) for r in loaded}
 
     layouts: dict[tuple, list[str]] = {}
-    for table, names in columns.items():
-        layouts.setdefault(tuple(names), []).append(table)
-    # Layouts are few (one per kind of export); their jobs run one after another because they commit
-    # into the same target folder.
-    for tables in layouts.values():
-        load(tables)
+    for table, own in columns.items():
+        layouts.setdefault(tuple(c.name for c in own), []).append(table)
+    outcome: dict[str, str | None] = {}
+    # Tables with one header layout are written by one job, each into its own folder.  Layouts are few (one per
+    # kind of export); their jobs run one after another because they commit into the same target folder.
+    for names, tables in layouts.items():
+        _load_tables(staged, names, {t: path_of[t] for t in tables}, target, outcome)
+    for table, own in columns.items():
+        if outcome[table] is None and own and not own[0].rows:  # no row, so no job has written it
+            empty = ", ".join(f"{_quoted(c.name)} {'timestamp_ntz' if _temporal(c.name) else 'string'}" for c in own)
+            spark.createDataFrame([], empty).write.mode("overwrite").parquet(loaded_table_path(target, table))
 
     written = [t for t, err in outcome.items() if err is None]
     if written:
-        types = [(t, n, "VARCHAR(255)" if (widths.get((t, n)) or VARCHAR_LIMIT) < VARCHAR_LIMIT else "TEXT")
-                 for t in written for n in columns[t] if not _temporal(n)]
+        types = [(t, c.name, "TEXT" if c.data_type == "string" else c.data_type.upper())
+                 for t in written for c in columns[t] if not _temporal(c.name)]
         spark.createDataFrame(types, "table_name string, column_name string, sql_type string") \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name") \
-            .parquet(f"{root}/{SQL_TYPES_FOLDER}")
+            .parquet(f"{target.rstrip('/')}/{SQL_TYPES_FOLDER}")
     broken = {path_of[t] for t, err in outcome.items() if err}
     statuses = spark.createDataFrame(
         [(r["file_path"], r["table_name"], "failed" if r["file_path"] in broken else r["status"],
           None if r["file_path"] in broken else r["rows"], None if r["file_path"] in broken else r["columns"])
          for r in plan_rows], STATUS_SCHEMA)
-    for table, count in failures.items():
+    failures = {r["file_path"]: sum(f["texts"] - f["filled"] for f in measured[r["file_path"]].values()) for r in loaded}
+    for path, count in failures.items():
         if count:
-            log.warning("%s: %d temporal values could not be parsed", path_of[table], count)
-    return IngestResult(
-        statuses=statuses,
-        tables={t: loaded_table_path(root, t) for t in written},
-        temporal_failures={path_of[t]: n for t, n in failures.items()},
-        prepared=staged,
-        columns=columns,
-    )
+            log.warning("%s: %d temporal values could not be parsed", path, count)
+    return IngestResult(statuses=statuses, tables={t: loaded_table_path(target, t) for t in written},
+                        temporal_failures=failures, columns={t: columns[t] for t in written})
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _typed_columns(normalized: Sequence[str], rows: int, facts: dict) -> list[LoadedColumn]:
+    columns = []
+    for place, name in enumerate(_column_names(normalized)):
+        fact = facts.get(place)
+        short = fact is not None and fact["longest"] is not None and fact["longest"] < VARCHAR_LIMIT
+        kind = "timestamp_ntz" if _temporal(name) else f"varchar({VARCHAR_LIMIT})" if short else "string"
+        columns.append(LoadedColumn(name, kind, rows, fact["filled"] if fact else 0))
+    return columns
+
+
+def _load_tables(staged: DataFrame, names: Sequence[str], path_of: dict[str, str], target: str,
+                 outcome: dict[str, str | None]) -> None:
+    """Write the tables (name -> file) of one header layout; dynamic overwrite replaces exactly these.  If that fails,
+    each is tried alone, so that one bad file can't keep the others out."""
+    chosen = staged.sparkSession.createDataFrame([(path, table) for table, path in path_of.items()],
+                                                 f"file_path string, {_quoted(TABLE_FOLDER)} string")
+    cells = [F.col("cells").getItem(i) for i in range(len(names))]
+    typed = [(parse_timestamp(v) if _temporal(n) else v).alias(n) for v, n in zip(cells, names)]
+    try:
+        (staged.join(chosen, "file_path").select(*typed, _quoted(TABLE_FOLDER)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(TABLE_FOLDER).parquet(target.rstrip("/")))
+        outcome.update(dict.fromkeys(path_of))
+    except Exception as exc:
+        for table, path in path_of.items():
+            if len(path_of) == 1:
+                log.error("loading %s into %s failed: %s", path, table, exc)
+                outcome[table] = str(exc)
+            else:
+                _load_tables(staged, names, {table: path}, target, outcome)
 
 
 def loaded_table_path(target: str, table: str) -> str:
     """Where :func:`ingest_lines` writes ``table`` under ``target``."""
-    return f"{target.rstrip('/')}/table_name={table}"
+    return f"{target.rstrip('/')}/{TABLE_FOLDER}={table}"
 
 
 def sql_types(spark: SparkSession, target: str) -> DataFrame:
@@ -358,27 +394,6 @@ def _temporal(name: str) -> bool:
     return "date" in name or "time" in name
 
 
-def _column_stats(staged: DataFrame, columns: dict[str, list[str]]):
-    """Longest text value per (table, column) and unparseable temporal values per table, from one
-    aggregate over the staged cells (results bounded by the number of columns)."""
-    if not columns:
-        return {}, {}
-    cells = staged.select("table_name", F.posexplode("cells").alias("__pos", "v"))
-    names = F.create_map(*[x for t, cols in columns.items() for i, c in enumerate(cols)
-                           for x in (F.lit(f"{t}\u0000{i}"), F.lit(c))])
-    named = cells.withColumn("column_name", names[F.concat_ws("\u0000", "table_name", F.col("__pos").cast("string"))])
-    temporal = is_temporal_name("column_name")
-    stats = named.groupBy("table_name", "column_name").agg(
-        F.max(F.length("v")).alias("width"),
-        F.count_if(temporal & F.col("v").isNotNull() & parse_timestamp(F.col("v")).isNull()).alias("bad"),
-    ).collect()
-    widths = {(r["table_name"], r["column_name"]): r["width"] for r in stats}
-    failures: dict[str, int] = {t: 0 for t in columns}
-    for r in stats:
-        failures[r["table_name"]] = failures.get(r["table_name"], 0) + int(r["bad"] or 0)
-    return widths, failures
-
-
 def ingest_landing_folder(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load every landing file of the ``landing_lines`` table into its own table under ``target`` and
     return the per-file status rows."""
@@ -394,25 +409,39 @@ def ingest_folder(spark: SparkSession, landing_dir: str, target: str) -> IngestR
 
 
 def profile_ingested(result: IngestResult) -> DataFrame:
-    """Row and NULL counts of every column of every loaded table, from the staged cells in one aggregate:
-    NULL after cleaning and typing, missing fields of short rows included."""
-    spark = result.statuses.sparkSession
-    schema = "table_name string, column_name string, total_rows bigint, null_count bigint"
-    if not result.tables:
-        return spark.createDataFrame([], schema)
-    entries = [(t, i, c) for t, cols in result.columns.items() if t in result.tables for i, c in enumerate(cols)]
-    layout = spark.createDataFrame(entries, "table_name string, __pos int, column_name string")
-    staged = result.prepared.filter(F.col("table_name").isin(list(result.tables)))
-    cells = staged.select("table_name", F.posexplode("cells").alias("__pos", "v"))
-    typed = cells.join(F.broadcast(layout), ["table_name", "__pos"]).withColumn(
-        "__value_present",
-        F.when(is_temporal_name("column_name"), parse_timestamp(F.col("v")).isNotNull()).otherwise(F.col("v").isNotNull()))
-    nonnull = typed.groupBy("table_name", "column_name").agg(F.count_if("__value_present").alias("__filled"))
-    rows = staged.groupBy("table_name").agg(F.count(F.lit(1)).alias("total_rows"))
-    full = layout.join(rows, "table_name", "left").join(nonnull, ["table_name", "column_name"], "left")
-    total = F.coalesce(F.col("total_rows"), F.lit(0))
-    return full.select("table_name", "column_name", total.cast("long").alias("total_rows"),
-                       (total - F.coalesce(F.col("__filled"), F.lit(0))).cast("long").alias("null_count"))
+    """Row and NULL counts of every column of every loaded table, as counted while loading: NULL after cleaning
+    and typing, missing fields of short rows included."""
+    counts = [(table, c.name, c.rows, c.rows - c.filled) for table, own in result.columns.items() for c in own]
+    return result.statuses.sparkSession.createDataFrame(
+        counts, "table_name string, column_name string, total_rows bigint, null_count bigint")
+
+
+def create_typed_tables(result: IngestResult, spark: SparkSession, namespace: str, location: str) -> DataFrame:
+    """Declare the loaded tables in a catalog ``namespace``, replacing tables of the same names, and list their
+    columns as the catalog declares them: ``table_name, position, column_name, data_type``.
+
+    The tables refer to the loaded folders, so no row is copied.  A namespace that doesn't exist yet is created
+    at ``location``.
+    """
+    place = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{place}'")
+    declared = []
+    for table, path in result.tables.items():
+        name = f"{namespace}.{_quoted(table)}"
+        columns = ", ".join(f"{_quoted(c.name)} {c.data_type}" for c in result.columns[table])
+        folder = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{folder}'")
+        described = spark.sql(f"DESCRIBE TABLE {name}").collect()
+        declared += [(table, i, c["col_name"], c["data_type"]) for i, c in enumerate(described, start=1)]
+    return spark.createDataFrame(declared, "table_name string, position int, column_name string, data_type string")
+
+
+def typed_landing_tables(spark: SparkSession, tables_dir: str, namespace: str = "landing",
+                         target: str | None = None) -> DataFrame:
+    """Load the landing files as typed tables that can be read by name from ``namespace``, and list their columns."""
+    target = target or run_dir(spark, "typed-landing-tables")
+    return create_typed_tables(ingest_lines(landing_lines(spark, tables_dir), target), spark, namespace, target)
 
 
 def clean_and_profile_landing(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -452,7 +481,7 @@ def price_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     header or with a row longer than it is rejected whole.
     """
     files = landing_files(lines)
-    body = data_lines(lines, files, "first_content")
+    body = stored(data_lines(lines, files, "first_content").select("file_path", "fields"), "order-lines")  # split once
     shape = body.groupBy("file_path").agg(F.max(F.size("fields")).alias("__widest"))
     facts = files.join(shape, "file_path", "left")
     reason = F.when(F.col("header_fields").isNull(), "no header") \
@@ -586,8 +615,8 @@ LIST_LANDING_TABLES_SQL = f"""
 WITH n AS (SELECT DISTINCT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,
                   regexp_extract(file_path, '[^/]*$', 0) AS file_name FROM landing_lines)
 SELECT folder, file_path,
-       regexp_replace(regexp_replace(lower(regexp_replace(split_part(file_name, '.', 1),
-                      '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g')), '{_DUCK_WS}+', '_', 'g'), '[^a-z0-9_]', '', 'g')
+       nullif(regexp_replace(regexp_replace(lower(regexp_replace(split_part(file_name, '.', 1),
+                      '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g')), '{_DUCK_WS}+', '_', 'g'), '[^a-z0-9_]', '', 'g'), '')
        AS table_name
 FROM n WHERE ends_with(file_name, '.csv') OR ends_with(file_name, '.txt')"""
 READ_DELIMITED_TEXT_SQL = _DUCK_CELLS + "\nSELECT file_path, line_no, field_no, header, value FROM c"
@@ -670,19 +699,20 @@ d AS (SELECT h.file_path, h.table_name, h.hdr, list_transform(""" + _DUCK_SPLIT.
 shape AS (SELECT file_path, count(*) AS n_rows, max(len(fields)) AS widest FROM d GROUP BY file_path),
 sharers AS (SELECT table_name, count(*) AS n FROM named GROUP BY table_name),
 """
-CLEAN_AND_PROFILE_LANDING_SQL = _DUCK_INGEST + """loaded AS (SELECT h.file_path, h.table_name, h.hdr, coalesce(shape.n_rows, 0) AS total_rows
+_DUCK_LOADED_CELLS = _DUCK_INGEST + """loaded AS (SELECT h.file_path, h.table_name, h.hdr, coalesce(shape.n_rows, 0) AS total_rows
            FROM h LEFT JOIN shape ON h.file_path = shape.file_path JOIN sharers ON h.table_name = sharers.table_name
            WHERE coalesce(shape.widest, 0) <= len(h.hdr) AND h.table_name <> '' AND sharers.n = 1),
 cols AS (SELECT file_path, table_name, total_rows, CAST(i AS INTEGER) AS pos,
                 replace(lower(""" + _duck_trim("hdr[i]") + """), ' ', '_') AS column_name
          FROM loaded, range(1, len(hdr) + 1) t(i)),
-cells AS (SELECT c.table_name, c.column_name,
+cells AS (SELECT c.table_name, c.pos, c.column_name,
                  CASE WHEN d.fields[c.pos] IN (""" + _DUCK_STANDARD + """) THEN NULL ELSE d.fields[c.pos] END AS raw
           FROM cols c JOIN d ON c.file_path = d.file_path),
-cleaned AS (SELECT table_name, column_name,
+cleaned AS (SELECT table_name, pos, column_name,
                    replace(regexp_replace(""" + _duck_trim("raw") + """, ',$', ''), ',', '') AS v FROM cells),
-typed AS (SELECT table_name, column_name, CASE WHEN v IN ('', 'nan', 'None', 'NULL') THEN NULL ELSE v END AS v
-          FROM cleaned),
+typed AS (SELECT table_name, pos, column_name, CASE WHEN v IN ('', 'nan', 'None', 'NULL') THEN NULL ELSE v END AS v
+          FROM cleaned)"""
+CLEAN_AND_PROFILE_LANDING_SQL = _DUCK_LOADED_CELLS + """,
 filled AS (SELECT table_name, column_name,
                   count(*) FILTER (WHERE CASE WHEN column_name LIKE '%date%' OR column_name LIKE '%time%'
                                               THEN """ + _DUCK_PARSE.format(v="v") + """ IS NOT NULL
@@ -692,6 +722,13 @@ SELECT c.table_name, c.column_name, CAST(c.total_rows AS BIGINT) AS total_rows,
        CAST(c.total_rows - coalesce(filled.n, 0) AS BIGINT) AS null_count
 FROM cols c LEFT JOIN filled ON c.table_name = filled.table_name AND c.column_name = filled.column_name"""
 
+TYPED_LANDING_TABLES_SQL = _DUCK_LOADED_CELLS + """
+SELECT c.table_name, c.pos AS position, c.column_name,
+       CASE WHEN c.column_name LIKE '%date%' OR c.column_name LIKE '%time%' THEN 'timestamp_ntz'
+            WHEN max(length(typed.v)) < 255 THEN 'varchar(255)' ELSE 'string' END AS data_type
+FROM cols c LEFT JOIN typed ON c.table_name = typed.table_name AND c.pos = typed.pos
+GROUP BY c.table_name, c.pos, c.column_name"""
+
 INGEST_LANDING_FOLDER_SQL = _DUCK_INGEST + """
 status AS (SELECT n.file_path, NULLIF(n.table_name, '') AS table_name,
                   h.hdr IS NOT NULL AND coalesce(shape.widest, 0) <= len(h.hdr) AND n.table_name <> ''

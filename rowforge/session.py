@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from measured sizes, splits skewed join
 # partitions and coalesces small shuffle partitions; the session zone is pinned so date logic never
@@ -67,3 +67,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of :func:`shared_dir` for one job run's outputs."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder of :func:`shared_dir` and read back: later steps neither compute it again
+    nor lose it with an executor."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

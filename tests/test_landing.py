@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from rowforge.plans.landing import (
+    create_typed_tables,
     file_plan,
     ingest_lines,
     load_order_files,
@@ -187,3 +188,29 @@ def test_a_supplied_discount_is_used_without_a_percentage(spark):
     rows = {r["order_id"]: r for r in price_orders(_lines(spark, files))[0].collect()}
     assert (rows[1]["discount"], rows[1]["sale_price"], rows[1]["profit"]) == (20.0, 180.0, 30.0)
     assert rows[2]["discount"] is None and rows[2]["profit"] is None
+
+
+def test_any_header_loads_and_files_without_rows_replace_their_table(spark, scratch):
+    target = f"{scratch}/tables"
+    first = ingest_lines(_lines(spark, {"/in/t.csv": ["table_name,file_path,Loaded Table", "a,b,c"], "/in/u.csv": ["x", "1"]}), target)
+    assert [r["status"] for r in first.statuses.collect()] == ["loaded", "loaded"]
+    assert [tuple(r) for r in spark.read.parquet(first.tables["t"]).collect()] == [("a", "b", "c")]
+    second = ingest_lines(_lines(spark, {"/in/u.csv": ["x,Due Date"]}), target)
+    table = spark.read.parquet(second.tables["u"])
+    assert dict(table.dtypes) == {"x": "string", "due_date": "timestamp_ntz"} and table.count() == 0
+    assert spark.read.parquet(first.tables["t"]).count() == 1
+
+
+def test_typed_tables_are_declared_and_replaced(spark, scratch):
+    files = {"/in/notes.csv": ["Short,Exact,Long,None,Noted Date", f"{'é' * 254},{'y' * 255},{'z' * 300},,2024-01-02"],
+             "/in/bare.txt": ["a b"], "/in/bad.csv": ["a", "1,2"]}
+    for _ in range(2):
+        result = ingest_lines(_lines(spark, files), f"{scratch}/tables")
+        rows = create_typed_tables(result, spark, "typed_test", f"{scratch}/tables").collect()
+        assert sorted(map(tuple, rows)) == [
+            ("bare", 1, "a_b", "string"), ("notes", 1, "short", "varchar(255)"), ("notes", 2, "exact", "string"),
+            ("notes", 3, "long", "string"), ("notes", 4, "none", "string"), ("notes", 5, "noted_date", "timestamp_ntz")]
+        row = spark.table("typed_test.notes").first()
+        assert (len(row["short"]), row["noted_date"]) == (254, dt.datetime(2024, 1, 2))
+        assert spark.table("typed_test.bare").count() == 0
+    spark.sql("DROP NAMESPACE typed_test CASCADE")
