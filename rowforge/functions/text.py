@@ -45,6 +45,12 @@ def strip_unicode(c) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
+def tidy_text(c) -> Column:
+    """Unicode whitespace removed at both ends, each inner run of it one space, and NULL if nothing is left."""
+    value = F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " "))
+    return F.when(value != "", value)
+
+
 def strip_trailing_comma(c) -> Column:
     """Remove one final comma."""
     return F.regexp_replace(_col(c), r",\z", "")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from rowforge.operators.quality import profile_tables, widen_profile, width_profile
 from rowforge.session import run_dir
 from rowforge.sources.sinks import write_csv
-from rowforge.sources.tables import read_table
+from rowforge.sources.tables import quoted, read_table
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +85,31 @@ def string_width_profile(spark: SparkSession, tables_dir: str,
     return reduce(DataFrame.unionByName, [width_profile(df, name) for name, df in tables.items()])
 
 
+def profile_listed_tables(spark: SparkSession, database: str, parallelism: int = 8) -> DataFrame:
+    """Profile every table that the catalog lists for ``database``: ``table_name, status, total_rows, column_count,
+    null_cells`` (NULLs over all columns; those inside arrays or structs don't count).
+
+    Each table is read by a job of its own, several at a time.  A table whose rows can't be read is logged with its
+    error and reported as ``failed``; the others aren't touched by that.
+    """
+    listed = [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
+
+    def profile(name: str) -> tuple:
+        try:
+            table = spark.table(f"{database}.{quoted(name)}")
+            nulls = [F.count_if(F.col(quoted(c)).isNull()) for c in table.columns]
+            rows, *counts = table.agg(F.count(F.lit(1)), *nulls).first()
+            return name, "profiled", rows, len(counts), sum(counts)
+        except Exception as error:  # whatever a broken table raises, the report goes on
+            log.error("cannot profile table %s: %s", name, error)
+            return name, "failed", None, None, None
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        profiles = list(pool.map(profile, listed))  # one row per table
+    return spark.createDataFrame(
+        profiles, "table_name string, status string, total_rows bigint, column_count bigint, null_cells bigint")
+
+
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in PROJECT_TABLES)
 STRING_WIDTH_PROFILE_SQL = """

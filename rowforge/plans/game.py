@@ -8,7 +8,7 @@ day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowforge.functions.ratios import rounded_ratio
@@ -124,6 +124,23 @@ def first_and_last_activity_overall(spark: SparkSession, tables_dir: str) -> Dat
                        *[F.col(f"e.r.{c}").alias(c) for c in ACTIVITY_COLUMNS])
 
 
+def player_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players by the month they started: how many of them played in each month since.
+
+    A player's months are few, so they are one set per player, combined before the only shuffle of the feed.
+    """
+    month = F.trunc("event_date", "month")
+    months = activity(spark, tables_dir).groupBy("player_id").agg(F.collect_set(month).alias("months"))
+    played = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = played.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_players"))
+    # Everyone plays in their first month.  A cohort has one row per month by now, so its window is small.
+    everyone = F.max("active_players").over(Window.partitionBy("cohort_month"))
+    return active.withColumn("players", everyone).select(
+        "cohort_month", "months_since", "players", "active_players",
+        rounded_ratio(F.col("active_players"), F.col("players")).alias("retention"))
+
+
 FIRST_LOGIN_SQL = "SELECT player_id, min(event_date) AS first_login FROM game_activity GROUP BY player_id"
 DISTINCT_PLAYER_DEVICES_SQL = "SELECT DISTINCT player_id, device_id FROM game_activity"
 FIRST_DEVICE_PER_PLAYER_SQL = """
@@ -164,3 +181,13 @@ UNION ALL
  ORDER BY ingested_at IS NULL DESC, ingested_at DESC, player_id IS NULL DESC, player_id DESC,
           device_id IS NULL DESC, device_id DESC, event_date IS NULL DESC, event_date DESC,
           games_played IS NULL DESC, games_played DESC LIMIT 1)"""
+
+PLAYER_RETENTION_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT player_id, CAST(date_trunc('month', event_date) AS DATE) AS month FROM game_activity),
+c AS (SELECT player_id, min(month) AS cohort_month FROM m GROUP BY player_id),
+n AS (SELECT cohort_month, count(*) AS players FROM c GROUP BY cohort_month),
+a AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS active_players
+      FROM m JOIN c USING (player_id) GROUP BY ALL)
+SELECT cohort_month, months_since, players, active_players,
+       CAST((200 * active_players + players) // (2 * players) AS DOUBLE) / 100 AS retention
+FROM a JOIN n USING (cohort_month)"""

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from rowforge.functions.dates import parse_date
 from rowforge.functions.masking import mask_email as mask_email_expr
 from rowforge.functions.masking import mask_middle
-from rowforge.functions.text import collapse_whitespace
+from rowforge.functions.text import collapse_whitespace, tidy_text
 from rowforge.operators.aggregates import count_by_month, count_distinct_both, duplicate_keys, with_group_count
 from rowforge.operators.dedup import keep_first, surplus_rows
-from rowforge.operators.hierarchy import chain_depth
+from rowforge.operators.hierarchy import chain_depth, descendant_totals
 from rowforge.operators.keys import join_back
 from rowforge.operators.ordered import with_positions
 from rowforge.operators.ranking import (
@@ -127,6 +127,16 @@ def above_dept_average_age(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("emp_id", "name", "dept_id", "age", "dept_avg")
 
 
+def payroll_under_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For everyone with reports: how many people are below them, directly and at any depth, and their payroll."""
+    people = unique_employees(spark, tables_dir).select("emp_id", "manager_id", "salary")
+    direct = people.filter("manager_id != emp_id").groupBy(F.col("manager_id").alias("emp_id")) \
+        .agg(F.count(F.lit(1)).alias("direct_reports"))
+    below = descendant_totals(people, "emp_id", "manager_id", "salary").filter("descendants > 0")
+    return below.join(direct, "emp_id").select("emp_id", "direct_reports", F.col("descendants").alias("all_reports"),
+                                               F.col("total").alias("payroll"))
+
+
 def management_chain_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manager steps from each employee to the top of their chain, and the top's id (NULL on cycles)."""
     people = unique_employees(spark, tables_dir).select("emp_id", "manager_id")
@@ -364,6 +374,28 @@ def parse_hire_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unique_employees(spark, tables_dir).select("emp_id", "hire_date", hire_day().alias("hire_day"))
 
 
+def with_issues(df: DataFrame) -> DataFrame:
+    """Employees with tidy text, ``hire_day`` instead of the text date, and the sorted names of the columns whose
+    values need repair in ``issues``: a negative age, an e-mail that isn't text, one ``@`` and text, an unreadable
+    hire date.  NULL is no issue."""
+    tidy = df.withColumns({c: tidy_text(c) for c in ("name", "email", "mobile", "city")}).withColumn("hire_day", hire_day())
+    checks = {"age": F.col("age") < 0, "email": ~F.col("email").rlike(r"\A[^@]+@[^@]+\z"),
+              "hire_date": F.col("hire_date").isNotNull() & F.col("hire_day").isNull()}
+    issues = F.array_compact(F.array(*[F.when(failed, F.lit(column)) for column, failed in checks.items()]))
+    return tidy.withColumn("issues", issues)
+
+
+def clean_employee_extract(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the employees in two tables under ``target``, written in one pass: ``table=clean`` has those without
+    issues, ``table=quarantine`` the others.  Returns the rows of both."""
+    target = target or run_dir(spark, "clean-employees")
+    columns = ["emp_id", "name", "email", "mobile", "city", "salary", "age", "dept_id", "manager_id", "hire_day", "skills", "issues"]
+    checked = with_issues(unique_employees(spark, tables_dir)).select(
+        *columns, F.when(F.size("issues") == 0, "clean").otherwise("quarantine").alias("table"))
+    checked.write.mode("overwrite").partitionBy("table").parquet(target)
+    return spark.read.schema(checked.schema).parquet(target).select(columns)
+
+
 # ---------------------------------------------------------------------------------------------- masking
 
 
@@ -602,3 +634,23 @@ SELECT "check", expected, actual, coalesce(expected = actual, false) AS passed F
   SELECT 'nulls:emp_id', '0', CAST(count(*) - count(emp_id) AS VARCHAR) FROM employees
   UNION ALL
   SELECT 'nulls:age', '0', CAST(count(*) - count(age) AS VARCHAR) FROM employees)"""
+
+PAYROLL_UNDER_MANAGER_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT emp_id, manager_id, salary FROM employees),
+below(emp_id, report) AS (
+  SELECT m.emp_id, e.emp_id FROM e JOIN e m ON e.manager_id = m.emp_id
+  UNION SELECT b.emp_id, e.emp_id FROM below b JOIN e ON e.manager_id = b.report)
+SELECT b.emp_id, count(*) FILTER (WHERE e.manager_id = b.emp_id) AS direct_reports, count(*) AS all_reports,
+       CAST(sum(e.salary) AS BIGINT) AS payroll
+FROM below b JOIN e ON e.emp_id = b.report WHERE b.report <> b.emp_id GROUP BY b.emp_id"""
+_DUCK_SPACE = "[\\s\\x{000B}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+CLEAN_EMPLOYEE_EXTRACT_SQL = """
+WITH d AS (SELECT DISTINCT ON (emp_id) * FROM employees),
+t AS (SELECT emp_id, salary, age, dept_id, manager_id, skills, hire_date, """ + ", ".join(
+    f"nullif(trim(regexp_replace({c}, '{_DUCK_SPACE}+', ' ', 'g')), '') AS {c}" for c in ("name", "email", "mobile", "city")) + """,
+      """ + _HIRE_DAY + """ AS hire_day FROM d)
+SELECT emp_id, name, email, mobile, city, salary, age, dept_id, manager_id, hire_day, skills,
+       list_filter([CASE WHEN age < 0 THEN 'age' END,
+                    CASE WHEN NOT regexp_full_match(email, '[^@]+@[^@]+') THEN 'email' END,
+                    CASE WHEN hire_date IS NOT NULL AND hire_day IS NULL THEN 'hire_date' END], lambda x: x IS NOT NULL) AS issues
+FROM t"""

@@ -41,7 +41,7 @@ from rowforge.sources.landing import (
     ragged_lines,
 )
 from rowforge.sources.sinks import append_table, write_csv, write_table
-from rowforge.sources.tables import read_table
+from rowforge.sources.tables import quoted, read_table
 
 log = logging.getLogger(__name__)
 
@@ -321,7 +321,7 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
         _load_tables(staged, names, {t: path_of[t] for t in tables}, target, outcome)
     for table, own in columns.items():
         if outcome[table] is None and own and not own[0].rows:  # no row, so no job has written it
-            empty = ", ".join(f"{_quoted(c.name)} {'timestamp_ntz' if _temporal(c.name) else 'string'}" for c in own)
+            empty = ", ".join(f"{quoted(c.name)} {'timestamp_ntz' if _temporal(c.name) else 'string'}" for c in own)
             spark.createDataFrame([], empty).write.mode("overwrite").parquet(loaded_table_path(target, table))
 
     written = [t for t, err in outcome.items() if err is None]
@@ -344,10 +344,6 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
                         temporal_failures=failures, columns={t: columns[t] for t in written})
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _typed_columns(normalized: Sequence[str], rows: int, facts: dict) -> list[LoadedColumn]:
     columns = []
     for place, name in enumerate(_column_names(normalized)):
@@ -363,11 +359,11 @@ def _load_tables(staged: DataFrame, names: Sequence[str], path_of: dict[str, str
     """Write the tables (name -> file) of one header layout; dynamic overwrite replaces exactly these.  If that fails,
     each is tried alone, so that one bad file can't keep the others out."""
     chosen = staged.sparkSession.createDataFrame([(path, table) for table, path in path_of.items()],
-                                                 f"file_path string, {_quoted(TABLE_FOLDER)} string")
+                                                 f"file_path string, {quoted(TABLE_FOLDER)} string")
     cells = [F.col("cells").getItem(i) for i in range(len(names))]
     typed = [(parse_timestamp(v) if _temporal(n) else v).alias(n) for v, n in zip(cells, names)]
     try:
-        (staged.join(chosen, "file_path").select(*typed, _quoted(TABLE_FOLDER)).write.mode("overwrite")
+        (staged.join(chosen, "file_path").select(*typed, quoted(TABLE_FOLDER)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(TABLE_FOLDER).parquet(target.rstrip("/")))
         outcome.update(dict.fromkeys(path_of))
     except Exception as exc:
@@ -427,8 +423,8 @@ def create_typed_tables(result: IngestResult, spark: SparkSession, namespace: st
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{place}'")
     declared = []
     for table, path in result.tables.items():
-        name = f"{namespace}.{_quoted(table)}"
-        columns = ", ".join(f"{_quoted(c.name)} {c.data_type}" for c in result.columns[table])
+        name = f"{namespace}.{quoted(table)}"
+        columns = ", ".join(f"{quoted(c.name)} {c.data_type}" for c in result.columns[table])
         folder = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{folder}'")

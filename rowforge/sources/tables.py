@@ -12,6 +12,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def quoted(name: str) -> str:
+    """A table or column name for use in SQL and in ``F.col``, whatever signs it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``tables_dir``.  Scans are lazy: Catalyst prunes columns and pushes
     filters into the Parquet reader."""

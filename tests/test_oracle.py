@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from rowforge.plans import catalog, game, hr, landing, rides, shop, weather
+from rowforge.plans import catalog, game, hr, landing, rides, sales, shop, weather
 from tests.oracle import compare, duckdb_tables
 
-MODULES = [catalog, game, hr, landing, rides, shop, weather]
+MODULES = [catalog, game, hr, landing, rides, sales, shop, weather]
 
 
 def _pairs():
