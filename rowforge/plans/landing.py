@@ -31,14 +31,17 @@ from rowforge.functions.text import (
 )
 from rowforge.operators.keys import join_back
 from rowforge.operators.quality import VARCHAR_LIMIT
+from rowforge.operators.sets import stack_by_name, surplus_counts
 from rowforge.session import run_dir, stored
 from rowforge.sources.landing import (
+    csv_lines,
     data_lines,
     delimited_cells,
     header_cells,
     landing_files,
     padded,
     ragged_lines,
+    read_landing_folder,
 )
 from rowforge.sources.sinks import append_table, write_csv, write_table
 from rowforge.sources.tables import quoted, read_table
@@ -259,12 +262,10 @@ def _column_names(normalized: Sequence[str]) -> list[str]:
     return names
 
 
-def stage_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Data rows of every candidate file with a header, parsed once: ``file_path, line_no, width`` (the
+def stage_rows(body: DataFrame) -> DataFrame:
+    """Data rows (``file_path, line_no, fields, header_fields``) cleaned once: ``file_path, line_no, width`` (the
     raw field count), ``cells``, padded or cut to the header width with standard missing markers, then
     the cleaning markers, turned into NULL, and whether each cell is ``filled`` once it is typed."""
-    candidates = files.filter("is_candidate")
-    body = data_lines(lines, candidates, "first_content")
     cells = F.transform(padded(F.col("fields"), F.size("header_fields")),
                         lambda v: clean_cell(null_if_in(v, STANDARD_MISSING_MARKERS)))
     staged = body.select("file_path", "line_no", F.size("fields").alias("width"), "header_fields", cells.alias("cells"))
@@ -285,7 +286,7 @@ def column_facts(staged: DataFrame) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None = None,
-                 arrivals: DataFrame | None = None) -> IngestResult:
+                 arrivals: DataFrame | None = None, parsed: DataFrame | None = None) -> IngestResult:
     """Load every delimited file into its own cleaned, typed table under ``target`` (see :func:`loaded_table_path`;
     an earlier table of that name is replaced) and report one status row per file.
 
@@ -293,12 +294,14 @@ def ingest_lines(lines: DataFrame, target: str, claimed_names: DataFrame | None
     normalised, cells cleaned, and columns named like dates or times parsed to ``timestamp_ntz``.  Text
     columns carry ``VARCHAR(255)`` or ``TEXT`` as their SQL type.  A file whose write fails is logged and
     reported as failed; the others still load.  For ``claimed_names`` and ``arrivals`` see :func:`file_plan`.
+    ``parsed`` may hold the data rows of the candidates as another parser has split them.
     """
     spark = lines.sparkSession
     files = landing_files(lines)
+    body = parsed if parsed is not None else data_lines(lines, files.filter("is_candidate"), "first_content")
     # Every data line is split and cleaned once, into a staging table partitioned by file.
     staging = run_dir(spark, "ingest-staging")
-    rows = stage_rows(lines, files)
+    rows = stage_rows(body)
     rows.write.partitionBy("file_path").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     facts = stored(column_facts(staged), "column-facts")
@@ -399,11 +402,43 @@ def ingest_landing_folder(spark: SparkSession, tables_dir: str, target: str | No
 
 def ingest_folder(spark: SparkSession, landing_dir: str, target: str) -> IngestResult:
     """Entry point for real folders: read every file under ``landing_dir`` and load it into ``target``."""
-    from rowforge.sources.landing import read_landing_folder
-
     return ingest_lines(read_landing_folder(spark, landing_dir), target)
 
 
+def ingest_csv_folder(spark: SparkSession, landing_dir: str, target: str,
+                      path_root: str | None = None) -> tuple[IngestResult, DataFrame]:
+    """Load real files under ``landing_dir`` like :func:`ingest_lines`, parsed by Spark's CSV reader.
+
+    Also returns the corrupt rows, those with more or fewer fields than their header, with their original text:
+    ``file_path, line_no, corrupt``.
+    """
+    lines = read_landing_folder(spark, landing_dir, path_root)
+    rows = stored(csv_lines(lines, landing_files(lines).filter("is_candidate")), "csv-rows")
+    corrupt = rows.filter(F.col("corrupt").isNotNull()).select("file_path", "line_no", "corrupt")
+    return ingest_lines(lines, target, parsed=rows.drop("corrupt")), corrupt
+
+
+def differing_rows(first: IngestResult, second: IngestResult) -> DataFrame:
+    """Per table that either run has loaded, the number of rows that only one of them has (see
+    :func:`rowforge.operators.sets.surplus_counts`): ``table_name, differing_rows``."""
+    spark = first.statuses.sparkSession
+
+    def rows(result: IngestResult) -> DataFrame:
+        layouts = defaultdict(list)
+        for table, own in result.columns.items():
+            layouts[tuple(c.name for c in own)].append(result.tables[table])
+        parts = [spark.createDataFrame([], "table_name string, layout string, cells array<string>")]
+        for names, paths in layouts.items():
+            tables = spark.read.option("basePath", paths[0].rsplit("/", 1)[0]).parquet(*paths)
+            parts.append(tables.select(F.col(quoted(TABLE_FOLDER)).cast("string").alias("table_name"), F.lit("\n".join(names)).alias("layout"),
+                                       F.array(*[F.col(quoted(n)).cast("string") for n in names]).alias("cells")))
+        return stack_by_name(parts)
+
+    loaded = spark.createDataFrame([(t,) for t in {*first.tables, *second.tables}], "table_name string")
+    counts = surplus_counts(rows(first), rows(second), ["table_name"], "differing_rows")
+    return loaded.join(counts, "table_name", "left").fillna(0, ["differing_rows"])
+
+
 def profile_ingested(result: IngestResult) -> DataFrame:
     """Row and NULL counts of every column of every loaded table, as counted while loading: NULL after cleaning
     and typing, missing fields of short rows included."""
@@ -542,8 +577,6 @@ def load_orders(lines: DataFrame, target: str, files: Sequence[str] | None = Non
 def load_order_files(spark: SparkSession, folder: str, target: str) -> tuple[DataFrame, list]:
     """Entry point for real files: price every ``.csv``/``.txt`` order export under ``folder`` and
     replace the ``target`` orders table; returns the table and the rejected files with their reasons."""
-    from rowforge.sources.landing import read_landing_folder
-
     lines = read_landing_folder(spark, folder, path_root=folder)
     priced, rejected = price_orders(order_files(lines, folder=""))
     found = _report_rejected(rejected)

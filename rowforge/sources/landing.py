@@ -87,12 +87,12 @@ def landing_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(lines: DataFrame, files: DataFrame, header: str = "line1") -> DataFrame:
-    """Non-empty data lines split into fields, with their file's header fields.
+def body_lines(lines: DataFrame, files: DataFrame, header: str = "line1") -> DataFrame:
+    """Non-empty data lines with their file's separator and header fields: ``file_path, line_no, line, separator,
+    header_fields``.
 
     ``header="line1"`` treats line 1 as the header (files whose line 1 is empty have none);
     ``header="first_content"`` skips empty lines and takes the first non-empty line as the header.
-    Columns: ``file_path, line_no, fields, header_fields``.
     """
     if header == "line1":
         facts = files.filter(F.col("line1_fields").isNotNull()).select(
@@ -102,10 +102,39 @@ def data_lines(lines: DataFrame, files: DataFrame, header: str = "line1") -> Dat
             "file_path", "separator", "header_fields", F.col("header_line_no").alias("__hdr"))
     # The facts come from an aggregate on the path; joining null-safely makes both sides shuffle, which lets
     # adaptive execution split the lines of a huge file.
-    body = join_back(lines.filter(F.col("line") != ""), facts, ["file_path"]) \
-        .filter(F.col("line_no") > F.col("__hdr"))
-    return body.select("file_path", "line_no", split_fields(F.col("line"), F.col("separator")).alias("fields"),
-                       "header_fields")
+    return join_back(lines.filter(F.col("line") != ""), facts, ["file_path"]) \
+        .filter(F.col("line_no") > F.col("__hdr")).select("file_path", "line_no", "line", "separator", "header_fields")
+
+
+def data_lines(lines: DataFrame, files: DataFrame, header: str = "line1") -> DataFrame:
+    """The lines of :func:`body_lines` split into fields: ``file_path, line_no, fields, header_fields``."""
+    return body_lines(lines, files, header).select(
+        "file_path", "line_no", split_fields(F.col("line"), F.col("separator")).alias("fields"), "header_fields")
+
+
+def csv_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The data lines after the first non-empty one, parsed by Spark's CSV reader: ``file_path, line_no, fields,
+    header_fields`` and ``corrupt``, the text of a line with more or fewer fields than the header, else NULL.
+
+    The reader wants to know the number of columns, so it is set up once for each kind of header.
+    """
+    body = body_lines(lines, files, "first_content")
+    kinds = files.filter(F.col("header_fields").isNotNull()).select("separator", F.size("header_fields").alias("width")).distinct()
+    parsed = F.lit(None).cast("struct<fields: array<string>, corrupt: string>")
+    for kind in kinds.collect():
+        names = [f"c{i}" for i in range(kind["width"])]
+        options = {"sep": kind["separator"], "escape": '"', "columnNameOfCorruptRecord": "corrupt"}
+        row = F.from_csv("line", ", ".join(f"{c} string" for c in [*names, "corrupt"]), options)
+        one = F.struct(F.array(*[row[c] for c in names]).alias("fields"), row["corrupt"].alias("corrupt"))
+        parsed = F.when((F.col("separator") == kind["separator"]) & (F.size("header_fields") == kind["width"]), one).otherwise(parsed)
+    rows = body.withColumn("parsed", parsed)
+    # Of a corrupt line the reader doesn't say how many fields it has.
+    own = F.when(F.col("parsed.corrupt").isNotNull(), split_fields(F.col("line"), F.col("separator")))
+    short = F.slice("parsed.fields", F.lit(1), F.size("own"))
+    return rows.withColumn("own", own).select(
+        "file_path", "line_no",
+        F.when(F.col("own").isNull(), F.col("parsed.fields")).when(F.size("own") > F.size("header_fields"), F.col("own"))
+        .otherwise(short).alias("fields"), "header_fields", F.col("parsed.corrupt").alias("corrupt"))
 
 
 def delimited_cells(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:

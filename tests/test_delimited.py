@@ -44,8 +44,29 @@ def test_folder_listing_is_case_sensitive_and_flat(spark, scratch):
     _write(os.path.join(folder, "nested"), "deep.csv", "a\n1\n")
     listed = sorted(r["table_name"] for r in list_table_files(spark, folder).collect())
     assert listed == ["q1_saleseu"]
-    assert list(read_folder(spark, folder)) == ["q1_saleseu"]
-    assert read_folder(spark, os.path.join(scratch, "missing")) == {}
+    assert list(read_folder(spark, folder).tables) == ["q1_saleseu"]
+    assert read_folder(spark, os.path.join(scratch, "missing")) == ({}, {})
+
+
+def test_files_without_a_name_of_their_own_are_failures(spark, scratch):
+    folder = os.path.join(scratch, "drop")
+    for name in ("a b.csv", "A  b.txt", "---.csv", "fine.csv"):
+        _write(folder, name, "a\n1\n")
+    assert None in [r["table_name"] for r in list_table_files(spark, folder).collect()]
+    found = read_folder(spark, folder)
+    assert list(found.tables) == ["fine"] and found.tables["fine"].count() == 1
+    assert sorted(found.failures.values()) == ["no table name", "table name a_b shared by several files",
+                                               "table name a_b shared by several files"]
+
+
+def test_fields_beyond_the_header_are_never_lost_silently(spark, scratch):
+    path = _write(scratch, "long.csv", 'a,b\n1,2\n3\n"x,y",4,5\n')
+    for read in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("b").collect()):
+        with pytest.raises(Exception, match="more than 2 fields"):
+            read(read_delimited(spark, path))
+    short = _write(scratch, "short.csv", 'a,b\n1,2\n3\n"x,y",4\n')
+    assert sorted(map(tuple, read_delimited(spark, short).collect())) == [("1", "2"), ("3", None), ("x,y", "4")]
+    assert read_delimited(spark, short).count() == 3
 
 
 def test_normalize_columns_and_collisions(spark):

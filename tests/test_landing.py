@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from rowforge.plans.landing import (
     create_typed_tables,
+    differing_rows,
     file_plan,
+    ingest_csv_folder,
     ingest_lines,
     load_order_files,
     price_orders,
@@ -214,3 +216,22 @@ def test_typed_tables_are_declared_and_replaced(spark, scratch):
         assert (len(row["short"]), row["noted_date"]) == (254, dt.datetime(2024, 1, 2))
         assert spark.table("typed_test.bare").count() == 0
     spark.sql("DROP NAMESPACE typed_test CASCADE")
+
+
+def test_csv_reader_loads_the_same_tables_and_reports_corrupt_rows(spark, scratch):
+    files = dict(FILES, **{"/in/d/more.csv": ["a,b,c", "1,2,3", "1,2,3", "4", " ", ",,", "5,6", '"x, ""y""",7,', "nan,,z\r"]})
+    del files["/in/a/sales q1.txt"]
+    for path, lines in files.items():
+        os.makedirs(os.path.dirname(scratch + path), exist_ok=True)
+        with open(scratch + path, "w", encoding="utf-8", newline="") as handle:
+            handle.write("".join(line + "\n" for line in lines))
+    from_disk, corrupt = ingest_csv_folder(spark, f"{scratch}/in", f"{scratch}/disk", scratch)
+    from_table = ingest_lines(_lines(spark, files), f"{scratch}/table")
+    assert sorted(map(str, from_disk.statuses.collect())) == sorted(map(str, from_table.statuses.collect()))
+    assert {tuple(r) for r in corrupt.collect()} == {("/in/a/Sales Q1.v2.csv", 4, "3"), ("/in/b/long.txt", 2, "1,2,3"),
+                                                     ("/in/d/more.csv", 4, "4"), ("/in/d/more.csv", 5, " "), ("/in/d/more.csv", 7, "5,6")}
+    assert {r["table_name"]: r["differing_rows"] for r in differing_rows(from_disk, from_table).collect()} == {
+        "sales_q1": 0, "more": 0, "tabbed": 0}
+    files["/in/d/more.csv"] = ["a,b,c", "1,2,3", "4", " ", ",,", "5,6", '"x, ""y""",8,', "nan,,z\r"]
+    changed = ingest_lines(_lines(spark, files), f"{scratch}/changed")
+    assert {r["table_name"]: r["differing_rows"] for r in differing_rows(changed, from_table).collect()}["more"] == 3
