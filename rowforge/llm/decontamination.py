@@ -8,9 +8,11 @@ are compared: a copy may have new values, but the same value of the item must al
 value of the document.  That is asked only of runs with new values; those with the item's own values count in
 any case, so a passage copied word for word is found whatever was changed around it.
 
-Capitals tell names from other words only where both texts use them alike.  So there is a second form of every
-text, in which names are words like all others; it finds copies in capitals or in small letters.  An item is
-held when either form covers enough of it.  All letters are case-folded, in both forms.
+Capitals tell names from other words only where both texts use them alike, and not at the start of a sentence.  So
+every text has two more forms.  In one, names are words like all others; it finds copies in capitals or in small
+letters.  In the other, capitalised words that open a sentence are names too; it finds questions whose sentences
+begin with a name that was changed.  An item is held when one form covers enough of it.  All letters are
+case-folded, in every form.
 
 A document holds an item when matching runs cover at least 13 of the item's words or 60 % of them.  Runs that
 stand at the same distance in both texts are one copy and judged alone, so a document may hold several copies
@@ -20,8 +22,8 @@ blocks of bounded size; a larger benchmark takes more passes.
 
 An item too short for a run is held where all its words stand in a row, with its own values.
 
-NULL and empty texts match nothing.  Rows with a NULL id are left
-out of the report.  Documents that share an id are judged together, and so are items.
+NULL and empty texts match nothing.  Rows with a NULL id are left out of the report, but not of the clean documents'
+check.  Documents that share an id are judged together, and so are items.
 """
 
 from __future__ import annotations
@@ -53,8 +55,9 @@ _IN_NUMBER = np.isin(np.arange(256), [ord(c) for c in ".,'"])
 _ENDS_SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?:\n\""])
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 _UNIT_HASHES = np.sort(next(hashed_words(pa.array([" ".join(UNITS)]), _BETWEEN)).hashes)
-_FORMS = ((True, np.uint64(0)), (False, np.uint64(0x5851F42D4C957F2D)))  # with names or without, and what sets its runs apart
-_SCHEMA = "id {kind}, named boolean, run long, place long, first long, last long, parts long, slots array<long>, words long"
+_PLAIN, _NAMED, _OPENED = range(3)  # no names; names inside sentences; those that open sentences as well
+_FORMS = ((_NAMED, np.uint64(0)), (_PLAIN, np.uint64(0x5851F42D4C957F2D)), (_OPENED, np.uint64(0x14057B7EF767814F)))  # runs are set apart
+_SCHEMA = "id {kind}, form int, run long, place long, first long, last long, parts long, slots array<long>, words long"
 
 
 def cased_words(column: pa.Array) -> Iterator[tuple[int, Words, Words]]:
@@ -89,15 +92,15 @@ class Template(NamedTuple):
     bounds: np.ndarray
 
 
-def template(written: Words, folded: Words, named: bool) -> Template:
-    """Put placeholders for numbers, units and, if ``named``, names; there must be a word at least."""
+def template(written: Words, folded: Words, form: int) -> Template:
+    """Put placeholders for numbers, units and the names of the ``form``; there must be a word at least."""
     initial = written.text[written.starts]
     number = (initial >= ord("0")) & (initial <= ord("9"))
     text_begins = np.zeros(len(initial), dtype=bool)
     text_begins[written.bounds[:-1][written.bounds[:-1] < len(initial)]] = True
     opening = text_begins.copy()
     opening[1:] |= _ENDS_SENTENCE[written.text[written.ends[:-1]]] | _ENDS_SENTENCE[written.text[written.starts[1:] - 1]]
-    name = _capitalised(written, folded) & ~opening & named & ~number
+    name = _capitalised(written, folded) & (~opening | (form == _OPENED)) & (form != _PLAIN) & ~number
     unit = np.isin(folded.hashes, _UNIT_HASHES) & np.concatenate(([False], number[:-1]))
     words = folded.hashes.copy()
     words[number], words[name], words[unit] = _NUMBER, _NAME, _UNIT
@@ -117,7 +120,7 @@ def template_runs(texts: DataFrame, wanted: np.ndarray | None = None,
                   short: Iterable[int] = range(1, RUN_WORDS)) -> DataFrame:
     """Runs of template words of (``id``, ``text``) rows: ``run`` (a hash), ``place``, ``slots`` and ``words``.
 
-    ``named`` tells the form, ``first`` and ``last`` are the words of the text that the run goes over, ``slots``
+    ``form`` says what counts as a name, ``first`` and ``last`` are the words of the text that the run goes over, ``slots``
     the values behind the placeholders and ``words`` is the length of the text.  With ``wanted`` (sorted hashes), only runs among these are returned.
 
     A text of fewer than :data:`RUN_WORDS` template words, its ``parts``, is one run of its own.  With ``wanted``,
@@ -127,16 +130,16 @@ def template_runs(texts: DataFrame, wanted: np.ndarray | None = None,
     if wanted is not None:
         sieve[wanted & np.uint64(len(sieve) - 1)] = True
 
-    kinds = [(named, mark, RUN_WORDS) for named, mark in _FORMS] + [(False, np.uint64(0), parts) for parts in short]
+    kinds = [(form, mark, RUN_WORDS) for form, mark in _FORMS] + [(_PLAIN, np.uint64(0), parts) for parts in short]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, written, folded in cased_words(batch.column(1)):
                 if not len(written.starts):
                     continue
-                lines = {named: template(written, folded, named) for named, _ in _FORMS}
-                for named, mark, parts in kinds:
-                    line, whole = lines[named], parts < RUN_WORDS
+                lines = {form: template(written, folded, form) for form, _ in _FORMS}
+                for form, mark, parts in kinds:
+                    line, whole = lines[form], parts < RUN_WORDS
                     runs = window_hashes(line.values if whole else line.words, parts) ^ mark
                     starts = np.arange(len(runs))
                     if wanted is not None:
@@ -156,13 +159,13 @@ def template_runs(texts: DataFrame, wanted: np.ndarray | None = None,
                     values = [line.values[s:s + parts][slot[s:s + parts]].view(np.int64) for s in starts]
                     text_begins = written.bounds[owner]
                     yield pa.record_batch([
-                        batch.column(0).take(pa.array(first + owner)), pa.array(np.full(len(starts), named)),
+                        batch.column(0).take(pa.array(first + owner)), pa.array(np.full(len(starts), form), pa.int32()),
                         pa.array(runs[starts].view(np.int64)), pa.array(starts - line.bounds[owner]),
                         pa.array(line.begins[starts] - text_begins),
                         pa.array(line.begins[starts + parts] - 1 - text_begins),
                         pa.array(np.full(len(starts), parts)),
                         pa.array(values, pa.list_(pa.int64())), pa.array(np.diff(written.bounds)[owner])],
-                        names=["id", "named", "run", "place", "first", "last", "parts", "slots", "words"])
+                        names=["id", "form", "run", "place", "first", "last", "parts", "slots", "words"])
 
     return texts.mapInArrow(find, _SCHEMA.format(kind=texts.schema["id"].dataType.simpleString()))
 
@@ -190,16 +193,16 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     hits = spark.read.schema(hits.schema).parquet(hits_path)
 
     met = hits.select("id", "run", F.col("place").alias("at"), F.col("slots").alias("values")).join(
-        items.select("run", F.col("id").alias("item"), "named", "place",
+        items.select("run", F.col("id").alias("item"), "form", "place",
                      F.struct("first", "last").alias("span"), "slots", "words"), "run")
     same = F.col("slots") == F.col("values")
-    copies = met.groupBy("id", "item", "named", F.col("at") - F.col("place")).agg(
+    copies = met.groupBy("id", "item", "form", F.col("at") - F.col("place")).agg(
         F.max("words").alias("item_words"),
         F.collect_set("span").alias("spans"),
         F.collect_set(F.when(same, F.col("span"))).alias("same_spans"),
         F.array_distinct(F.flatten(F.collect_set(F.when(~same, F.arrays_zip("slots", "values"))))).alias("changes"))
     united = lambda lists: F.array_distinct(F.flatten(F.collect_set(lists)))
-    pairs = copies.withColumn("copy", _held()).groupBy("id", "item", "named").agg(
+    pairs = copies.withColumn("copy", _held()).groupBy("id", "item", "form").agg(
         F.max("item_words").alias("item_words"), united("spans").alias("spans"),
         united("same_spans").alias("same_spans"), united("changes").alias("changes"), F.max("copy").alias("copy"))
     return (pairs.withColumn("held", F.coalesce("copy", _held())).filter("held is not null")
@@ -227,11 +230,13 @@ def _held() -> Column:
 
 def keep_clean(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows that hold no benchmark item, with all their columns."""
-    path = run_dir(documents.sparkSession, "contaminated")
-    found = find_items(documents, benchmark, id_column, text_column).select(id_column).distinct()
+    path, key = run_dir(documents.sparkSession, "contaminated"), "document key"
+    # Rows without an id are told apart by their texts.
+    keyed = documents.withColumn(key, F.coalesce(F.col(id_column).cast("string"), F.concat(F.lit("text "), F.sha2(text_column, 256))))
+    found = find_items(keyed, benchmark, key, text_column).select(key).distinct()
     found.write.parquet(path)
     found = documents.sparkSession.read.schema(found.schema).parquet(path)
-    return documents.join(found, id_column, "left_anti").select(documents.columns)
+    return keyed.join(found, key, "left_anti").select(documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_new_values_must_be_consistent(spark):
     assert found == {(1, 0): 0, (2, 0): 3, (3, 0): 0, (8, 0): 0, (9, 0): 0, (10, 0): 1, (11, 0): 0, (12, 0): 0, (13, 0): 1}
     clean = keep_clean(documents, items)
     assert clean.columns == documents.columns
-    assert {r.doc_id for r in clean.collect()} == {4, 5, 6, 7, None}
+    assert {r.doc_id for r in clean.collect()} == {4, 5, 6, 7}
     assert find_items(documents.limit(0), items).count() == 0 and find_items(documents, items.limit(0)).count() == 0
 
 
@@ -75,3 +75,16 @@ def test_documents(spark, sf001):
     whole = {(d, i) for d, text in texts.items() for i, item in items.items() if item in text}
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, sf001).collect()}
     assert whole and whole <= found and len(found) <= 1.2 * len(whole)
+
+
+def test_names_that_open_sentences(spark):
+    item = "Anna has 15 apples. Anna buys 23 more apples. Anna gives 12 apples away. How many apples does Anna have now?"
+    renamed = item.replace("Anna", "Maria")
+    documents = [(1, renamed), (2, item.replace("15", "4").replace("23", "5")), (3, renamed.replace("15", "4").replace("12", "6")),
+                 (4, "Maria likes 15 apples. They buy 23 pears. Tom gives 12 plums away. How many of them does Eva eat now?"),
+                 (None, renamed), (None, "Nothing of the kind."), (None, None)]
+    documents = spark.createDataFrame(documents, "doc_id long, text string")
+    items = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert {r.doc_id for r in find_items(documents, items).collect()} == {1, 2, 3}
+    assert sorted(map(str, keep_clean(documents, items).collect())) == sorted(map(str, [r for r in documents.collect() if r.doc_id == 4
+                                                                              or r.doc_id is None and r.text != renamed]))
