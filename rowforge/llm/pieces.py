@@ -34,11 +34,29 @@ from rowforge.llm.wordhash import slices, text_bytes
 MARK = "▁"
 KNOWN_WORDS = 50_000  # per task; when there are more, only those of the texts at hand are kept
 KNOWN_BORDERS = 200_000  # between pieces, per task; forgotten when there are more
-TOGETHER = 1 << 19  # bytes of the texts encoded together, whose words are in memory at once
+TOGETHER = 1 << 22  # bytes of the texts encoded together: the more distinct words, the more prefixes they share
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 _WORD = re.compile(f"{MARK}*(?:[{_LETTERS}]+|[^{MARK}{_LETTERS}]+)|{MARK}+")
 
 
+class _Sizes(dict):
+    """By its last three characters: how long the pieces are that a text can end in, the longest first."""
+
+    def __init__(self, pieces: Iterable[str]):
+        super().__init__()
+        self._longer: dict[str, set[int]] = {}
+        for piece in pieces:
+            if len(piece) > 2:
+                self._longer.setdefault(piece[-3:], set()).add(len(piece))
+        self._pairs = {piece for piece in pieces if len(piece) == 2}
+
+    def __missing__(self, end: str) -> tuple[int, ...]:
+        sizes = (*sorted(self._longer.get(end, ()), reverse=True), *((2,) if end[-2:] in self._pairs else ()), 1)
+        if len(self) < KNOWN_BORDERS:
+            self[end] = sizes
+        return sizes
+
+
 class PieceCoder:
     """Encodes and decodes with the pieces and ranks of a SentencePiece BPE model."""
 
@@ -49,9 +67,7 @@ class PieceCoder:
         self.rank = {piece: ranks[i] for piece, i in self.ids.items()}
         if any(_WORD.fullmatch(piece) is None for piece in self.ids):
             raise ValueError("the model has pieces that span words, so words can't be encoded alone")
-        self.longest: dict[str, int] = {}  # of the pieces that end in these two characters
-        for piece in self.ids:
-            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 1))
+        self.sizes = _Sizes(self.ids)
         self.bytes = [piece.encode() for piece in pieces]
         for value, i in enumerate(byte_ids):
             self.bytes[i] = bytes([value])
@@ -112,7 +128,7 @@ class PieceCoder:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of every distinct word as 32-bit numbers, walking their trie depth first."""
-        ids, apart, longest, known, found = self.ids, self.apart, self.longest, self._apart, {}
+        ids, apart, sizes, known, found = self.ids, self.apart, self.sizes, self._apart, {}
         before, states = "", [""]  # states[i]: the last piece of the encoding of the first i characters
         for word in sorted(words):
             shared = 0
@@ -122,9 +138,12 @@ class PieceCoder:
                 shared += 1
             del states[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest.get(word[max(0, end - 2):end], 1)), end):
+                for size in sizes[word[end - 3 if end > 3 else 0:end]]:
+                    start = end - size
+                    if start < 0:
+                        continue
                     piece = word[start:end]
-                    if piece in ids or start == end - 1:
+                    if size == 1 or piece in ids:
                         if not start or known.get((states[start], piece)) or apart(states[start], piece):
                             states.append(piece)
                             break
