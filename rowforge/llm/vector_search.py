@@ -5,9 +5,10 @@ adds up the products of a few dimensions at a time for a whole block.  After eac
 left in the remaining dimensions (Cauchy-Schwarz on the rest of both vectors) bounds what a candidate can
 still reach; candidates that can't enter the k best are dropped and the survivors compacted.
 
-Queries are packed into blocks as well and every block of queries meets every block of candidates, so
-memory per task depends on the block sizes only.  Each meeting returns k rows per query at most, and a
-last aggregation keeps the k best of them.
+Queries are packed into blocks as well.  A task takes one block of queries through several blocks of candidates
+and carries the k-th best score of every query along, so later blocks are pruned from the start.  Blocks are
+shuffled once, when they are packed; tasks read the two sides where they lie, so what is written grows with the
+vectors and not with the pairs of blocks.  A last aggregation keeps the k best rows of every query.
 
 Vectors that are NULL or hold NULL, NaN or infinite components take no part, as queries or as candidates.
 Shorter vectors count as filled up with zeros.  Equal scores are ranked by id.  Rows with a NULL id take no
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 SCALE = 256
 BLOCK_ROWS = 8192
+TASK_BLOCKS = 8  # blocks of candidates that a task goes through
 STEP = 16  # dimensions per step
 EXACT_FLOAT = 2 ** 53
 
@@ -113,9 +115,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int = 5, id_colum
                         F.transform(vector, lambda x: F.floor(x * scale)).alias("vector")))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kth: dict[bytes, np.ndarray] = {}  # per block of queries, the best scores so far, the lowest first
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
                 asked, questions = _unpack(row["q_ids"], row["q_columns"])
+                best_so_far = kth.setdefault(row["q_ids"], np.full((len(asked), count), -np.inf))
                 ids, columns = _unpack(row["ids"], row["columns"])
                 width = min(len(questions), len(columns))
                 questions, columns = questions[:width], columns[:width]
@@ -125,7 +130,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int = 5, id_colum
                 squares = np.square(columns, dtype=np.float64)
                 rest = np.sqrt([squares[start:].sum(axis=0) for start in range(0, max(width, 1), STEP)])
                 found = [search_block(np.ascontiguousarray(questions[:, i]), columns, rest, ids, own, count,
-                                      -np.inf, STEP) for i, own in enumerate(asked)]
+                                      best_so_far[i, 0], STEP) for i, own in enumerate(asked)]
+                for i, (_, scores) in enumerate(found):
+                    best_so_far[i] = np.sort(np.concatenate((best_so_far[i], scores)))[-count:]
                 yield pa.record_batch([
                     pa.array(np.repeat(asked, [len(best) for best, _ in found]), pa.int64()),
                     pa.array(np.concatenate([best for best, _ in found]), pa.int64()),
@@ -135,14 +142,14 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int = 5, id_colum
     spark = vectors.sparkSession
     rows = whole_numbers(vectors)
     blocks = max(1, -(-vectors.count() // block_rows))
-    candidates = rows.repartition(blocks).mapInArrow(_packed(0, block_rows), _BLOCK).select("ids", "columns")
+    tasks = max(-(-blocks // TASK_BLOCKS), min(blocks, spark.sparkContext.defaultParallelism))
+    candidates = rows.repartition(tasks).mapInArrow(_packed(0, block_rows), _BLOCK).select("ids", "columns")
     asked = (whole_numbers(queries).groupBy("id").agg(F.min("vector").alias("vector"))
              .repartition(max(1, -(-queries.count() // block_rows)))
              .mapInArrow(_packed(1, block_rows), _BLOCK)
              .select(F.col("ids").alias("q_ids"), F.col("columns").alias("q_columns")))
     # Blocks, not rows, are paired: one pair for every block_rows queries and block_rows candidates.
-    pairs = candidates.crossJoin(asked).repartition(max(blocks, spark.sparkContext.defaultParallelism))
-    found = pairs.mapInArrow(meet, "query_id long, id long, score long")
+    found = candidates.crossJoin(asked).mapInArrow(meet, "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))

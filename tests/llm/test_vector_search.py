@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from rowforge.llm import vector_search
 from rowforge.llm.vector_search import nearest_embeddings, top_matches
 
 
@@ -40,3 +41,15 @@ def test_embeddings(spark, sf001):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()]
     got = {tuple(r) for r in nearest_embeddings(spark, sf001).collect()}
     assert got == _expected(rows, {i for i, _ in rows if i % 50 == 0}, 5)
+
+
+def test_many_blocks_per_task(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TASK_BLOCKS", 100)
+    chance = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in chance.integers(-2, 3, 24)]) for i in range(400)]  # few values, so many ties
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = frame.filter("vec_id % 9 = 0")
+    got = top_matches(frame, asked, block_rows=16)
+    assert {tuple(r) for r in got.collect()} == _expected(rows, {i for i, _ in rows if i % 9 == 0}, 5)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan[:plan.index("Join Cross")]  # pairs of blocks aren't shuffled
