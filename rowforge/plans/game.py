@@ -19,6 +19,7 @@ from rowforge.operators.sequences import daily_running_total, with_first_seen
 from rowforge.sources.tables import read_table
 
 ACTIVITY_COLUMNS = ["player_id", "device_id", "event_date", "games_played", "ingested_at"]
+GROUP_ROWS = 1_000_000  # rows of the feed that one task aggregates, on average
 
 
 def activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,23 +84,31 @@ def games_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per player: first day, first device, active days, total games, next-day return.
 
-    The feed is first reduced to one row per player and day (games summed, smallest device kept); the
-    profile aggregates those rows, and the next-day flag is a join on (player, first day + 1).
+    The feed is first reduced to one row per player and day (games summed, smallest device kept), in groups whose
+    number follows the feed's size, so that no task has to hold more than its share.  Each row also tells the day
+    before that the player came back, so the next-day return needs no join.
     """
     feed = activity(spark, tables_dir)
-    days = feed.groupBy("player_id", "event_date").agg(
-        F.sum("games_played").alias("__games"), F.min("device_id").alias("__device"))
-    profile = days.groupBy("player_id").agg(
+    groups = feed.count() // GROUP_ROWS + 1
+    told = F.inline(F.array(
+        F.struct("event_date", F.col("device_id").alias("__device"), F.col("games_played").alias("__games"),
+                 F.lit(True).alias("__played")),
+        F.struct(F.date_sub("event_date", 1).alias("event_date"), F.lit(None).cast("long").alias("__device"),
+                 F.lit(None).cast("long").alias("__games"), F.lit(False).alias("__played"))))
+    days = feed.select("player_id", told).repartition(groups, "player_id", "event_date") \
+        .groupBy("player_id", "event_date").agg(
+            F.sum("__games").alias("__games"), F.min("__device").alias("__device"),
+            F.bool_or("__played").alias("__played"), F.bool_or(~F.col("__played")).alias("__followed"))
+    profile = days.filter("__played").repartition(groups, "player_id").groupBy("player_id").agg(
         F.min("event_date").alias("first_login"),
         F.min(F.struct("event_date", "__device")).getField("__device").alias("first_device"),
         F.count(F.lit(1)).alias("active_days"),
         F.sum("__games").alias("total_games"),
+        F.min_by("__followed", "event_date").alias("__followed"),
     )
-    next_days = days.select(F.col("player_id").alias("__p"), F.col("event_date").alias("__d"))
-    joined = profile.join(next_days, (F.col("player_id") == F.col("__p"))
-                          & (F.col("__d") == F.date_add(F.col("first_login"), 1)), "left")
-    return joined.select("player_id", "first_login", "first_device", F.col("active_days").cast("long"),
-                         "total_games", F.col("__p").isNotNull().alias("returned_next_day"))
+    returned = F.col("player_id").isNotNull() & F.coalesce("__followed", F.lit(False))
+    return profile.select("player_id", "first_login", "first_device", F.col("active_days").cast("long"),
+                          "total_games", returned.alias("returned_next_day"))
 
 
 def approx_daily_active_players(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

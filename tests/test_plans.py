@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +52,23 @@ def test_first_last_per_key_is_an_aggregate_not_a_window(spark, sf001):
         assert "partial_min" in plan or "partial_max" in plan
 
 
+def test_player_profiles_spread_over_more_tasks_as_the_feed_grows(spark, scratch, monkeypatch):
+    rows = [(p, p % 3, dt.date(2024, 1, 1 + d), None if p == 5 else d) for p in range(20) for d in (p % 4, p % 4 + p % 3, 9)]
+    feed = spark.createDataFrame(rows, "player_id long, device_id long, event_date date, games_played long")
+    feed.write.parquet(f"{scratch}/game_activity.parquet")
+    monkeypatch.setattr(game, "GROUP_ROWS", 5, raising=False)
+    profile = game.player_activity_summary(spark, scratch)
+    plan = re.sub(r"#\d+L?", "", _plan(profile))
+    assert "hashpartitioning(player_id, event_date, 13)" in plan and "hashpartitioning(player_id, 13)" in plan
+    assert "Join" not in plan
+    found = {r["player_id"]: tuple(r)[1:] for r in profile.collect()}
+    for p in range(20):
+        days = [d for q, _, d, _ in rows if q == p]
+        games = None if p == 5 else sum(g for q, _, _, g in rows if q == p)
+        back = min(days) + dt.timedelta(days=1) in days
+        assert found[p] == (min(days), p % 3, len(set(days)), games, back)
+
+
 def test_positions_never_window_the_whole_input(spark):
     df = spark.range(0, 5000).withColumn("v", F.col("id") % 7)
     placed = with_positions(df, [F.col("v"), F.col("id")], "pos", partitions=6)
