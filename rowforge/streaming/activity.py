@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,7 +64,7 @@ class FeedDeduplicator:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.persist()
+        rows = batch.persist(StorageLevel.DISK_ONLY)
         try:
             lo, hi = rows.agg(F.min(self.time_col), F.max(self.time_col)).first()
             if lo is None:
@@ -81,7 +82,7 @@ class FeedDeduplicator:
             candidates = candidates.select(*self.record, self.time_col)
             picked = []
             while True:
-                first = candidates.groupBy(*self.record).agg(F.min(self.time_col).alias("__t")).persist()
+                first = candidates.groupBy(*self.record).agg(F.min(self.time_col).alias("__t")).persist(StorageLevel.DISK_ONLY)
                 if first.isEmpty():
                     first.unpersist()
                     break
@@ -166,7 +167,7 @@ class DailyActivityRollup:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(self.day_col, self.player_col, self.games_col).persist()
+        rows = batch.select(self.day_col, self.player_col, self.games_col).persist(StorageLevel.DISK_ONLY)
         try:
             lo, hi = rows.agg(F.min(self.day_col), F.max(self.day_col)).first()
             if lo is None:
@@ -177,7 +178,7 @@ class DailyActivityRollup:
             if seen is not None:
                 seen = seen.filter(F.col("batch_id") < batch_id).select(self.day_col, self.player_col)
                 pairs = pairs.join(seen, [self.day_col, self.player_col], "left_anti")
-            fresh = pairs.persist()
+            fresh = pairs.persist(StorageLevel.DISK_ONLY)
             write_batch_partitions(self._month(fresh), self.pairs_path, "month", batch_id)
             players = fresh.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("new_players"))
             days = rows.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("records"),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowforge.plans.landing import loaded_table_path
+from rowforge.streaming import activity
 from rowforge.streaming.activity import (
     DailyActivityRollup,
     FeedDeduplicator,
@@ -67,6 +68,24 @@ def test_dedup_feed_survives_restart(spark, scratch):
     assert got == _brute_force_dedup([r for b in BATCHES for r in b])
 
 
+def test_batches_of_the_feed_stay_out_of_memory(spark, scratch, monkeypatch):
+    held, write = [], activity.write_batch_partitions
+
+    def watched(df, *args):
+        write(df, *args)
+        held.append(sum(frame.memSize() for frame in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    monkeypatch.setattr(activity, "write_batch_partitions", watched)
+    rows = [(1, 1, dt.date(2024, 1, 1), None, _h(10 * i)) for i in range(40)] + [(2, 1, dt.date(2024, 1, 1), 5, _h(i)) for i in range(9)]
+    feed = spark.createDataFrame(rows, SCHEMA)
+    dedup = FeedDeduplicator(f"{scratch}/out", RECORD, "ingested_at")
+    dedup(feed, 0)
+    got = sorted((tuple(r) for r in dedup.table(spark).select(*RECORD, "ingested_at").collect()), key=str)
+    assert got == _brute_force_dedup(rows)
+    DailyActivityRollup(f"{scratch}/store")(feed, 0)
+    assert len(held) == 3 and not any(held)
+
+
 def test_daily_rollup_counts_once_across_restarts(spark, scratch):
     incoming, store, checkpoint = f"{scratch}/in", f"{scratch}/store", f"{scratch}/cp"
     _stage(spark, incoming, BATCHES[0])
