@@ -19,7 +19,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,25 @@ class FeedDeduplicator:
                              T.StructField("batch_id", T.LongType())])
         return read_day_partitions(spark, self.target, "arrival_day", first, last, full)
 
+    def _spaced(self, candidates: DataFrame) -> DataFrame:
+        """Of each record the first arrival, then always the next one more than ``within`` after the last chosen.
+
+        Most records need only their first and last arrival; the times of the others are walked in order.
+        """
+        t = F.col(self.time_col)
+        spans = candidates.groupBy(*self.record).agg(F.min(t).alias("__first"), F.max(t).alias("__end"))
+        wide = F.coalesce(F.col("__end") > F.col("__first") + self.window, F.lit(False))
+
+        def walk(kept: Column, time: Column) -> Column:
+            last = F.try_element_at(kept, F.lit(-1))
+            return F.when(last.isNull() | (time > last + self.window), F.concat(kept, F.array(time))).otherwise(kept)
+
+        times = join_back(candidates, spans.filter(wide).select(*self.record), self.record) \
+            .groupBy(*self.record).agg(F.array_sort(F.collect_set(t)).alias("__times"))
+        walked = F.aggregate("__times", F.slice("__times", 1, 0), walk)
+        return spans.filter(~wide).select(*self.record, F.col("__first").alias(self.time_col)) \
+            .unionByName(times.select(*self.record, F.explode(walked).alias(self.time_col)))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.persist(StorageLevel.DISK_ONLY)
@@ -80,27 +99,12 @@ class FeedDeduplicator:
             else:
                 candidates = rows
             candidates = candidates.select(*self.record, self.time_col)
-            picked = []
-            while True:
-                first = candidates.groupBy(*self.record).agg(F.min(self.time_col).alias("__t")).persist(StorageLevel.DISK_ONLY)
-                if first.isEmpty():
-                    first.unpersist()
-                    break
-                picked.append(first)
-                candidates = join_back(candidates, first, self.record) \
-                    .filter(t > F.col("__t") + self.window).drop("__t")
-            if not picked:
-                return
-            chosen = picked[0]
-            for more in picked[1:]:
-                chosen = chosen.unionByName(more)
-            chosen = chosen.withColumnRenamed("__t", self.time_col)
-            pairs = {c: c for c in [*self.record, self.time_col]}
-            emitted = semi_join(rows, chosen, pairs, null_safe=True).dropDuplicates([*self.record, self.time_col])
-            write_batch_partitions(emitted.withColumn("arrival_day", F.to_date(t)), self.target, "arrival_day",
-                                   batch_id)
-            for frame in picked:
-                frame.unpersist()
+            chosen = self._spaced(candidates)
+            if set(rows.columns) != {*self.record, self.time_col}:  # the rest of a row comes with one of its copies
+                pairs = {c: c for c in [*self.record, self.time_col]}
+                chosen = semi_join(rows, chosen, pairs, null_safe=True).dropDuplicates([*self.record, self.time_col])
+            write_batch_partitions(chosen.select(*rows.columns, F.to_date(t).alias("arrival_day")), self.target,
+                                   "arrival_day", batch_id)
         finally:
             rows.unpersist()
 
