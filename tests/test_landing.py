@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from rowforge.plans.landing import (
+    _layout_rows,
     create_typed_tables,
     differing_rows,
     file_plan,
@@ -235,3 +236,13 @@ def test_csv_reader_loads_the_same_tables_and_reports_corrupt_rows(spark, scratc
     files["/in/d/more.csv"] = ["a,b,c", "1,2,3", "4", " ", ",,", "5,6", '"x, ""y""",8,', "nan,,z\r"]
     changed = ingest_lines(_lines(spark, files), f"{scratch}/changed")
     assert {r["table_name"]: r["differing_rows"] for r in differing_rows(changed, from_table).collect()}["more"] == 3
+
+
+def test_the_list_of_files_is_broadcast_and_not_their_rows(spark, scratch):
+    rows = [("/in/a.csv", ["1", "x"]), ("/in/b.csv", ["2", "y"]), ("/in/a.csv", ["3", "z"])]
+    spark.createDataFrame(rows, "file_path string, cells array<string>").write.partitionBy("file_path").parquet(f"{scratch}/staged")
+    staged = spark.read.parquet(f"{scratch}/staged")
+    loaded = _layout_rows(staged, ["n", "t"], {"a": "/in/a.csv"})
+    assert sorted(map(tuple, loaded.collect())) == [("1", "x", "a"), ("3", "z", "a")]
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
