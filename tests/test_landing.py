@@ -20,7 +20,7 @@ from rowforge.plans.landing import (
     profile_ingested,
     sql_types,
 )
-from rowforge.sources.landing import delimited_cells, landing_files, read_landing_folder, split_fields
+from rowforge.sources.landing import body_lines, delimited_cells, landing_files, read_landing_folder, split_fields
 from rowforge.sources.sinks import append_table
 
 FILES = {
@@ -246,3 +246,11 @@ def test_the_list_of_files_is_broadcast_and_not_their_rows(spark, scratch):
     assert sorted(map(tuple, loaded.collect())) == [("1", "x", "a"), ("3", "z", "a")]
     plan = loaded._jdf.queryExecution().executedPlan().toString()
     assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_lines_stay_where_they_are_when_they_get_their_header(spark):
+    lines = spark.createDataFrame([("/in/a.csv", 1, "n,t"), ("/in/a.csv", 2, "1,x")], "file_path string, line_no long, line string")
+    body = body_lines(lines, landing_files(lines))
+    plan = body._jdf.queryExecution().sparkPlan().toString()
+    assert "BuildRight" in plan and "SortMergeJoin" not in plan
+    assert [(r.line, r.header_fields) for r in body.collect()] == [("1,x", ["n", "t"])]
