stream_dedup_activity: a micro-batch is compared with earlier output in one aggregation

Symptom: Each micro-batch was joined with the rows emitted before it, and that join and its shuffles were computed twice to choose the arrivals to keep.
Evidence: On 6 million rows in 8 micro-batches the run had 114 exchanges and 21 sort-merge joins and shuffled 910 MB for 67 MB of input; the same rows of a batch were shuffled three times.
Fix: One aggregation per record takes the first and last arrival of the batch together with the last emission before it. That settles most records; only those that also arrived more than 72 hours later have their arrivals looked up, without a shuffle of the batch when they are few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 788 s, shuffle 6.93 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 9.51 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 218 -> 134 MB; at 6 GB of input CPU 4655 -> 3184 s, shuffle 58.13 -> 26.22 GB, spill 0.00 -> 0.00 GB, read 38.79 -> 54.38 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 642 -> 503 MB; with hot keys, at 1 GB of input CPU 857 -> 921 s, shuffle 6.67 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 9.18 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -16,7 +16,8 @@ overwrites exactly its own output, so results never double count and nothing run
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,16 @@ def write_batch_partitions(df: DataFrame, root: str, day_column: str, batch_id:
         .option("partitionOverwriteMode", "dynamic").partitionBy(day_column, "batch_id").parquet(root)
 
 
+@contextmanager
+def kept_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, computed once for all steps inside the block and dropped after it."""
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 class FeedDeduplicator:
     """``foreachBatch`` handler appending the de-duplicated feed to the Parquet table ``target``.
 
@@ -62,51 +73,60 @@ class FeedDeduplicator:
                              T.StructField("batch_id", T.LongType())])
         return read_day_partitions(spark, self.target, "arrival_day", first, last, full)
 
-    def _spaced(self, candidates: DataFrame) -> DataFrame:
-        """Of each record the first arrival, then always the next one more than ``within`` after the last chosen.
-
-        Most records need only their first and last arrival; the times of the others are walked in order.
-        """
+    def _spans(self, rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """Per record of ``rows`` its first and last arrival (``__first``, ``__end``) and when it was last emitted (``__last``)."""
+        t, none = F.col(self.time_col), F.lit(None).cast(rows.schema[self.time_col].dataType)
+        times = rows.select(*self.record, t.alias("__time"), none.alias("__emitted"))
+        if earlier is not None:
+            times = times.unionByName(earlier.select(*self.record, none.alias("__time"), t.alias("__emitted")))
+        spans = times.groupBy(*self.record).agg(F.min("__time").alias("__first"), F.max("__time").alias("__end"),
+                                                F.max("__emitted").alias("__last"))
+        return spans.filter(F.col("__first").isNotNull() | F.col("__last").isNull())  # the others didn't arrive again
+
+    def _is_new(self, time: Column) -> Column:
+        return F.coalesce(F.col("__last").isNull() | (time > F.col("__last") + self.window), F.lit(False))
+
+    def _is_open(self) -> Column:
+        """Whether a record also arrived more than ``within`` after its first new arrival, or else after it was last emitted."""
+        start = F.when(self._is_new(F.col("__first")), F.col("__first")).otherwise(F.col("__last"))
+        return F.coalesce(F.col("__end") > start + self.window, F.lit(False))
+
+    def _spaced(self, rows: DataFrame, spans: DataFrame) -> DataFrame:
+        """Of each record in ``spans`` the first new arrival, then always the next one more than ``within`` after the last
+        chosen."""
         t = F.col(self.time_col)
-        spans = candidates.groupBy(*self.record).agg(F.min(t).alias("__first"), F.max(t).alias("__end"))
-        wide = F.coalesce(F.col("__end") > F.col("__first") + self.window, F.lit(False))
 
         def walk(kept: Column, time: Column) -> Column:
-            last = F.try_element_at(kept, F.lit(-1))
-            return F.when(last.isNull() | (time > last + self.window), F.concat(kept, F.array(time))).otherwise(kept)
+            return F.when(time > F.element_at(kept, -1) + self.window, F.concat(kept, F.array(time))).otherwise(kept)
 
-        times = join_back(candidates, spans.filter(wide).select(*self.record), self.record) \
-            .groupBy(*self.record).agg(F.array_sort(F.collect_set(t)).alias("__times"))
-        walked = F.aggregate("__times", F.slice("__times", 1, 0), walk)
-        return spans.filter(~wide).select(*self.record, F.col("__first").alias(self.time_col)) \
-            .unionByName(times.select(*self.record, F.explode(walked).alias(self.time_col)))
+        times = join_back(rows.select(*self.record, t), spans, self.record).filter(self._is_new(t)).groupBy(*self.record).agg(
+            F.min(t).alias("__start"), F.collect_set(F.when(t > F.col("__first") + self.window, t)).alias("__later"))
+        chosen = F.aggregate(F.array_sort("__later"), F.array("__start"), walk)
+        return times.select(*self.record, F.explode(chosen).alias(self.time_col))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.persist(StorageLevel.DISK_ONLY)
-        try:
+        t = F.col(self.time_col)
+        with kept_on_disk(batch) as rows:
             lo, hi = rows.agg(F.min(self.time_col), F.max(self.time_col)).first()
             if lo is None:
                 return
-            t = F.col(self.time_col)
             earlier = self._emitted(spark, rows.schema, (lo - self.within).date(), hi.date())
             if earlier is not None:
                 earlier = earlier.filter(F.col("batch_id") < batch_id)
-                last = earlier.groupBy(*self.record).agg(F.max(self.time_col).alias("__last"))
-                rows_with_last = join_back(rows, last, self.record, "left")
-                candidates = rows_with_last.filter(F.col("__last").isNull() | (t > F.col("__last") + self.window)) \
-                    .drop("__last")
-            else:
-                candidates = rows
-            candidates = candidates.select(*self.record, self.time_col)
-            chosen = self._spaced(candidates)
-            if set(rows.columns) != {*self.record, self.time_col}:  # the rest of a row comes with one of its copies
-                pairs = {c: c for c in [*self.record, self.time_col]}
-                chosen = semi_join(rows, chosen, pairs, null_safe=True).dropDuplicates([*self.record, self.time_col])
-            write_batch_partitions(chosen.select(*rows.columns, F.to_date(t).alias("arrival_day")), self.target,
-                                   "arrival_day", batch_id)
-        finally:
-            rows.unpersist()
+            # Most records are settled by their first and last arrival.  Few are open; as their number is known, Spark can
+            # look up their arrivals without a shuffle of the batch.
+            with kept_on_disk(self._spans(rows, earlier)) as spans, \
+                    kept_on_disk(spans.filter(self._is_open()).drop("__end")) as open_spans:
+                chosen = spans.filter(self._is_new(F.col("__first")) & ~self._is_open()) \
+                    .select(*self.record, F.col("__first").alias(self.time_col))
+                if open_spans.count():
+                    chosen = chosen.unionByName(self._spaced(rows, open_spans))
+                if set(rows.columns) != {*self.record, self.time_col}:  # the rest of a row comes with one of its copies
+                    pairs = {c: c for c in [*self.record, self.time_col]}
+                    chosen = semi_join(rows, chosen, pairs, null_safe=True).dropDuplicates([*self.record, self.time_col])
+                write_batch_partitions(chosen.select(*rows.columns, F.to_date(t).alias("arrival_day")), self.target,
+                                       "arrival_day", batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The de-duplicated rows written so far, in the feed's columns."""

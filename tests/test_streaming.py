@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
 import pytest
@@ -71,9 +72,14 @@ def test_dedup_feed_survives_restart(spark, scratch):
 def test_batches_of_the_feed_stay_out_of_memory(spark, scratch, monkeypatch):
     held, write = [], activity.write_batch_partitions
 
+    def frames():
+        return {frame.id(): frame.memSize() for frame in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    others = frames()  # whatever else this session keeps
+
     def watched(df, *args):
         write(df, *args)
-        held.append(sum(frame.memSize() for frame in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        held.append(sum(size for frame, size in frames().items() if frame not in others))
 
     monkeypatch.setattr(activity, "write_batch_partitions", watched)
     rows = [(1, 1, dt.date(2024, 1, 1), None, _h(10 * i)) for i in range(40)] + [(2, 1, dt.date(2024, 1, 1), 5, _h(i)) for i in range(9)]
@@ -86,6 +92,53 @@ def test_batches_of_the_feed_stay_out_of_memory(spark, scratch, monkeypatch):
     assert len(held) == 3 and not any(held)
 
 
+def _dedup_batches(spark, target, batches, schema=SCHEMA):
+    dedup = FeedDeduplicator(target, RECORD, "ingested_at")
+    for number, batch in enumerate(batches):
+        dedup(spark.createDataFrame(batch, schema), number)
+    return sorted((tuple(r) for r in dedup.table(spark).select(*RECORD, "ingested_at").collect()), key=str)
+
+
+def test_dedup_compares_a_batch_with_earlier_ones_without_joins(spark, scratch, monkeypatch):
+    plans, write = [], activity.write_batch_partitions
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(activity, "write_batch_partitions", watched)
+    assert _dedup_batches(spark, f"{scratch}/out", BATCHES[:2]) == _brute_force_dedup([r for b in BATCHES[:2] for r in b])
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("batch_hours", [30, 72, 400])
+def test_dedup_of_records_that_keep_arriving(spark, scratch, batch_hours):
+    pick = random.Random(batch_hours)
+    hours = sorted(pick.randrange(1200) for _ in range(400))
+    rows = [(pick.choice([1, 1, 1, 2, None]), pick.choice([1, None]), D, pick.choice([None, 4]), _h(h)) for h in hours]
+    rows += rows[::7]  # equal in record and time
+    batches = [[r for r, h in zip(rows, hours + hours[::7]) if h // batch_hours == n] for n in range(1200 // batch_hours + 1)]
+    batches = [b for b in batches if b][:8]
+    assert _dedup_batches(spark, f"{scratch}/out", batches) == _brute_force_dedup([r for b in batches for r in b])
+
+
+def test_dedup_of_rows_without_arrival_time(spark, scratch):
+    """Such a row is kept once a batch, unless its record has a time in the batch or was emitted with one before."""
+    timeless, known = (7, 1, D, 1, None), (8, 1, D, 1, None)
+    batches = [[timeless, timeless, known, (8, 1, D, 1, _h(1))], [timeless, known, (9, 1, D, 1, _h(2))], [timeless]]
+    assert _dedup_batches(spark, f"{scratch}/out", batches) == sorted(
+        [timeless, timeless, (8, 1, D, 1, _h(1)), (9, 1, D, 1, _h(2))], key=str)
+
+
+def test_dedup_keeps_the_other_columns_of_a_row(spark, scratch):
+    schema = SCHEMA + ", source string"
+    batches = [[(1, 1, D, None, _h(0), "a"), (1, 1, D, None, _h(5), "b")], [(1, 1, D, None, _h(h), f"c{h}") for h in (60, 80, 90, 160, 170)]]
+    dedup = FeedDeduplicator(f"{scratch}/out", RECORD, "ingested_at")
+    for number, batch in enumerate(batches):
+        dedup(spark.createDataFrame(batch, schema), number)
+    assert sorted(r.source for r in dedup.table(spark).collect()) == ["a", "c160", "c80"]
+
+
 def test_daily_rollup_counts_once_across_restarts(spark, scratch):
     incoming, store, checkpoint = f"{scratch}/in", f"{scratch}/store", f"{scratch}/cp"
     _stage(spark, incoming, BATCHES[0])
