@@ -203,13 +203,14 @@ class DailyActivityRollup:
                 seen = seen.filter(F.col("batch_id") < batch_id).select(self.day_col, self.player_col)
                 pairs = pairs.join(seen, [self.day_col, self.player_col], "left_anti")
             fresh = pairs.persist(StorageLevel.DISK_ONLY)
-            write_batch_partitions(self._month(fresh), self.pairs_path, "month", batch_id)
             players = fresh.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("new_players"))
             days = rows.groupBy(self.day_col).agg(F.count(F.lit(1)).alias("records"),
                                                   F.sum(self.games_col).alias("games"))
             delta = days.join(players, self.day_col, "left").select(
                 self.day_col, F.coalesce("new_players", F.lit(0)).alias("new_players"), "records", "games")
             write_batch_partitions(self._month(delta), self.deltas_path, "month", batch_id)
+            # Last of its uses: a write drops what Spark keeps of frames that read the same folder, as this one does.
+            write_batch_partitions(self._month(fresh), self.pairs_path, "month", batch_id)
             fresh.unpersist()
             schema = f"{self.day_col} date, new_players long, records long, games long, month date, batch_id long"
             touched = read_month_partitions(spark, self.deltas_path, lo, hi, schema) \

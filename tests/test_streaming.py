@@ -155,6 +155,34 @@ def test_daily_rollup_counts_once_across_restarts(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
+def test_daily_rollup_finds_the_new_players_of_a_batch_once(spark, scratch, monkeypatch):
+    kept, write = [], activity.write_batch_partitions
+
+    def frames():
+        return {frame.id() for frame in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    others = frames()
+
+    def watched(df, *args):
+        kept.append(len(frames() - others))
+        write(df, *args)
+
+    rollup = DailyActivityRollup(f"{scratch}/store")
+    rollup(spark.createDataFrame(BATCHES[0], SCHEMA), 0)
+    monkeypatch.setattr(activity, "write_batch_partitions", watched)
+    rollup(spark.createDataFrame(BATCHES[1], SCHEMA), 1)
+    assert kept == [1, 2]  # the batch; then also its new players, which the second write takes as they are
+    assert sorted(tuple(r) for r in rollup.daily(spark).collect()) == [(D, 3, 6, 14), (D + dt.timedelta(days=1), 1, 1, 1)]
+
+
+def test_daily_rollup_of_rows_without_player_or_day(spark, scratch):
+    """A missing player counts as one more player in every batch; rows without a day are left out."""
+    rollup = DailyActivityRollup(f"{scratch}/store")
+    for number in range(2):
+        rollup(spark.createDataFrame([(None, 1, D, 2, _h(0)), (None, 1, D, None, _h(1)), (1, 1, D, 1, _h(2)), (1, 1, None, 5, _h(3))], SCHEMA), number)
+    assert [tuple(r) for r in rollup.daily(spark).collect()] == [(D, 3, 6, 6)]
+
+
 def _drop(root, path, lines, stamp):
     full = root + path
     os.makedirs(os.path.dirname(full), exist_ok=True)
